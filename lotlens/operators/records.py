@@ -26,14 +26,18 @@ def fix_negative_values(df: DataFrame, column: str) -> DataFrame:
     return df.withColumns({column: F.abs(reading), "sign_fixed": holds(reading < 0)})
 
 
+def identified_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that name an item, with their order of arrival and the given columns. Ids and names are tidied."""
+    chosen = (tidy(name).alias(name) if name in NAME_COLUMNS else name for name in columns)
+    return records.select(tidy("item_id").alias("item_id"), *RECORD_ORDER, *chosen).dropna(subset="item_id")
+
+
 def current_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of each item's latest record, with names tidied and the weight made positive.
 
     A record is taken whole: older ones fill no gaps. Ask only for the columns needed, as they are shuffled.
     """
-    chosen = (tidy(name).alias(name) if name in NAME_COLUMNS else name for name in columns)
-    identified = records.select(tidy("item_id").alias("item_id"), *RECORD_ORDER, *chosen).dropna(subset="item_id")
-    current = latest(identified, ["item_id"], RECORD_ORDER)
+    current = latest(identified_records(records, columns), ["item_id"], RECORD_ORDER)
     return fix_negative_values(current, "weight") if "weight" in columns else current
 
 

@@ -10,9 +10,9 @@ from lotlens.sources.output import Output
 from lotlens.sources.tables import read_table
 
 
-def parsed_documents(spark: SparkSession, source: str) -> DataFrame:
-    """The source's documents, parsed once for however many tables are cut from them."""
-    return materialize(documents.parse_documents(spread(read_documents(spark, source), "doc_id")))
+def parse_once(raw: DataFrame) -> DataFrame:
+    """The documents, parsed a single time for however many tables are cut from them."""
+    return materialize(documents.parse_documents(spread(raw, "doc_id")))
 
 
 def json_field_census(spark: SparkSession, source: str) -> DataFrame:
@@ -25,7 +25,7 @@ def ingest_json_sources(spark: SparkSession, source: str, output: str | None = N
 
     Stores ``wide_documents`` and ``rejected_documents``, and returns every document with its status.
     """
-    parsed = parsed_documents(spark, source)
+    parsed = parse_once(read_documents(spark, source))
     Output(spark, output).tables(
         {
             "wide_documents": documents.accepted_documents(parsed),

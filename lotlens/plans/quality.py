@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from lotlens.operators import profiling, records, weights
 from lotlens.operators.distributions import approx_quantiles
+from lotlens.operators.joins import stack
 from lotlens.session import materialize
 from lotlens.sources.folders import read_photo_files
 from lotlens.sources.output import Output
-from lotlens.sources.tables import read_table
+from lotlens.sources.tables import SCHEMAS, has_table, read_table
 
 
 def _records(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "trade_records")
 
 
+def table_shapes(spark: SparkSession, source: str) -> DataFrame:
+    """Count the rows and columns of every table in the source, to check a delivery against what was announced."""
+    present = (name for name in SCHEMAS if has_table(spark, source, name))
+    shapes = {name: profiling.table_shape(read_table(spark, source, name)) for name in present}
+    return stack(shape.select(F.lit(name).alias("table_name"), "*") for name, shape in shapes.items())
+
+
 def identifier_patterns(spark: SparkSession, source: str) -> DataFrame:
     """List the syntaxes in which item ids are written, and how common each is."""
     return profiling.identifier_shapes(_records(spark, source), "item_id")

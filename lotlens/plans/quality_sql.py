@@ -1,6 +1,7 @@
 """The results of the data-quality jobs, stated in DuckDB SQL."""
 
 from lotlens.plans.ingestion_sql import CLEAN_TRADE_RECORDS
+from lotlens.sources.tables import SCHEMAS
 
 _RECORDS_ONCE = "SELECT DISTINCT * FROM trade_records"
 _BIN = "CASE WHEN hi = lo THEN 0 ELSE least(floor(50 * (weight - lo) / (hi - lo)), 49) END::INT"
@@ -114,3 +115,9 @@ CORRECT_SCALE_READINGS = f"""
         coalesce(reading < 0, false) AS sign_fixed, coalesce(scale_code = 'B07' AND reading <> 0, false) AS scale_fixed
     FROM (SELECT *, CASE WHEN isfinite(weight) THEN weight END AS reading FROM ({_RECORDS_ONCE}))
 """
+
+TABLE_SHAPES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE {name}))::INT AS n_columns
+        FROM {name}"""
+    for name in SCHEMAS
+)

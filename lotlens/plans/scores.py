@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.operators import confidence, distributions, evaluation
-from lotlens.operators.joins import lookup
+from lotlens.operators.confidence import DEFAULT_THRESHOLD
+from lotlens.operators.joins import lookup, stack
 from lotlens.operators.labels import label_table
 from lotlens.operators.profiling import preview
 from lotlens.session import materialize, spread
@@ -93,13 +94,31 @@ def threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
 
 
 def routing_summary(
-    spark: SparkSession, source: str, *, threshold: float = confidence.DEFAULT_THRESHOLD, monthly_photos: int = 70_000
+    spark: SparkSession, source: str, *, threshold: float = DEFAULT_THRESHOLD, monthly_photos: int = 70_000
 ) -> DataFrame:
     """Show what a fixed threshold automates and gets wrong, projected to a month's photos."""
     summary = confidence.summarize_routing(confidence.route(_judged(spark, source), threshold), _MODEL)
     return confidence.project_volume(summary, monthly_photos)
 
 
+def _thresholds(scores: DataFrame, curves: DataFrame) -> DataFrame:
+    """Every model's best threshold, or the default where its curve has none."""
+    offers = stack([scores.select(*_MODEL), confidence.best_threshold(curves, _MODEL)])
+    return offers.groupBy(*_MODEL).agg(F.coalesce(F.max("threshold"), F.lit(DEFAULT_THRESHOLD)).alias("threshold"))
+
+
+def _routed(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
+    predictions = confidence.flag_correct(confidence.with_prediction(scores)).drop("probs")
+    return confidence.route(lookup(predictions, thresholds, _MODEL, spread_by=["score_id"]), F.col("threshold"))
+
+
+def best_threshold_report(spark: SparkSession, source: str) -> DataFrame:
+    """Answer which threshold each model should use, how much work that automates, and how many errors get through."""
+    scores = _scores(spark, source)
+    routed = _routed(scores, _thresholds(scores, threshold_sweep(spark, source)))
+    return confidence.summarize_routing(routed, [*_MODEL, "threshold"])
+
+
 def tune_and_route(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Choose each model's best threshold, then send every one of its predictions to acceptance or to review.
 
@@ -107,11 +126,8 @@ def tune_and_route(spark: SparkSession, source: str, output: str | None = None)
     """
     out = Output(spark, output)
     scores = _scores(spark, source)
-    curves = out.table("threshold_curves", confidence.sweep_thresholds(confidence.judged_scores(scores), _MODEL))
-    tuned = scores.select(*_MODEL).distinct().join(confidence.best_threshold(curves, _MODEL), _MODEL, "left")
-    thresholds = out.table("thresholds", tuned.fillna({"threshold": confidence.DEFAULT_THRESHOLD}))
-    predictions = confidence.flag_correct(confidence.with_prediction(scores)).drop("probs")
-    routed = materialize(confidence.route(lookup(predictions, thresholds, _MODEL, spread_by=["score_id"]), F.col("threshold")))
+    curves = out.table("threshold_curves", threshold_sweep(spark, source))
+    routed = materialize(_routed(scores, out.table("thresholds", _thresholds(scores, curves))))
     out.tables(
         {
             "accepted": routed.where(F.col("route") == "automatic"),

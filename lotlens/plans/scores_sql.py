@@ -126,3 +126,12 @@ TUNE_AND_ROUTE = f"""
     FROM photo_scores LEFT JOIN ({USABLE_SCORES}) USING (score_id, model_tag)
     LEFT JOIN (SELECT model_tag, threshold AS best FROM ({THRESHOLD_SWEEP}) WHERE is_best) USING (model_tag)
 """
+
+BEST_THRESHOLD_REPORT = f"""
+    SELECT model_tag, threshold, count(*) AS n, count(*) FILTER (route = 'automatic') AS n_automatic,
+        count(*) FILTER (route = 'automatic' AND NOT correct) AS n_automatic_errors,
+        100 * avg((NOT correct)::INT) FILTER (route = 'automatic') AS error_percent,
+        10 * error_percent AS errors_per_1000, 100 * avg((route = 'review')::INT) AS review_percent
+    FROM ({TUNE_AND_ROUTE}) LEFT JOIN (SELECT score_id, correct FROM ({USABLE_SCORES})) USING (score_id)
+    GROUP BY model_tag, threshold
+"""

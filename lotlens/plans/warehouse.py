@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from lotlens.operators import documents, records, star
 from lotlens.operators.joins import stack
-from lotlens.plans.ingestion import parsed_documents
+from lotlens.plans.ingestion import parse_once
 from lotlens.session import materialize, run_together
 from lotlens.sources.csv_files import read_csv
+from lotlens.sources.folders import read_documents
 from lotlens.sources.output import Output
 from lotlens.sources.tables import SCHEMAS, SourceTables, read_table
 
@@ -27,7 +28,7 @@ def etl_json_to_star(spark: SparkSession, source: str, output: str | None = None
     Stores the seven tables as CSV, and ``rejected_documents``. Returns each item as the written facts have it.
     """
     out = Output(spark, output)
-    parsed = parsed_documents(spark, source)
+    parsed = parse_once(read_documents(spark, source))
     items = materialize(documents.current_items(documents.accepted_documents(parsed).drop("source_file")))
     members, _ = out.tables(
         {

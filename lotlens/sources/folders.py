@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lotlens.operators.ranking import number_rows
 from lotlens.session import core_count, materialize_with
-from lotlens.sources.storage import exists, qualified
-from lotlens.sources.tables import read_table, table_path
+from lotlens.sources.storage import qualified
+from lotlens.sources.tables import has_table, read_table
 
 _BYTES_PER_TASK = 128 << 20
 _FILE_OPEN_COST = 64 << 10
@@ -19,14 +19,14 @@ _FILE_OPEN_COST = 64 << 10
 
 def read_photo_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``photo_files`` table of ``source`` or, if it has none, the files of the folder tree itself."""
-    if exists(spark, table_path(source, "photo_files")):
+    if has_table(spark, source, "photo_files"):
         return read_table(spark, source, "photo_files")
     return scan_files(spark, source)
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
     """The ``trade_docs`` table of ``source`` or, if it has none, the lines of the JSON files under it."""
-    if exists(spark, table_path(source, "trade_docs")):
+    if has_table(spark, source, "trade_docs"):
         return read_table(spark, source, "trade_docs")
     return scan_json_lines(spark, source)
 

@@ -1,21 +1,29 @@
 """The folder in which a job stores its tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.session import fresh_folder, run_together
 from lotlens.sources.csv_files import read_csv, write_csv
-from lotlens.sources.storage import qualified
+from lotlens.sources.storage import is_complete, qualified
 from lotlens.sources.tables import table_path
 
+# Parquet's defaults suit small values: it would try a dictionary, and check its memory only every hundred rows.
+_BULKY_ROWS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 class Output:
     """Named tables under one location, by default a new folder in the cluster's shared folder.
 
     Writing a name again replaces that table and nothing else, so a rerun never doubles rows. The layout is that of
-    a source folder, so one job's output can be the next job's source. Every method returns the stored rows.
+    a source folder, so one job's output can be the next job's source. Storing a table returns it as stored.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -32,12 +40,24 @@ class Output:
         """The path of something other than a Parquet table in this folder."""
         return f"{self.location}/{name}"
 
-    def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    def has_table(self, name: str) -> bool:
+        """Whether a Parquet table was stored here completely, by this run or an earlier one."""
+        return is_complete(self.spark, table_path(self.location, name))
+
+    def read(self, name: str) -> DataFrame:
+        """A stored Parquet table."""
+        return self.spark.read.parquet(table_path(self.location, name))
+
+    def table(self, name: str, df: DataFrame, **options: str) -> DataFrame:
         """Store a Parquet table."""
         path = table_path(self.location, name)
-        df.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+        df.write.options(**options).parquet(path, mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def bulky_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a Parquet table whose rows hold whole images or long vectors."""
+        return self.table(name, df, **_BULKY_ROWS)
+
     def tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several Parquet tables side by side."""
         return self._each(self.table, tables)

@@ -14,6 +14,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing a folder, as its success marker tells."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme, so that two spellings of it compare equal."""
     file_system, path = _resolve(spark, location)

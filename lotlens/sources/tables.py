@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.sources.storage import exists
+
 SCHEMAS = {
     "trade_docs": "doc_id bigint, source_file string, received_at timestamp_ntz, body string",
     "trade_records": (
@@ -29,6 +31,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether the source folder holds the table."""
+    return exists(spark, table_path(source, name))
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table, read against its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))

@@ -3,6 +3,8 @@
 import pytest
 
 from lotlens.plans import (
+    catalog,
+    catalog_sql,
     dashboard,
     dashboard_sql,
     ingestion,
@@ -14,6 +16,8 @@ from lotlens.plans import (
     warehouse,
     warehouse_sql,
 )
+from lotlens.streaming import jobs as streams
+from lotlens.streaming import jobs_sql as streams_sql
 from tests.comparing import assert_matches_sql
 
 MODULES = [
@@ -22,6 +26,8 @@ MODULES = [
     (warehouse, warehouse_sql),
     (dashboard, dashboard_sql),
     (scores, scores_sql),
+    (catalog, catalog_sql),
+    (streams, streams_sql),
 ]
 STATED = [
     pytest.param(getattr(jobs, name.lower()), sql, id=name.lower())
