@@ -41,7 +41,7 @@ def number_rows(df: DataFrame, order: Order, by: Sequence[str] = (), name: str =
     )
     sizes = runs.groupBy("_set", "_run").agg(F.count("*").alias("_amount"), F.min("_row").alias("_first"))
     shifts = sizes.select("_set", "_run", (_in_earlier_runs() - F.col("_first") + 1).alias("_shift"))
-    shifted = lookup_group(runs, shifts, ["_set", "_run"], spread_by=())
+    shifted = lookup_group(runs, shifts, ["_set", "_run"], spread_by=["_row"])
     return shifted.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 

@@ -30,14 +30,14 @@ def jdk_pixels(spark, content: bytes) -> np.ndarray:
     return data.reshape(image.getHeight(), image.getWidth(), -1)[..., ::-1].astype(int)
 
 
-def jdk_write(spark, image, kind: str, progressive: bool, restart_interval: int = 0) -> bytes:
+def jdk_write(spark, image, kind: str, progressive: bool) -> bytes:
     imageio = spark._jvm.javax.imageio
     writer, target = imageio.ImageIO.getImageWritersByFormatName(kind).next(), spark._jvm.java.io.ByteArrayOutputStream()
-    options, metadata = imageio.plugins.jpeg.JPEGImageWriteParam(None), None
+    options = imageio.plugins.jpeg.JPEGImageWriteParam(None)
     options.setProgressiveMode(int(progressive))
     stream = imageio.ImageIO.createImageOutputStream(target)
     writer.setOutput(stream)
-    writer.write(None, imageio.IIOImage(image, None, metadata), options)
+    writer.write(None, imageio.IIOImage(image, None, None), options)
     stream.close()
     return bytes(target.toByteArray())
 
