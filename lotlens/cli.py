@@ -23,7 +23,20 @@ from lotlens.session import build_session
 from lotlens.sources.output import Output
 from lotlens.streaming import jobs as streams
 
-_MODULES = (ingestion, quality, warehouse, dashboard, catalog, imaging, colors, classifiers, networks, recognition, scores, streams)
+_MODULES = (
+    ingestion,
+    quality,
+    warehouse,
+    dashboard,
+    catalog,
+    imaging,
+    colors,
+    classifiers,
+    networks,
+    recognition,
+    scores,
+    streams,
+)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:

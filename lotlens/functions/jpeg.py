@@ -130,7 +130,9 @@ def _finest(channels: dict[int, _Channel]) -> tuple[int, int]:
 
 def _unit_grid(size: tuple[int, int], channels: dict[int, _Channel], down: int, across: int) -> list[int]:
     """The rows and columns of blocks that cover the image at the given sampling factors."""
-    return [-(-pixels * factor // (8 * finest)) for pixels, factor, finest in zip(size, (down, across), _finest(channels))]
+    return [
+        -(-pixels * factor // (8 * finest)) for pixels, factor, finest in zip(size, (down, across), _finest(channels))
+    ]
 
 
 def _read_scan(header: bytes, coded: bytes, channels: dict[int, _Channel], size, tables, interval: int) -> None:

@@ -13,10 +13,10 @@ def parse_sealed(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def sealed_members(sealed: Column | str, text: Column | str) -> Column:
-    """The members of a :func:`parse_sealed` text as ``map<string, variant>``; null unless it is exactly one object."""
+def sealed_value(sealed: Column | str, text: Column | str, sql_type: str) -> Column:
+    """The value of a :func:`parse_sealed` text as ``sql_type``; null unless the text is exactly one such value."""
     intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "map<string,variant>"))
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", sql_type))
 
 
 def json_type(value: Column | str) -> Column:

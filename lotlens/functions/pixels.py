@@ -7,9 +7,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 from lotlens.functions import jpeg, png
-
-_KEPT_WEIGHTS = 64
-_weights_cache: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
+from lotlens.functions.caching import cached
 
 
 def decode(content: bytes | None) -> np.ndarray:
@@ -31,10 +29,14 @@ def resize_nearest(image: np.ndarray, size: int) -> np.ndarray:
     return image.take(_nearest(image.shape[1], size), axis=1).take(_nearest(image.shape[0], size), axis=0)
 
 
-def resize_bilinear(image: np.ndarray, size: int, scale: float = 1.0) -> np.ndarray:
-    """Interpolate between the four pixels around each centre, without antialiasing. Gives floats, times ``scale``."""
-    widened = _resample(image.swapaxes(0, 1), size, _linear_weights) * np.float32(scale)
-    return _resample(widened.swapaxes(0, 1), size, _linear_weights)
+def resize_bilinear(image: np.ndarray, size: int, divisor: int = 1, pool: int = 1) -> np.ndarray:
+    """Interpolate between the four pixels around each centre, without antialiasing.
+
+    The floats are divided by ``divisor``, and averaged over blocks of ``pool`` pixels a side.
+    """
+    for _ in range(2):
+        image = _resample(image.swapaxes(0, 1), size, _linear_weights, pool)
+    return image if divisor == 1 else np.divide(image, divisor, out=image)
 
 
 def resize_bicubic(image: np.ndarray, size: int) -> np.ndarray:
@@ -46,11 +48,9 @@ def resize_bicubic(image: np.ndarray, size: int) -> np.ndarray:
     return image
 
 
-def unit_pixels(image: np.ndarray, size: int) -> np.ndarray:
+def unit_pixels(image: np.ndarray, size: int, pool: int = 1) -> np.ndarray:
     """The input of every model: the bilinear resize, scaled to floats from 0 to 1."""
-    resized = resize_bilinear(image, size)
-    resized /= 255
-    return resized
+    return resize_bilinear(image, size, 255, pool)
 
 
 def mean_color(image: np.ndarray, size: int) -> np.ndarray:
@@ -77,9 +77,7 @@ def count_colors(image: np.ndarray, nearest_size: int | None = None) -> tuple[np
         colors, counts = np.unique(pack(image), return_counts=True)
     else:
         # The resize only repeats rows and columns, so count each source pixel as often as it would be repeated.
-        (rows, down), (columns, across) = (
-            np.unique(_nearest(length, nearest_size), return_counts=True) for length in image.shape[:2]
-        )
+        (rows, down), (columns, across) = (_repeats(length, nearest_size) for length in image.shape[:2])
         colors, color_of_pixel = np.unique(pack(image[rows][:, columns]).ravel(), return_inverse=True)
         counts = np.bincount(color_of_pixel, np.outer(down, across).ravel())
     return colors, counts.astype(np.int32)
@@ -99,6 +97,11 @@ def _nearest(length: int, size: int) -> np.ndarray:
     return (2 * np.arange(size) + 1) * length // (2 * size)
 
 
+@cached
+def _repeats(length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(_nearest(length, size), return_counts=True)
+
+
 def _centres(length: int, size: int) -> np.ndarray:
     return (np.arange(size)[:, None] + 0.5) * length / size - 0.5
 
@@ -113,20 +116,16 @@ def _cubic_weights(length: int, size: int, a: float = -0.5) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _axis_weights(length: int, size: int, kernel: Callable) -> tuple[np.ndarray, np.ndarray]:
-    """The source positions that matter along an axis and their weights. Photos share few sizes, so these are kept."""
-    key = (length, size, kernel.__name__)
-    if key not in _weights_cache:
-        if len(_weights_cache) >= _KEPT_WEIGHTS:
-            _weights_cache.clear()
-        weights = kernel(length, size)
-        used = np.flatnonzero(weights.any(axis=0))
-        _weights_cache[key] = used, np.ascontiguousarray(weights[:, used], np.float32)
-    return _weights_cache[key]
+@cached
+def _axis_weights(length: int, size: int, kernel: Callable, pool: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The source positions that matter along an axis, and their weight in each output position."""
+    weights = kernel(length, size).reshape(-1, pool, length).mean(axis=1)
+    used = np.flatnonzero(weights.any(axis=0))
+    return used, np.ascontiguousarray(weights[:, used], np.float32)
 
 
-def _resample(image: np.ndarray, size: int, kernel: Callable) -> np.ndarray:
+def _resample(image: np.ndarray, size: int, kernel: Callable, pool: int = 1) -> np.ndarray:
     """Resample the first axis with one matrix product."""
-    used, weights = _axis_weights(len(image), size, kernel)
-    lines = image[used].astype(np.float32, copy=False).reshape(len(used), -1)
-    return (weights @ lines).reshape(size, *image.shape[1:])
+    used, weights = _axis_weights(len(image), size, kernel, pool)
+    lines = image.take(used, axis=0).astype(np.float32, copy=False).reshape(len(used), -1)
+    return (weights @ lines).reshape(-1, *image.shape[1:])

@@ -5,6 +5,8 @@ import zlib
 
 import numpy as np
 
+from lotlens.functions.caching import cached
+
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Samples per pixel of each colour type: grey, RGB, indexed, grey with alpha, RGB with alpha.
@@ -75,23 +77,31 @@ def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
 def _unfilter_diagonals(kinds: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     """A pixel depends only on those left of and above it, so a whole anti-diagonal can be restored at once."""
     height, width, pixel_bytes = residuals.shape
-    padded = np.zeros((height + 1, width + 1, pixel_bytes), np.int16)
+    padded = np.zeros((height + 1, width + 1, pixel_bytes), np.int32)
     padded[1:, 1:] = residuals
-    flat = padded.reshape(-1, pixel_bytes)
+    # A row without a filter is the same as its own differences under the Sub filter.
+    padded[1:][kinds == 0, 1:] = np.diff(padded[1:][kinds == 0], axis=1)
+    flat, predictions = padded.reshape(-1, pixel_bytes), _predictions()
+    origins = (np.maximum(kinds, _SUB).astype(np.int32)[:, None] - _SUB) * 511 * 511 + 255 * 512
     corners, ups, lefts, pixels = flat, flat[1:], flat[width + 1 :], flat[width + 2 :]
     for diagonal in range(height + width - 1):
         first, last = max(0, diagonal - width + 1), min(diagonal, height - 1)
         cells = slice(diagonal + first * width, diagonal + last * width + 1, width)
-        left, up, corner = lefts[cells], ups[cells], corners[cells]
-        rise, run = up - corner, left - corner
-        from_left, from_up, from_corner = abs(rise), abs(run), abs(rise + run)
-        runner_up = np.where(from_up <= from_corner, up, corner)
-        paeth = np.where(from_left <= np.minimum(from_up, from_corner), left, runner_up)
-        predicted = kinds[first : last + 1, None].choose((0, left, up, (left + up) >> 1, paeth))
-        pixels[cells] = (pixels[cells] + predicted) & 255
+        corner = corners[cells].copy()
+        entry = (lefts[cells] - corner) * 511 + (ups[cells] - corner) + origins[first : last + 1]
+        pixels[cells] = (pixels[cells] + corner + predictions.take(entry)) & 255
     return padded[1:, 1:].astype(np.uint8)
 
 
+@cached
+def _predictions() -> np.ndarray:
+    """What Sub, Up, Average and Paeth predict from the left and upper pixels, all relative to the upper left one."""
+    left, up = np.mgrid[-255:256, -255:256].astype(np.int16)
+    runner_up = np.where(abs(left) <= abs(left + up), up, 0)
+    paeth = np.where(abs(up) <= np.minimum(abs(left), abs(left + up)), left, runner_up)
+    return np.array([left, up, (left + up) >> 1, paeth], np.int32)
+
+
 def _unpack(packed: np.ndarray, depth: int) -> np.ndarray:
     """One byte per sample."""
     if depth >= 8:

@@ -33,7 +33,9 @@ def predicted_class(probs: Column | str) -> Column:
 
 def margin(probs: Column | str) -> Column:
     """The lead of the largest probability over the runner-up; zero on a tie."""
-    return confidence(probs) - F.get(F.sort_array(probs), F.size(probs) - 2).cast("double")
+    others = F.array_remove(probs, F.array_max(probs))
+    lead = confidence(probs) - F.array_max(others).cast("double")
+    return F.when(F.size(others) == F.size(probs) - 1, lead).otherwise(0.0)
 
 
 def cross_entropy(probs: Column | str, label: Column | str) -> Column:

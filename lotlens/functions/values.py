@@ -41,6 +41,13 @@ def exact_product(left: Column | str, right: Column | str) -> Column:
     return as_column(left).cast("decimal(19,0)") * as_column(right).cast("decimal(18,0)")
 
 
+def fingerprint(*columns: str) -> Column:
+    """A 128-bit hash of the values, as text, to stand in for them in a shuffle. Null and NaN are values too."""
+    # Spark's hash functions skip nulls, so where the nulls are has to be hashed as well.
+    values = [*columns, *(F.isnull(column) for column in columns)]
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), *values)) for half in range(2)))
+
+
 def lottery(key: Column | str, seed: int) -> Column:
     """A pseudo-random 64-bit ticket that depends only on the key and the seed, so retries and reruns repeat it."""
     return F.xxhash64(F.lit(seed), key)

@@ -30,7 +30,9 @@ class Features:
     width: int
     matrix: Callable[[pa.RecordBatch | pa.Table], np.ndarray]
 
-    def chunks(self, batches: Iterable[pa.RecordBatch], rows: int | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    def chunks(
+        self, batches: Iterable[pa.RecordBatch], rows: int | None = None
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Slices of the batches with their matrices, small enough to hold whatever the width."""
         step = rows or min(max(_CHUNK_VALUES // max(self.width, 1), 1), _CHUNK_ROWS)
         for batch in batches:
@@ -69,7 +71,7 @@ def pixel_features(size: int) -> Features:
 
 def binned_pixel_features(size: int) -> Features:
     """The values of :func:`pixel_features` as the numbers of equal-width bins, which is all that trees need."""
-    return image_features(lambda image: pixels.resize_bilinear(image, size, BINS / 256), 3 * size * size, np.uint8)
+    return image_features(lambda image: pixels.resize_bilinear(image, size, 256 // BINS), 3 * size * size, np.uint8)
 
 
 def transform(

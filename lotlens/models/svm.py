@@ -36,7 +36,9 @@ class KernelMachine:
         def winner(matrix: np.ndarray) -> np.ndarray:
             return (_kernel(matrix, self.landmarks, self.gamma) @ self.coefficients).argmax(axis=1, keepdims=True)
 
-        return transform(rows, features, winner, "prediction array<int>").withColumn("prediction", F.col("prediction")[0])
+        return transform(rows, features, winner, "prediction array<int>").withColumn(
+            "prediction", F.col("prediction")[0]
+        )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as rows to store."""

@@ -1,5 +1,6 @@
 """Named arrays as rows of a table, so that Spark can add them up across tasks and store them."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -13,7 +14,13 @@ from lotlens.session import core_count
 Tensors = Mapping[str, np.ndarray]
 
 _BLOCKS = pa.schema(
-    {"tensor": pa.string(), "shape": pa.list_(pa.int64()), "dtype": pa.string(), "start": pa.int64(), "data": pa.binary()}
+    {
+        "tensor": pa.string(),
+        "shape": pa.list_(pa.int64()),
+        "dtype": pa.string(),
+        "start": pa.int64(),
+        "data": pa.binary(),
+    }
 )
 _BLOCK_VALUES = 1 << 19
 _COLLECT_BYTES = 256 << 20
@@ -44,10 +51,13 @@ def sum_over_tasks(
         return same.slice(0, 1).set_column(same.column_names.index("data"), "data", pa.array([total.tobytes()]))
 
     tasks = max(min(tasks, core_count(rows)), 1)
-    blocks = rows.coalesce(tasks).mapInArrow(sum_in_task, from_arrow_schema(_BLOCKS)).withColumn("task", F.spark_partition_id())
+    blocks = rows.coalesce(tasks).mapInArrow(sum_in_task, from_arrow_schema(_BLOCKS)).withColumn(
+        "task", F.spark_partition_id()
+    )
     while tasks > 1 and tasks * n_bytes > _COLLECT_BYTES:
         merged = blocks.withColumn("task", (F.col("task") / _FAN_IN).cast("int"))
-        blocks, tasks = merged.groupBy("tensor", "start", "task").applyInArrow(add_blocks, merged.schema), -(-tasks // _FAN_IN)
+        blocks = merged.groupBy("tensor", "start", "task").applyInArrow(add_blocks, merged.schema)
+        tasks = math.ceil(tasks / _FAN_IN)
     return tensors_from_table(blocks)
 
 

@@ -64,21 +64,25 @@ def _contains_any(text: Column, words: Sequence[str]) -> Column:
 
 
 def keep_listed(hierarchy: DataFrame, listed: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The photos whose file name is listed for their class. Names that no photo has are ignored."""
+    """In the classes that have a list, keep only the photos named in it. Names that no photo has are ignored."""
     wanted = [f"{class_name}/{name}" for class_name, names in listed.items() for name in names]
-    return hierarchy.where(F.concat_ws("/", "class_name", "file_name").isin(wanted))
+    has_list = F.col("class_name").isin(list(listed))
+    return hierarchy.where(~has_list | F.concat_ws("/", "class_name", "file_name").isin(wanted))
 
 
 def choose_exemplars(hierarchy: DataFrame, rules: ExemplarRules) -> DataFrame:
     """The exemplars of every folder, with the rule they were ``chosen_by``. File names sort as text."""
-    unlisted = hierarchy.where(~F.col("class_name").isin(list(rules.listed)))
-    from_end = F.col("subclass").isin(list(rules.take_last))
-    chosen = {
-        "list": keep_listed(hierarchy, rules.listed),
-        "last": first_per_group(unlisted.where(from_end), FOLDER, [F.desc("file_name"), F.desc("path")], rules.count),
-        "first": first_per_group(unlisted.where(~from_end), FOLDER, ["file_name", "path"], rules.count),
-    }
-    return stack(photos.select("path", *FOLDER, F.lit(rule).alias("chosen_by")) for rule, photos in chosen.items())
+    rule = (
+        F.when(F.col("class_name").isin(list(rules.listed)), "list")
+        .when(F.col("subclass").isin(list(rules.take_last)), "last")
+        .otherwise("first")
+    )
+    eligible = keep_listed(hierarchy, rules.listed).withColumn("chosen_by", rule)
+    name = F.struct("file_name", "path")
+    # A listed photo competes with no other, so it is a group of its own.
+    rivals = [*FOLDER, F.when(F.col("chosen_by") == "list", F.col("path"))]
+    order = [F.when(F.col("chosen_by") == "last", name).desc(), name]
+    return first_per_group(eligible, rivals, order, rules.count).select("path", *FOLDER, "chosen_by")
 
 
 def identical_photos(files: DataFrame) -> DataFrame:
@@ -113,7 +117,9 @@ def reconcile(files: DataFrame, records: DataFrame) -> DataFrame:
         ]
     )
     stored, named = F.col("stored"), F.col("named")
-    photos = only_photos(mentions).groupBy("path").agg(F.bool_or(stored).alias("stored"), F.bool_or(~stored).alias("named"))
+    photos = only_photos(mentions).groupBy("path").agg(
+        F.bool_or(stored).alias("stored"), F.bool_or(~stored).alias("named")
+    )
     return with_class(photos).groupBy("class_name").agg(
         F.count_if(stored).alias("n_stored"),
         F.count_if(named).alias("n_named"),

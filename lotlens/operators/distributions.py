@@ -13,13 +13,16 @@ from lotlens.operators.ranking import running_total
 _GAUSSIAN_REACH = 39
 
 
-def exact_quantiles(df: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str] = (), times: str | None = None
+) -> DataFrame:
     """One column per named fraction, interpolated linearly at zero-based position ``fraction * (n - 1)``.
 
     Spark's ``percentile`` holds all distinct values of a group in one task. Here they are counted and ranked across
-    tasks, and only the two values around each position come together.
+    tasks, and only the two values around each position come together. ``times`` names a column that says how often
+    a row counts.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_n"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.sum(times or F.lit(1)).alias("_n"))
     ranked = running_total(counts, F.col("_n"), [value], by)
 
     def value_at(index: Column) -> Column:

@@ -3,41 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions.json_values import json_type, parse_sealed, sealed_members
-from lotlens.functions.values import finite, holds, tidy
+from lotlens.functions.json_values import json_type, parse_sealed, sealed_value
+from lotlens.functions.values import finite, tidy
 from lotlens.operators.joins import lookup
 from lotlens.operators.ranking import latest
 from lotlens.session import materialize
 
-
-def _name(value: Column) -> Column:
-    return value.try_cast("string")
-
-
-def _grams(value: Column) -> Column:
-    return finite(value.try_cast("double"))
-
-
-def _money(value: Column) -> Column:
-    return value.try_cast("decimal(18,2)")
-
-
-def _date(value: Column) -> Column:
-    return F.regexp_extract(value.try_cast("string"), r"\A(?!0000)\d{4}-\d{2}-\d{2}\z", 0).try_cast("date")
-
-
-# The declared schema: each known key, the JSON type it must have, and a conversion that gives null if it fails.
+# The declared schema: each known key with the SQL type of its column.
 FIELDS = {
-    "item_id": ("string", _name),
-    "fruit_type": ("string", _name),
-    "brand": ("string", _name),
-    "supplier": ("string", _name),
-    "store": ("string", _name),
-    "weight": ("number", _grams),
-    "purchase_date": ("string", _date),
-    "cost": ("number", _money),
-    "sale_date": ("string", _date),
-    "price": ("number", _money),
+    "item_id": "string",
+    "fruit_type": "string",
+    "brand": "string",
+    "supplier": "string",
+    "store": "string",
+    "weight": "double",
+    "purchase_date": "date",
+    "cost": "decimal(18,2)",
+    "sale_date": "date",
+    "price": "decimal(18,2)",
 }
 DOCUMENT_ORDER = ("received_at", "doc_id")
 
@@ -49,26 +32,46 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     known key holds the wrong type or a value that does not fit, and ``no_id`` without an item id. Only rejected
     documents keep their body.
     """
-    member = {key: F.col("_members")[key] for key in FIELDS}
-    converted = _with_members(documents).select(
-        *documents.columns,
-        F.col("_members").isNull().alias("_malformed"),
-        *(json_type(member[key]).alias(f"_{key}_type") for key in FIELDS),
-        *(convert(member[key]).alias(key) for key, (_, convert) in FIELDS.items()),
+    sealed = documents.withColumn("_sealed", parse_sealed("body"))
+    members = sealed_value("_sealed", "body", f"struct<{', '.join(f'{key}: variant' for key in FIELDS)}>")
+    member = F.col("_members")
+    converted = sealed.withColumn("_members", members).select(
+        *documents.columns, member, *(_convert(member[key], kind).alias(key) for key, kind in FIELDS.items())
+    )
+    checks = (
+        F.struct(
+            member[key].alias("given"),
+            F.lit("string" if kind in ("string", "date") else "number").alias("expected"),
+            F.col(key).isNull().alias("lost"),
+        )
+        for key, kind in FIELDS.items()
+    )
+    status = (
+        F.when(member.isNull(), "malformed")
+        .when(F.exists(F.array(*checks), _is_bad), "bad_field")
+        .when(tidy("item_id").isNull(), "no_id")
+        .otherwise("ok")
     )
-    status = F.when(F.col("_malformed"), "malformed")
-    for key, (expected, _) in FIELDS.items():
-        found = F.col(f"_{key}_type")
-        status = status.when(holds(found != "null") & ((found != expected) | F.col(key).isNull()), "bad_field")
-    status = status.when(tidy("item_id").isNull(), "no_id").otherwise("ok")
     ok = F.col("status") == "ok"
     return converted.withColumn("status", status).select(
         *(F.when(~ok, F.col(name)).alias(name) if name == "body" else name for name in documents.columns),
         "status",
-        *(F.when(ok, tidy(key) if convert is _name else F.col(key)).alias(key) for key, (_, convert) in FIELDS.items()),
+        *(F.when(ok, tidy(key) if kind == "string" else F.col(key)).alias(key) for key, kind in FIELDS.items()),
     )
 
 
+def _convert(value: Column, kind: str) -> Column:
+    """The value in its column's type; null if it does not fit."""
+    if kind == "date":
+        return F.regexp_extract(value.try_cast("string"), r"\A(?!0000)\d{4}-\d{2}-\d{2}\z", 0).try_cast(kind)
+    return finite(value.try_cast(kind)) if kind == "double" else value.try_cast(kind)
+
+
+def _is_bad(check: Column) -> Column:
+    present = check["given"].isNotNull() & ~F.is_variant_null(check["given"])
+    return present & (check["lost"] | (json_type(check["given"]) != check["expected"]))
+
+
 def accepted_documents(parsed: DataFrame) -> DataFrame:
     """The wide table: the ``ok`` documents with their origin."""
     return parsed.where(F.col("status") == "ok").drop("status", "body")
@@ -86,10 +89,12 @@ def current_items(accepted: DataFrame) -> DataFrame:
 
 def field_census(documents: DataFrame) -> DataFrame:
     """How many of each depot's well-formed documents have each top-level field, by JSON type."""
-    members = _with_members(documents).select(
+    objects = documents.withColumn("sealed", parse_sealed("body")).select(
         F.substring_index("source_file", "/", 1).alias("depot"),
-        F.col("_members").isNotNull().alias("used"),
-        F.posexplode_outer("_members").alias("position", "field", "value"),
+        sealed_value("sealed", "body", "map<string, variant>").alias("members"),
+    )
+    members = objects.withColumn("used", F.col("members").isNotNull()).select(
+        "depot", "used", F.posexplode_outer("members").alias("position", "field", "value")
     )
     # Every document, even an empty one, has exactly one opening row, so one pass also counts the documents.
     opens_document = F.col("used") & (F.coalesce("position", F.lit(0)) == 0)
@@ -101,8 +106,3 @@ def field_census(documents: DataFrame) -> DataFrame:
     depots = counts.groupBy("depot").agg(F.sum("opened").alias("n_used"))
     fields = lookup(counts.where(F.col("field").isNotNull()), depots, ["depot"], spread_by=["field"])
     return fields.select("depot", "field", "json_type", "n_docs", (F.col("n_docs") / F.col("n_used")).alias("share"))
-
-
-def _with_members(documents: DataFrame) -> DataFrame:
-    sealed = documents.withColumn("_sealed", parse_sealed("body"))
-    return sealed.select(*documents.columns, sealed_members("_sealed", "body").alias("_members"))

@@ -36,7 +36,10 @@ def batch_images(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray | Valu
                 yield error
     else:
         for height, width, rgb in zip(batch["height"].to_pylist(), batch["width"].to_pylist(), batch["rgb"]):
-            yield np.frombuffer(rgb.as_buffer(), np.uint8).reshape(height, width, 3) if height else ValueError("no pixels")
+            if rgb.is_valid:
+                yield np.frombuffer(rgb.as_buffer(), np.uint8).reshape(height, width, 3)
+            else:
+                yield ValueError("no pixels")
 
 
 def map_images(
@@ -58,7 +61,9 @@ def map_images(
             for done, image in enumerate(batch_images(batch), 1):
                 failed = isinstance(image, ValueError)
                 rows.append([*[None] * (len(added) - 1), str(image)] if failed else [*measure(image), None])
-                size += sum(len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 8) for value in rows[-1])
+                size += sum(
+                    len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 8) for value in rows[-1]
+                )
                 if size >= _BATCH_BYTES or done == len(batch):
                     kept = [batch[field.name][done - len(rows) : done] for field in carried]
                     yield pa.record_batch([*kept, *map(pa.array, zip(*rows), types)], names=names)
@@ -140,7 +145,9 @@ def subtract_background(colors: DataFrame, sample: DataFrame) -> DataFrame:
     return colors.withColumn("corrected", F.array(*(F.col(name) - F.lit(background[name]) for name in CHANNELS)))
 
 
-def image_colors(photos: DataFrame, resize: str | None = None, levels: int = 256, size: int = PALETTE_SIZE) -> DataFrame:
+def image_colors(
+    photos: DataFrame, resize: str | None = None, levels: int = 256, size: int = PALETTE_SIZE
+) -> DataFrame:
     """Each photo's distinct ``colors``, packed as ``r * 65536 + g * 256 + b``, and their pixel ``counts``.
 
     ``resize`` is ``nearest``, ``bicubic`` or ``None`` for the native size. Unreadable photos stay, with an ``error``.

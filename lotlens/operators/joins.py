@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from lotlens.session import materialize_with
+from lotlens.functions.values import total
+from lotlens.session import estimated_bytes, materialize_with
 
 BROADCAST_BYTES = 32 << 20
+# Estimates go back to the sizes of compressed files, which understate the rows in memory.
+_ESTIMATE_MARGIN = 8
 _SALTS = 1024
 
 
@@ -18,12 +21,16 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a computed ``table`` that has few rows per key, and whose size Spark cannot foresee.
 
-    The table is computed first and measured. If it is small it is broadcast, and ``rows`` is not shuffled at all.
-    Otherwise both are shuffled. ``spread_by`` then names columns that vary among the rows of a key: they salt the
-    join, so that a hot or null key is shared out over many tasks. Leave it out if keys are unique in ``rows``.
+    Unless Spark's estimate already shows the table to be tiny, it is computed first and measured. If it is small it
+    is broadcast, and ``rows`` is not shuffled at all. Otherwise both are shuffled. ``spread_by`` then names columns
+    that vary among the rows of a key: they salt the join, so that a hot or null key is shared out over many tasks.
+    Leave it out if keys are unique in ``rows``.
     """
-    table, size = materialize_with(table, bytes=F.sum(_size(F.struct("*"), table.schema)))
-    if (size["bytes"] or 0) <= BROADCAST_BYTES:
+    size = _ESTIMATE_MARGIN * estimated_bytes(table)
+    if size > BROADCAST_BYTES:
+        table, measured = materialize_with(table, bytes=total(_size(F.struct("*"), table.schema)))
+        size = measured["bytes"]
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     if not spread_by:
         return rows.join(table.hint("merge"), list(on), how)

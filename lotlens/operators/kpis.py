@@ -10,18 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.values import finite, money_total, total
+from lotlens.operators import star
 from lotlens.operators.joins import stack
 from lotlens.operators.ranking import first_per_group
-from lotlens.operators.star import DIMENSIONS, PRODUCTS, PURCHASES, SALES, STORE, TYPE, Tables, all_members, with_names
+from lotlens.operators.star import DIMENSIONS, PRODUCTS, PURCHASES, SALES, STORE, TYPE, Tables
 
 GRAMS_PER_KILO = 1000
 
 
 def _sales_with(tables: Tables, *facts: str) -> DataFrame:
-    sales = tables[SALES]
-    for fact in facts:
-        sales = sales.join(tables[fact], "item_id", "left")
-    return sales
+    return star.with_facts(tables[SALES], *(tables[fact] for fact in facts))
 
 
 def _margin() -> Column:
@@ -31,23 +29,20 @@ def _margin() -> Column:
 def sales_in_range(tables: Tables, start: datetime.date, end: datetime.date) -> DataFrame:
     """The sales from ``start`` to ``end``, both included, with their store and fruit type."""
     sales = _sales_with(tables, PRODUCTS).where(F.col("sale_date").between(start, end))
-    return with_names(sales, tables, [STORE, TYPE]).select("item_id", "sale_date", "price", "store", "fruit_type")
+    return star.with_names(sales, tables, [STORE, TYPE]).select("item_id", "sale_date", "price", "store", "fruit_type")
 
 
 def best_sellers(tables: Tables) -> DataFrame:
     """The fruit type that sells most by ``units``, by ``grams`` and by ``revenue``. Ties go to the first name."""
-    per_type = tables[SALES].join(tables[PRODUCTS], "item_id").groupBy("type_id").agg(
-        F.count("*").alias("units"), total(finite("weight")).alias("grams"), money_total("price").alias("revenue")
-    )
+    measures = {"units": F.count("*"), "grams": total(finite("weight")), "revenue": money_total("price")}
+    per_type = _sales_with(tables, PRODUCTS).groupBy("type_id").agg(*(measures[name].alias(name) for name in measures))
 
     def winner(measure: str) -> Column:
-        row = F.struct(
-            F.lit(measure).alias("measure"), F.col("name").alias("fruit_type"), F.col(measure).cast("double").alias("total")
-        )
-        return F.min_by(row, F.struct(-F.col(measure), "name"))
+        row = F.struct(F.lit(measure).alias("measure"), "fruit_type", F.col(measure).cast("double").alias("total"))
+        return F.min_by(row, F.struct(-F.col(measure), "fruit_type"))
 
-    winners = F.array_compact(F.array(*map(winner, ("units", "grams", "revenue"))))
-    return per_type.join(tables[TYPE.table], "type_id").agg(winners.alias("winners")).select(F.inline("winners"))
+    named = star.with_names(per_type, tables, [TYPE]).dropna(subset="fruit_type")
+    return named.agg(F.array_compact(F.array(*map(winner, measures))).alias("winners")).select(F.inline("winners"))
 
 
 def sales_breakdowns(tables: Tables) -> DataFrame:
@@ -68,7 +63,7 @@ def sales_breakdowns(tables: Tables) -> DataFrame:
             F.sum(_margin()).alias("margin"),
         )
     )
-    named = by_id.withColumn("id", F.coalesce(*keys[1:])).join(all_members(tables), ["dimension", "id"], "left")
+    named = by_id.withColumn("id", F.coalesce(*keys[1:])).join(star.all_members(tables), ["dimension", "id"], "left")
     member = F.coalesce("name", F.col("sale_date").cast("string"))
     return named.groupBy(F.col("dimension").alias("breakdown"), member.alias("member")).agg(
         F.sum("units").alias("units"),
@@ -83,7 +78,9 @@ def top_by_revenue(tables: Tables, k: int = 3) -> DataFrame:
     singles = priced.orderBy(F.desc("price"), "item_id").limit(k).select(
         F.lit("sale").alias("grain"), F.col("item_id").alias("member"), F.col("price").alias("revenue")
     )
-    groups = sales_breakdowns(ChainMap({SALES: priced}, tables)).select(F.col("breakdown").alias("grain"), "member", "revenue")
+    groups = sales_breakdowns(ChainMap({SALES: priced}, tables)).select(
+        F.col("breakdown").alias("grain"), "member", "revenue"
+    )
     ranked = first_per_group(singles.unionByName(groups.dropna()), ["grain"], [F.desc("revenue"), "member"], k)
     return ranked.select("grain", "place", "member", "revenue")
 
@@ -93,7 +90,7 @@ def headline_figures(tables: Tables) -> DataFrame:
     products = tables[PRODUCTS].agg(F.count("*").alias("n_products"), F.sum(finite("weight")).alias("grams"))
     purchases = tables[PURCHASES].select("item_id", "cost", F.lit(True).alias("bought"))
     sales = tables[SALES].select("item_id", "price", F.lit(True).alias("sold"))
-    trades = purchases.join(sales, "item_id", "full").agg(
+    trades = star.keyed(purchases).join(star.keyed(sales), star.ITEM, "full").agg(
         F.count("bought").alias("n_purchases"),
         F.count("sold").alias("n_sales"),
         F.count_if(F.col("sold").isNull()).alias("n_unsold"),
@@ -116,7 +113,7 @@ def drill_down(tables: Tables) -> DataFrame:
         .agg(F.count("*").alias("units"), F.sum("price").alias("revenue"), F.sum(_margin()).alias("margin"))
     )
     levels = ["sale_month", "fruit_type", "store"]
-    named = with_names(cells, tables, [TYPE, STORE]).withColumn("sale_month", F.date_format("month", "yyyy-MM"))
+    named = star.with_names(cells, tables, [TYPE, STORE]).withColumn("sale_month", F.date_format("month", "yyyy-MM"))
     rolled = named.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("units").alias("units"),
@@ -128,18 +125,15 @@ def drill_down(tables: Tables) -> DataFrame:
 
 def daily_flow(tables: Tables) -> DataFrame:
     """Purchases and sales per fruit type and day, with the running stock."""
-    moves = stack(
-        [
-            tables[PURCHASES].select("item_id", F.col("purchase_date").alias("trade_date"), "cost", F.lit(1).alias("n_bought")),
-            tables[SALES].select("item_id", F.col("sale_date").alias("trade_date"), F.col("price").alias("revenue"), F.lit(1).alias("n_sold")),
-        ]
-    ).where(F.col("trade_date").isNotNull())
+    bought = tables[PURCHASES].withColumns({"trade_date": F.col("purchase_date"), "n_bought": F.lit(1)})
+    sold = tables[SALES].withColumns({"trade_date": F.col("sale_date"), "n_sold": F.lit(1), "revenue": F.col("price")})
+    moves = stack([bought, sold]).where(F.col("trade_date").isNotNull())
     sums = [
         *(total(name).alias(name) for name in ("n_bought", "n_sold")),
         *(money_total(name).alias(name) for name in ("cost", "revenue")),
     ]
-    by_id = moves.join(tables[PRODUCTS], "item_id", "left").groupBy("type_id", "trade_date").agg(*sums)
-    days = with_names(by_id, tables, [TYPE]).groupBy("fruit_type", "trade_date").agg(*sums)
+    by_id = star.with_facts(moves, tables[PRODUCTS]).groupBy("type_id", "trade_date").agg(*sums)
+    days = star.with_names(by_id, tables, [TYPE]).groupBy("fruit_type", "trade_date").agg(*sums)
     # A type has one row per day here, so the calendar bounds the window.
     so_far = Window.partitionBy("fruit_type").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
     return days.withColumn("stock", F.sum(F.col("n_bought") - F.col("n_sold")).over(so_far))

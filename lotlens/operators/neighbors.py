@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lotlens.operators.joins import lookup, stack
 from lotlens.operators.ranking import first_per_group, running_total
-from lotlens.session import materialize, materialize_with
+from lotlens.session import materialize, materialize_with, spread
 
-_LEAF_SIZE = 32
-_FAN_OUT = 32
+_LEAF_SIZE = 48
+_FAN_OUT = 128
 
 
 def nearest_neighbors(
@@ -32,9 +32,9 @@ def nearest_neighbors(
     eligible = first_per_group(candidates, coordinates, [key], k).select(point, F.struct(*details).alias("candidate"))
     on_curve = stack([eligible, queries.select(point).distinct()]).withColumn("z", _z_order(coordinates))
     is_candidate = F.col("candidate").isNotNull()
-    placed, seen = materialize_with(
-        running_total(on_curve, is_candidate.cast("int"), ["z", "point", "candidate"]), candidates=F.count("candidate")
-    )
+    ranked = running_total(on_curve, is_candidate.cast("int"), ["z", "point", "candidate"])
+    numbered = ranked.withColumn("search", F.monotonically_increasing_id())
+    placed, seen = materialize_with(numbered, candidates=F.count("candidate"))
     # The last leaf takes the remainder, so that every leaf has k candidates if there are that many.
     leaf_size = max(_LEAF_SIZE, k)
     n_leaves = max(seen["candidates"] // leaf_size, 1)
@@ -42,23 +42,33 @@ def nearest_neighbors(
     leaves = materialize(
         placed.where(is_candidate)
         .groupBy("node")
-        .agg(F.collect_list(F.struct("point", "candidate")).alias("members"), *_bounds("point", "point", coordinates))
+        .agg(
+            F.collect_list(F.struct(F.col("point").alias("site"), "candidate")).alias("members"),
+            *_bounds("point", "point", coordinates),
+        )
     )
 
-    def measured(searches: DataFrame) -> DataFrame:
-        def to_member(member: Column) -> Column:
-            gaps = [F.col("point")[name] - member["point"][name] for name in coordinates]
-            return F.struct(_length(gaps).alias("distance"), *(member["candidate"][name].alias(name) for name in details))
-
-        opened = lookup(searches, leaves.select("node", "members"), ["node"], spread_by=["point"])
-        return opened.withColumn("found", F.slice(F.sort_array(F.transform("members", to_member)), 1, k))
-
-    at_home = measured(placed.where(~is_candidate).select("point", "node"))
-    searches = at_home.select("point", "node", F.element_at("found", -1)["distance"].alias("radius"))
-    found = measured(_leaves_in_reach(searches, leaves, n_leaves, coordinates)).select("point", "radius", F.inline("found"))
-    best = first_per_group(found.where(F.col("distance") <= F.col("radius")), ["point"], ["distance", key], k)
-    answers = best.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("distance", *details))).alias("neighbors"))
-    return lookup(queries.select("*", point), answers, ["point"], spread_by=[key]).drop("point")
+    def open_leaves(searches: DataFrame) -> DataFrame:
+        members = leaves.select("node", "members")
+        return lookup(searches, members, ["node"], spread_by=["search"])
+
+    def distance_to(site: Column) -> Column:
+        return _length([F.col("point")[name] - site[name] for name in coordinates])
+
+    at_home = open_leaves(spread(placed.where(~is_candidate).select("search", "point", "node"), "search"))
+    closest = F.slice(F.sort_array(F.transform(F.col("members")["site"], distance_to)), 1, k)
+    searches = at_home.select("search", "point", "node", F.array_max(closest).alias("radius"))
+    found = (
+        open_leaves(_leaves_in_reach(searches, leaves, n_leaves, coordinates))
+        .select("search", "point", "radius", F.inline("members"))
+        .withColumn("distance", distance_to(F.col("site")))
+        .where(F.col("distance") <= F.col("radius"))
+    )
+    best = first_per_group(found.select("search", "point", "distance", "candidate.*"), ["search"], ["distance", key], k)
+    answers = best.groupBy("search", "point").agg(
+        F.sort_array(F.collect_list(F.struct("distance", *details))).alias("neighbors")
+    )
+    return lookup(queries.select("*", point), answers.drop("search"), ["point"], spread_by=[key]).drop("point")
 
 
 def _leaves_in_reach(searches: DataFrame, boxes: DataFrame, n_boxes: int, coordinates: Sequence[str]) -> DataFrame:
@@ -71,14 +81,16 @@ def _leaves_in_reach(searches: DataFrame, boxes: DataFrame, n_boxes: int, coordi
     )
     parents = parents.withColumnRenamed("parent", "node")
     above = _leaves_in_reach(searches.withColumn("node", parent), parents, -(-n_boxes // _FAN_OUT), coordinates)
-    opened = lookup(above, parents.select("node", "children"), ["node"], spread_by=["point"])
+    opened = lookup(above, parents.select("node", "children"), ["node"], spread_by=["search"])
     point, low, high = F.col("point"), F.col("low"), F.col("high")
-    nearest = _length([F.greatest(low[name] - point[name], point[name] - high[name], F.lit(0.0)) for name in coordinates])
+    nearest = _length(
+        [F.greatest(low[name] - point[name], point[name] - high[name], F.lit(0.0)) for name in coordinates]
+    )
     farthest = _length([F.greatest(point[name] - low[name], high[name] - point[name]) for name in coordinates])
-    in_reach = opened.select("point", "radius", F.inline("children")).where(nearest <= F.col("radius"))
+    in_reach = opened.select("search", "point", "radius", F.inline("children")).where(nearest <= F.col("radius"))
     # Every box holds enough neighbours, so the far corner of any of them bounds the radius too.
-    radius = F.least("radius", F.min(farthest).over(Window.partitionBy("point")))
-    return in_reach.withColumn("radius", radius).where(nearest <= F.col("radius")).select("point", "node", "radius")
+    radius = F.least("radius", F.min(farthest).over(Window.partitionBy("search")))
+    return in_reach.withColumn("radius", radius).where(nearest <= F.col("radius")).drop("low", "high")
 
 
 def _divide(number: Column, divisor: int) -> Column:

@@ -48,7 +48,9 @@ def palette_summary(palette: DataFrame, photos: DataFrame, levels: int) -> DataF
 
 def coverage(photos: DataFrame, palette: DataFrame) -> DataFrame:
     """For each readable photo, how many of its colours, and what share of its pixels, are in the palette."""
-    marked = lookup(color_rows(photos), palette.select("color", F.lit(True).alias("listed")), ["color"], "left", ["path"])
+    marked = lookup(
+        color_rows(photos), palette.select("color", F.lit(True).alias("listed")), ["color"], "left", ["path"]
+    )
     return marked.groupBy("path").agg(
         F.count("*").cast("int").alias("n_colors"),
         F.count("listed").cast("int").alias("n_palette_colors"),
@@ -132,7 +134,9 @@ def overlap_matrix(palettes: DataFrame) -> DataFrame:
     owners = F.sort_array(F.collect_set("class_name")).alias("owners")
     shared = palettes.groupBy("color").agg(owners).groupBy("owners").agg(F.count("*").alias("n"))
     blank = palettes.agg(owners, F.lit(0).alias("n"))
-    cells = shared.unionByName(blank).withColumn("class_a", F.explode("owners")).withColumn("class_b", F.explode("owners"))
+    cells = shared.unionByName(blank).withColumn("class_a", F.explode("owners")).withColumn(
+        "class_b", F.explode("owners")
+    )
     off_diagonal = F.when(F.col("class_a") != F.col("class_b"), F.col("n"))
     return cells.groupBy("class_a", "class_b").agg(total(off_diagonal).alias("n_shared"))
 
@@ -171,7 +175,9 @@ def estimate_color_counts(photos: DataFrame, by: str, levels: Sequence[int]) ->
 
     def estimate(count: int) -> Column:
         quantised = F.col("color").bitwiseAND((256 - 256 // count) * 0x010101)
-        return F.struct(F.lit(count).alias("levels"), F.hll_sketch_estimate(F.hll_sketch_agg(quantised, 14)).alias("n_colors"))
+        return F.struct(
+            F.lit(count).alias("levels"), F.hll_sketch_estimate(F.hll_sketch_agg(quantised, 14)).alias("n_colors")
+        )
 
     groups = color_rows(photos.withColumn("darkest", F.get("colors", 0))).groupBy(by).agg(
         F.count_if(F.col("color") == F.col("darkest")).alias("n_photos"),

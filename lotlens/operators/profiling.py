@@ -24,7 +24,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     def figures(field: StructField) -> Column:
         column, kind = F.col(field.name), field.dataType
-        measures = {"number": F.lit(None).cast("double"), "date": F.lit(None).cast("date"), "length": F.lit(None).cast("int")}
+        measures = {
+            "number": F.lit(None).cast("double"),
+            "date": F.lit(None).cast("date"),
+            "length": F.lit(None).cast("int"),
+        }
         if isinstance(kind, NumericType):
             measures["number"] = finite(column.cast("double"))
         elif isinstance(kind, DateType | TimestampType | TimestampNTZType):

@@ -12,23 +12,25 @@ from pyspark.sql import functions as F
 from lotlens.operators.joins import lookup_group
 from lotlens.session import materialize
 
-Order = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` for each key. Tasks reduce their own rows before the shuffle."""
     others = [name for name in df.columns if name not in keys]
     newest = F.max_by(F.struct(*others), F.struct(*order))
-    return df.groupBy(*keys).agg(newest.alias("_row")).select(*keys, "_row.*").select(*df.columns)
+    # This aggregate sorts by its keys. Ids tend to begin alike, so a leading hash spares most of the comparing.
+    grouped = df.groupBy(F.xxhash64(*keys), *keys)
+    return grouped.agg(newest.alias("_row")).select(*keys, "_row.*").select(*df.columns)
 
 
-def first_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int, name: str = "place") -> DataFrame:
+def first_per_group(df: DataFrame, by: Columns, order: Columns, k: int, name: str = "place") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1. Spark applies the limit in each task before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn(name, place).where(F.col(name) <= k)
 
 
-def number_rows(df: DataFrame, order: Order, by: Sequence[str] = (), name: str = "place") -> DataFrame:
+def number_rows(df: DataFrame, order: Columns, by: Sequence[str] = (), name: str = "place") -> DataFrame:
     """Number the rows of each group 1, 2, 3... in ``order``, with one distributed sort.
 
     The sorted rows are stored before they are counted, because Spark samples the range boundaries anew each time.
@@ -39,6 +41,9 @@ def number_rows(df: DataFrame, order: Order, by: Sequence[str] = (), name: str =
             {"_set": _set_key(by), "_run": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
         )
     )
+    if _is_one_run(runs):
+        first = F.min("_row").over(Window.partitionBy("_set")) if by else F.lit(0)
+        return runs.select(*df.columns, (F.col("_row") - first + 1).alias(name))
     sizes = runs.groupBy("_set", "_run").agg(F.count("*").alias("_amount"), F.min("_row").alias("_first"))
     shifts = sizes.select("_set", "_run", (_in_earlier_runs() - F.col("_first") + 1).alias("_shift"))
     shifted = lookup_group(runs, shifts, ["_set", "_run"], spread_by=["_row"])
@@ -46,30 +51,42 @@ def number_rows(df: DataFrame, order: Order, by: Sequence[str] = (), name: str =
 
 
 def running_total(
-    df: DataFrame, amount: Column, order: Order, by: Sequence[str] = (), run: Column | None = None
+    df: DataFrame, amount: Column, order: Columns, by: Sequence[str] = (), run: Column | None = None
 ) -> DataFrame:
     """Add ``running``, the group's sum of ``amount`` up to and including the row, and ``group_total``.
 
     ``run`` is an expression that never falls along ``order`` and cuts a group into even pieces. Without one, the
     pieces come from a stored range partitioning.
     """
-    if run is None:
+
+    def so_far(scope: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy(scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
+    whole_set = Window.partitionBy("_set")
+    if run is not None:
+        runs = df.withColumns({"_set": _set_key(by), "_run": run})
+    else:
         ranges = df.repartitionByRange(*by, *order)
         runs = materialize(ranges.withColumns({"_set": _set_key(by), "_run": F.spark_partition_id()}))
-    else:
-        runs = df.withColumns({"_set": _set_key(by), "_run": run})
+        if _is_one_run(runs):
+            totals = {"running": so_far("_set"), "group_total": F.sum(amount).over(whole_set)}
+            return runs.withColumns(totals).drop("_set", "_run")
     piece = F.struct("_set", "_run").alias("_piece")
     sums = runs.groupBy("_set", "_run").agg(F.sum(amount).alias("_amount"))
     offsets = sums.select(
         piece,
         _in_earlier_runs().alias("_before"),
-        F.sum("_amount").over(Window.partitionBy("_set")).alias("group_total"),
+        F.sum("_amount").over(whole_set).alias("group_total"),
     )
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_before") + F.sum(amount).over(so_far)
+    running = F.col("_before") + so_far("_piece")
     return runs.select("*", piece).join(offsets, "_piece").select(*df.columns, running.alias("running"), "group_total")
 
 
+def _is_one_run(runs: DataFrame) -> bool:
+    """Whether adaptive execution found the rows so few that it merged all their ranges."""
+    return runs.rdd.getNumPartitions() <= 1
+
+
 def _set_key(by: Sequence[str]) -> Column:
     """One comparable value per group, also when the whole table is a single group."""
     return F.struct(*by) if by else F.lit(0)

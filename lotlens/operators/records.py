@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions.values import finite, holds, tidy, total
+from lotlens.functions.values import fingerprint, finite, holds, tidy, total
 from lotlens.operators.joins import stack
 from lotlens.operators.ranking import latest
+from lotlens.operators.star import ITEM, keyed
 
 NAME_COLUMNS = ("fruit_type", "brand", "supplier", "store")
 TRADE_COLUMNS = (*NAME_COLUMNS, "weight", "purchase_date", "cost", "sale_date", "price")
@@ -74,18 +75,18 @@ def find_duplicates(records: DataFrame) -> DataFrame:
     Rows fold into records, records into versions and versions into items, so no step holds an item's rows together.
     """
     identified = records.withColumn("item_id", tidy("item_id")).dropna(subset="item_id")
-    versions = identified.groupBy("item_id", *TRADE_COLUMNS).agg(
+    versions = identified.groupBy(fingerprint("item_id", *TRADE_COLUMNS), "item_id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("record_id").alias("n_records"),
         F.max(F.struct(*RECORD_ORDER)).alias("newest"),
     )
-    items = versions.groupBy("item_id").agg(
+    items = keyed(versions).groupBy(*ITEM).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_records").alias("n_records"),
         F.count("*").alias("n_versions"),
         F.max("newest")["record_id"].alias("survivor_id"),
     )
-    return items.where(F.col("n_rows") > 1)
+    return items.where(F.col("n_rows") > 1).drop("item_hash")
 
 
 def complete_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:

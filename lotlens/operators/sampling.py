@@ -7,16 +7,20 @@ by hashing its unique ``key`` with the seed, and rows are taken in ticket order,
 from fractions import Fraction
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from lotlens.functions.values import exact_product, lottery
+from lotlens.functions.values import lottery
 from lotlens.operators.joins import lookup
 from lotlens.operators.ranking import first_per_group, number_rows, running_total
-from lotlens.session import materialize, materialize_with
+from lotlens.session import collect_bounded, materialize
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
+MAX_STRATA = 1_000_000
 _RUN_BITS = 16
 
 
@@ -36,14 +40,14 @@ def _class_sizes(df: DataFrame, label: str) -> DataFrame:
 
 def _test_quotas(df: DataFrame, label: str, share: Fraction) -> DataFrame:
     """Share ``ceil(share * N)`` test rows out among the classes by largest remainder."""
-    sizes, seen = materialize_with(_class_sizes(df, label), rows=F.sum("class_rows"))
-    n_rows = seen["rows"] or 1
+    sizes = dict(collect_bounded(_class_sizes(df, label), MAX_STRATA, "classes"))
+    n_rows = sum(sizes.values())
     n_test = ceil(share * n_rows)
-    claim = exact_product("class_rows", F.lit(n_test))
-    claims = sizes.select(label, F.call_function("div", claim, F.lit(n_rows)).alias("whole"), (claim % n_rows).alias("rest"))
-    ranked = number_rows(claims, [F.desc("rest"), label])
-    left_over = n_test - ranked.agg(F.sum("whole")).scalar()
-    return ranked.select(label, (F.col("whole") + (F.col("place") <= left_over).cast("int")).alias("class_test_rows"))
+    names = sorted(sizes, key=lambda name: (-(sizes[name] * n_test % n_rows), name))
+    quotas = np.array([sizes[name] * n_test // n_rows for name in names], np.int64)
+    quotas[: n_test - quotas.sum()] += 1
+    schema = StructType([df.schema[label], StructField("class_test_rows", LongType())])
+    return df.sparkSession.createDataFrame(pa.table([names, quotas], schema.names), schema)
 
 
 def split_by_class(df: DataFrame, label: str, key: str, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -96,4 +100,6 @@ def shuffle_batches(df: DataFrame, key: str, size: int = 32, seed: int = SEED) -
     seq = F.col("running") - 1
     batch = F.call_function("div", seq, F.lit(size))
     batch_rows = F.least(F.lit(size), F.col("group_total") - batch * size).cast("int")
-    return _shuffled(df, [], key, seed).select(seq.alias("seq"), batch.alias("batch"), batch_rows.alias("batch_rows"), *df.columns)
+    return _shuffled(df, [], key, seed).select(
+        seq.alias("seq"), batch.alias("batch"), batch_rows.alias("batch_rows"), *df.columns
+    )

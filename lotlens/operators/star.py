@@ -37,12 +37,27 @@ FACTS = {
 }
 FACT_COLUMNS = tuple(column for columns in FACTS.values() for column in columns)
 PRIMARY_KEYS = {**dict.fromkeys(FACTS, "item_id"), **{dimension.table: dimension.key for dimension in DIMENSIONS}}
+# What facts are joined on. Item ids begin alike, which makes them slow to sort; a leading hash spares the comparing.
+ITEM = ["item_hash", "item_id"]
 
 
 class BrokenKeyError(ValueError):
     """A table breaks one of the schema's primary or foreign keys."""
 
 
+def keyed(items: DataFrame) -> DataFrame:
+    """Make a table with an ``item_id`` joinable on ``ITEM``."""
+    return items.withColumn("item_hash", F.xxhash64("item_id"))
+
+
+def with_facts(items: DataFrame, *facts: DataFrame) -> DataFrame:
+    """Add each fact's columns for the same item; they are null where the fact lacks it."""
+    joined = keyed(items)
+    for fact in facts:
+        joined = joined.join(keyed(fact), ITEM, "left")
+    return joined.drop("item_hash")
+
+
 def all_members(tables: Tables) -> DataFrame:
     """The four dimensions as one table of ``(dimension, name, id)``."""
     return stack(
@@ -68,9 +83,9 @@ def build_dimensions(wide: DataFrame, order: str) -> DataFrame:
 def add_new_members(members: DataFrame, wide: DataFrame, order: str) -> DataFrame:
     """Append the names that the dimensions lack, after their greatest ids, and mark them ``is_new``."""
     unseen = _first_seen(wide, order).join(members, ["dimension", "name"], "left_anti")
-    last_ids = members.groupBy("dimension").agg(F.max("id").alias("last_id"))
     # One row per dimension, so four at most.
-    numbered = number_rows(unseen, ["first_seen", "name"], ["dimension"]).join(F.broadcast(last_ids), "dimension", "left")
+    last_ids = F.broadcast(members.groupBy("dimension").agg(F.max("id").alias("last_id")))
+    numbered = number_rows(unseen, ["first_seen", "name"], ["dimension"]).join(last_ids, "dimension", "left")
     added = numbered.select("dimension", "name", (F.coalesce("last_id", F.lit(-1)) + F.col("place")).alias("id"))
     return members.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
@@ -112,20 +127,22 @@ def split_facts(items: DataFrame) -> dict[str, DataFrame]:
 def gather_facts(tables: Tables) -> DataFrame:
     """The inverse of :func:`split_facts`: a three-way full outer join, done as one shuffle."""
     rows = stack(tables[fact].withColumn(f"in_{fact}", F.lit(True)) for fact in FACTS)
-    return rows.groupBy("item_id").agg(
+    return keyed(rows).groupBy(*ITEM).agg(
         *(F.max(column).alias(column) for column in FACT_COLUMNS),
         *(holds(F.max(f"in_{fact}")).alias(f"in_{fact}") for fact in FACTS),
     )
 
 
 def merge_items(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let each incoming item wholly replace the existing one; ``action`` is ``kept``, ``updated`` or ``inserted``."""
-    columns = [name for name in existing.columns if name != "item_id"]
-    old = existing.select("item_id", F.struct(*columns).alias("old"))
-    new = incoming.select("item_id", F.struct(*columns).alias("new"))
+    """Let each item of :func:`encode_items` wholly replace that of :func:`gather_facts`.
+
+    ``action`` says whether the item was ``kept``, ``updated`` or ``inserted``.
+    """
+    row = F.struct(*(name for name in incoming.columns if name != "item_id"))
+    old, new = existing.select(*ITEM, row.alias("old")), keyed(incoming).select(*ITEM, row.alias("new"))
     action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
-    merged = old.join(new, "item_id", "full").select("item_id", F.coalesce("new", "old").alias("row"), action.alias("action"))
-    return merged.select("item_id", "row.*", "action")
+    merged = old.join(new, ITEM, "full").withColumn("row", F.coalesce("new", "old"))
+    return merged.select("item_id", "row.*", action.alias("action"))
 
 
 def mark_broken_links(fact: DataFrame, tables: Tables, products: DataFrame | None = None) -> DataFrame:
@@ -163,7 +180,7 @@ def require_keys(tables: Tables, foreign: bool = False) -> None:
 def life_cycles(tables: Tables) -> DataFrame:
     """Each product with its purchase and sale, if any, and names in place of ids."""
     sales = tables[SALES].withColumn("sold", F.lit(True))
-    items = tables[PRODUCTS].join(tables[PURCHASES], "item_id", "left").join(sales, "item_id", "left")
+    items = with_facts(tables[PRODUCTS], tables[PURCHASES], sales)
     return with_names(items, tables, DIMENSIONS).select(
         "item_id",
         *(each.column for each in DIMENSIONS),

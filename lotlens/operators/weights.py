@@ -1,4 +1,4 @@
-"""Checks and corrections of scale readings. Inputs have one row per record."""
+"""Checks and corrections of scale readings. Replayed rows may be passed in: each record counts once."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lotlens.functions.values import finite, holds, total
 from lotlens.operators.distributions import count_bins, exact_quantiles, fill_bins, with_range
 from lotlens.operators.joins import lookup, lookup_group, stack
-from lotlens.operators.records import fix_negative_values
+from lotlens.operators.records import distinct_records, fix_negative_values
+from lotlens.session import materialize
 
 
 def plausible(weight: Column | str = "weight") -> Column:
@@ -16,7 +17,8 @@ def plausible(weight: Column | str = "weight") -> Column:
 
 def flag_anomalies(records: DataFrame, by: str = "fruit_type", k: float = 1.5) -> DataFrame:
     """The records whose weight is ``missing``, ``non_positive``, or ``low`` or ``high`` by Tukey's fences."""
-    quartiles = exact_quantiles(records.where(plausible()), "weight", {"q1": 0.25, "q3": 0.75}, [by])
+    readings = distinct_records(records.where(plausible()), by, "weight")
+    quartiles = exact_quantiles(readings, "weight", {"q1": 0.25, "q3": 0.75}, [by])
     weight, reach = F.col("weight"), k * (F.col("q3") - F.col("q1"))
     reason = (
         F.when(weight.isNull(), "missing")
@@ -25,7 +27,7 @@ def flag_anomalies(records: DataFrame, by: str = "fruit_type", k: float = 1.5) -
         .when(weight > F.col("q3") + reach, "high")
     )
     fenced = lookup_group(records.withColumn("weight", finite("weight")), quartiles, [by], spread_by=["record_id"])
-    return fenced.select(*records.columns, reason.alias("reason")).dropna(subset="reason")
+    return fenced.select(*records.columns, reason.alias("reason")).dropna(subset="reason").distinct()
 
 
 def attach_photos(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -37,10 +39,7 @@ def attach_photos(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def histogram_by_type(records: DataFrame, bins: int = 50) -> DataFrame:
-    """The histogram of finite weights, for all records and for each fruit type, on shared bins.
-
-    Replayed rows may be passed in: they do not move the range, and each record is counted once.
-    """
+    """The histogram of finite weights, for all records and for each fruit type, on shared bins."""
     weighed = records.select("record_id", "fruit_type", finite("weight").alias("weight")).dropna(subset="weight")
     counts = count_bins(with_range(weighed, "weight").distinct(), "weight", bins, ["fruit_type"])
     cell = ["lo", "hi", "bin"]
@@ -73,19 +72,23 @@ def observed_vs_expected(observed: DataFrame, baseline: DataFrame, column: str =
 def estimate_scale_bias(records: DataFrame) -> DataFrame:
     """Each scale's least-squares line of its readings against the median weight of the fruit it weighed.
 
-    A level scale has a gain near 1 and an offset near 0. ``records`` must hold only usable readings.
+    A level scale has a gain near 1 and an offset near 0. All readings of one fruit on one scale share their
+    abscissa, so the line is fitted to their sums.
     """
-    medians = exact_quantiles(records, "weight", {"typical": 0.5}, ["fruit_type"])
-    varied = F.min("typical") < F.max("typical")
-    return (
-        lookup(records, medians, ["fruit_type"], spread_by=["record_id"])
-        .groupBy("scale_code")
-        .agg(
-            F.count("*").alias("n"),
-            F.when(varied, F.regr_slope("weight", "typical")).alias("gain"),
-            F.when(varied, F.regr_intercept("weight", "typical")).alias("offset_grams"),
-        )
+    usable = distinct_records(records.where(plausible()), "scale_code", "fruit_type", "weight").dropna()
+    readings = materialize(usable.groupBy("scale_code", "fruit_type", "weight").agg(F.count("*").alias("n")))
+    medians = exact_quantiles(readings, "weight", {"typical": 0.5}, ["fruit_type"], times="n")
+    n, typical, grams, centre = map(F.col, ("n", "typical", "grams", "centre"))
+    sums = readings.groupBy("scale_code", "fruit_type").agg(
+        F.sum(n).alias("n"), F.sum(n * F.col("weight")).alias("grams")
     )
+    scale = Window.partitionBy("scale_code")
+    points = lookup(sums, medians, ["fruit_type"], spread_by=["scale_code"])
+    points = points.withColumn("centre", F.sum(n * typical).over(scale) / F.sum(n).over(scale))
+    slope = F.try_divide(F.sum((typical - centre) * grams), F.sum(n * F.pow(typical - centre, 2)))
+    gain = F.when(F.min(typical) < F.max(typical), slope)
+    offset = F.sum(grams) / F.sum(n) - gain * F.max(centre)
+    return points.groupBy("scale_code").agg(F.sum(n).alias("n"), gain.alias("gain"), offset.alias("offset_grams"))
 
 
 def correct_scale(records: DataFrame, where: Column, offset: float, gain: float) -> DataFrame:

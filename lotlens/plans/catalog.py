@@ -68,14 +68,18 @@ def stratified_folds(spark: SparkSession, source: str, *, folds: int = 3, seed:
     """Assign the filed photos to class-balanced folds for cross-validation."""
     filed = _filed(spark, source)
     dealt = sampling.deal_folds(filed, "class_name", "path", folds, seed)
-    return sampling.with_class_rows(dealt, filed, "class_name", "path").select("path", "class_name", "class_rows", "fold")
+    return sampling.with_class_rows(dealt, filed, "class_name", "path").select(
+        "path", "class_name", "class_rows", "fold"
+    )
 
 
 def sample_per_class(spark: SparkSession, source: str, *, cap: int = 100, seed: int = sampling.SEED) -> DataFrame:
     """Draw a class-balanced random sample of the filed photos."""
     filed = _filed(spark, source)
     drawn = sampling.draw_per_class(filed, "class_name", "path", cap, seed)
-    return sampling.with_class_rows(drawn, filed, "class_name", "path").select("class_name", "draw", "class_rows", "path")
+    return sampling.with_class_rows(drawn, filed, "class_name", "path").select(
+        "class_name", "draw", "class_rows", "path"
+    )
 
 
 def sample_photos(spark: SparkSession, source: str, *, n: int = 1000, seed: int = sampling.SEED) -> DataFrame:

@@ -49,7 +49,9 @@ def approx_class_color_counts(spark: SparkSession, source: str) -> DataFrame:
     return palettes.estimate_color_counts(photos, "class_name", [16, 32, 64, 256])
 
 
-def background_palette(spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES) -> DataFrame:
+def background_palette(
+    spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES
+) -> DataFrame:
     """Learn the background palette, and measure how much of the exemplars it covers.
 
     Stores ``background_palette`` and ``unreadable_exemplars``.
@@ -75,7 +77,9 @@ def palette_coverage(spark: SparkSession, source: str, *, rules: ExemplarRules =
     return palettes.coverage(images.image_colors(all_photos(files), "nearest", PALETTE_LEVELS), palette)
 
 
-def mask_background(spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES) -> DataFrame:
+def mask_background(
+    spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES
+) -> DataFrame:
     """Blacken the background colours in every readable photo, leaving the fruit.
 
     Stores the images as ``masked_photos``, and returns each one's masked pixel count and MD5 digest.
@@ -85,7 +89,14 @@ def mask_background(spark: SparkSession, source: str, output: str | None = None,
     return Output(spark, output).bulky_table("masked_photos", masked).select("path", "n_masked", "digest")
 
 
-def palette_pixel_vectors(spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES, keep: bool = True) -> DataFrame:
+def palette_pixel_vectors(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    rules: ExemplarRules = EXEMPLAR_RULES,
+    keep: bool = True,
+) -> DataFrame:
     """Keep only each filed photo's background pixels, or only the others, as vectors padded to one length.
 
     Stores the vectors as ``palette_vectors``, and returns their lengths and checksums.
@@ -119,7 +130,9 @@ def palette_overlap(spark: SparkSession, source: str, *, rules: ExemplarRules =
     return palettes.overlap_matrix(palettes.class_palette(_exemplar_colors(read_photo_files(spark, source), rules)))
 
 
-def resampled_common_colors(spark: SparkSession, source: str, *, rules: ExemplarRules = EXEMPLAR_RULES, skip_unreadable: bool = True) -> DataFrame:
+def resampled_common_colors(
+    spark: SparkSession, source: str, *, rules: ExemplarRules = EXEMPLAR_RULES, skip_unreadable: bool = True
+) -> DataFrame:
     """Find the exact colours that all exemplars share after a bicubic resize, and their share of all colours.
 
     Resampling blends neighbouring pixels, so this shows how few colours survive without quantising.
@@ -129,7 +142,9 @@ def resampled_common_colors(spark: SparkSession, source: str, *, rules: Exemplar
     return palettes.palette_summary(palette, exemplars, 256).withColumnRenamed("percent_of_bins", "percent_of_colors")
 
 
-def resampled_class_palettes(spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES) -> DataFrame:
+def resampled_class_palettes(
+    spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES
+) -> DataFrame:
     """Build class palettes and exclusive colours from the exemplars after a bicubic resize.
 
     Stores ``subclass_palettes``, ``class_palettes`` and the full ``palette_overlap`` matrix. Returns one row per
@@ -146,7 +161,9 @@ def resampled_class_palettes(spark: SparkSession, source: str, output: str | Non
     ).values()
     partner = F.when(F.col("n_shared") > 0, F.struct(F.col("class_b").alias("class_name"), "n_shared"))
     partners = overlap.groupBy(F.col("class_a").alias("class_name")).agg(F.collect_list(partner).alias("overlaps"))
-    return listed.join(partners, "class_name", "left").withColumn("overlaps", F.sort_array(F.coalesce("overlaps", F.array())))
+    return listed.join(partners, "class_name", "left").withColumn(
+        "overlaps", F.sort_array(F.coalesce("overlaps", F.array()))
+    )
 
 
 def _detect(files: DataFrame, by_class: DataFrame) -> DataFrame:
@@ -163,7 +180,9 @@ def _distinct_headers(names: Sequence[str]) -> list[str]:
     return list(headers.values())
 
 
-def color_signature_detection(spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES) -> DataFrame:
+def color_signature_detection(
+    spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES
+) -> DataFrame:
     """Flag, for every filed photo, the classes whose signature colours appear in it.
 
     Stores ``detector.csv``, with a 0/1 column for each class that has a palette.
@@ -171,7 +190,9 @@ def color_signature_detection(spark: SparkSession, source: str, output: str | No
     files = read_photo_files(spark, source)
     by_class = materialize(palettes.class_palette(_exemplar_colors(files, rules)))
     detected = materialize(_detect(files, by_class))
-    with_palette = collect_bounded(by_class.select("class_name").distinct(), _MAX_DETECTOR_COLUMNS, "classes with a palette")
+    with_palette = collect_bounded(
+        by_class.select("class_name").distinct(), _MAX_DETECTOR_COLUMNS, "classes with a palette"
+    )
     classes = sorted(row.class_name for row in with_palette)
     flags = (F.array_contains("matches", name).cast("int") for name in classes)
     table = detected.select(paths.file_name("path"), "class_name", *flags)
@@ -184,7 +205,9 @@ def single_match_photos(spark: SparkSession, source: str, *, rules: ExemplarRule
     files = read_photo_files(spark, source)
     decided = _detect(files, palettes.class_palette(_exemplar_colors(files, rules))).where(palettes.single_match())
     matched = F.col("matches")[0]
-    return decided.select("path", "class_name", matched.alias("matched"), (matched == F.col("class_name")).alias("correct"))
+    return decided.select(
+        "path", "class_name", matched.alias("matched"), (matched == F.col("class_name")).alias("correct")
+    )
 
 
 def single_match_summary(spark: SparkSession, source: str, *, rules: ExemplarRules = EXEMPLAR_RULES) -> DataFrame:

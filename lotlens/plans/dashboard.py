@@ -47,7 +47,9 @@ def daily_purchases_and_sales(spark: SparkSession, source: str) -> DataFrame:
     return kpis.daily_flow(SourceTables(spark, source))
 
 
-def refresh_dashboard(spark: SparkSession, source: str, output: str | None = None, *, database: str = "dashboard") -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, source: str, output: str | None = None, *, database: str = "dashboard"
+) -> DataFrame:
     """Publish the sales figures behind the dashboard's charts, replacing the earlier ones.
 
     The SQL tables are ``sales_by_day``, ``_type``, ``_brand``, ``_supplier`` and ``_store`` in ``database``.

@@ -35,7 +35,9 @@ def decode_photos(spark: SparkSession, source: str, output: str | None = None) -
     return decoded.select("path", "status", *images.DECODED)
 
 
-def photo_vectors(spark: SparkSession, source: str, output: str | None = None, *, size: int = images.MODEL_SIZE) -> DataFrame:
+def photo_vectors(
+    spark: SparkSession, source: str, output: str | None = None, *, size: int = images.MODEL_SIZE
+) -> DataFrame:
     """Turn every readable photo into a model input: resized, scaled to 0-1 and flattened.
 
     Stores the full vectors as ``photo_vectors``, and returns their lengths and checksums.
@@ -45,7 +47,9 @@ def photo_vectors(spark: SparkSession, source: str, output: str | None = None, *
     return stored.select("path", "n_values", "total", "sum_squares", "weighted_total")
 
 
-def resize_photos_bicubic(spark: SparkSession, source: str, output: str | None = None, *, size: int = images.PALETTE_SIZE) -> DataFrame:
+def resize_photos_bicubic(
+    spark: SparkSession, source: str, output: str | None = None, *, size: int = images.PALETTE_SIZE
+) -> DataFrame:
     """Bring every readable photo to one size with smooth bicubic resampling.
 
     Stores the images as ``resized_photos``, and returns each one's main diagonal as a fingerprint.
@@ -55,7 +59,9 @@ def resize_photos_bicubic(spark: SparkSession, source: str, output: str | None =
     return stored.select("path", "source_height", "source_width", "diagonal")
 
 
-def corrected_color_features(spark: SparkSession, source: str, output: str | None = None, *, cap: int = 100, seed: int = sampling.SEED) -> DataFrame:
+def corrected_color_features(
+    spark: SparkSession, source: str, output: str | None = None, *, cap: int = 100, seed: int = sampling.SEED
+) -> DataFrame:
     """Take each filed photo's mean colour, and subtract a background estimated from a class-balanced sample.
 
     Stores ``color_features`` and their ``labels``.

@@ -70,19 +70,16 @@ def weight_review(spark: SparkSession, source: str, output: str | None = None) -
 
     Stores ``weight_review`` with each photo's content, and returns it with the photo's size instead.
     """
-    once = materialize(records.distinct_records(_records(spark, source), "item_id", "fruit_type", "weight", "photo_path"))
-    suspects = weights.flag_anomalies(once)
-    review = Output(spark, output).table("weight_review", weights.attach_photos(suspects, read_photo_files(spark, source)))
+    readings = _records(spark, source).select("record_id", "item_id", "fruit_type", "weight", "photo_path")
+    suspects = weights.attach_photos(materialize(weights.flag_anomalies(readings)), read_photo_files(spark, source))
+    review = Output(spark, output).table("weight_review", suspects)
     photo_bytes = F.octet_length("content").cast("long").alias("photo_bytes")
     return review.select("record_id", "item_id", "fruit_type", "weight", "reason", "photo_path", photo_bytes)
 
 
 def scale_bias_estimate(spark: SparkSession, source: str) -> DataFrame:
     """Find an unlevel scale, by fitting each scale's gain and offset against typical fruit weights."""
-    usable = _records(spark, source).where(
-        weights.plausible() & F.col("scale_code").isNotNull() & F.col("fruit_type").isNotNull()
-    )
-    return weights.estimate_scale_bias(materialize(records.distinct_records(usable, "scale_code", "fruit_type", "weight")))
+    return weights.estimate_scale_bias(_records(spark, source))
 
 
 def correct_scale_readings(

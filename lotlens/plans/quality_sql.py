@@ -70,8 +70,9 @@ WEIGHT_HISTOGRAM = f"""
 WEIGHT_VS_BASELINE = f"""
     WITH used AS (
         SELECT *, min(weight) OVER () AS lo, max(weight) OVER () AS hi
-        FROM (SELECT true AS is_new, weight FROM ({CLEAN_TRADE_RECORDS}) UNION ALL SELECT false, weight FROM product_facts)
-        WHERE isfinite(weight)
+        FROM (
+            SELECT true AS is_new, weight FROM ({CLEAN_TRADE_RECORDS}) UNION ALL SELECT false, weight FROM product_facts
+        ) WHERE isfinite(weight)
     ),
     counted AS (
         SELECT bin, lo + bin * (hi - lo) / 50 AS bin_start,
@@ -111,7 +112,8 @@ SCALE_BIAS_ESTIMATE = f"""
 
 CORRECT_SCALE_READINGS = f"""
     SELECT record_id, scale_code, reading,
-        CASE WHEN scale_code = 'B07' AND reading <> 0 THEN (abs(reading) + 35) / 0.94 ELSE abs(reading) END AS corrected,
+        CASE WHEN scale_code = 'B07' AND reading <> 0 THEN (abs(reading) + 35) / 0.94 ELSE abs(reading) END
+            AS corrected,
         coalesce(reading < 0, false) AS sign_fixed, coalesce(scale_code = 'B07' AND reading <> 0, false) AS scale_fixed
     FROM (SELECT *, CASE WHEN isfinite(weight) THEN weight END AS reading FROM ({_RECORDS_ONCE}))
 """

@@ -24,12 +24,16 @@ def _judged(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _measures(scores: DataFrame) -> DataFrame:
-    return confidence.with_certainty(scores).unpivot(["score_id", *_MODEL], ["confidence", "margin"], "measure", "value")
+    return confidence.with_certainty(scores).unpivot(
+        ["score_id", *_MODEL], ["confidence", "margin"], "measure", "value"
+    )
 
 
 def preview_predictions(spark: SparkSession, source: str, *, n: int = 5) -> DataFrame:
     """Show the first rows of the predictions table."""
-    rows = _scores(spark, source).select("score_id", "model_tag", "path", "label", F.array_size("probs").alias("n_probs"))
+    rows = _scores(spark, source).select(
+        "score_id", "model_tag", "path", "label", F.array_size("probs").alias("n_probs")
+    )
     return preview(rows, ["score_id"], n)
 
 
@@ -45,7 +49,9 @@ def doubtful_predictions(spark: SparkSession, source: str) -> DataFrame:
     """List the predictions that have a low confidence or a narrow lead over the runner-up."""
     flags = {"is_low": confidence.low_confidence(), "is_doubtful": confidence.doubtful()}
     flagged = confidence.with_certainty(_scores(spark, source)).withColumns(flags)
-    return flagged.where("is_low OR is_doubtful").select("score_id", "model_tag", "path", "confidence", "margin", *flags)
+    return flagged.where("is_low OR is_doubtful").select(
+        "score_id", "model_tag", "path", "confidence", "margin", *flags
+    )
 
 
 def confusion_matrix(spark: SparkSession, source: str) -> DataFrame:

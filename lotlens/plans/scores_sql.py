@@ -7,6 +7,7 @@ USABLE_SCORES = """
     FROM photo_scores WHERE len(probs) >= 2 AND len(list_filter(probs, lambda p: p BETWEEN 0 AND 1)) = len(probs)
 """
 _JUDGED = f"FROM ({USABLE_SCORES}) WHERE correct IS NOT NULL"
+_CLASSES = "SELECT DISTINCT model_tag, unnest([label, prediction]) AS class FROM judged"
 _MEASURES = f"""
     SELECT *, min(v) OVER curve AS lo, max(v) OVER curve AS hi,
         stddev_samp(v) OVER curve * pow(count(*) OVER curve, -0.2) AS h
@@ -37,21 +38,22 @@ DOUBTFUL_PREDICTIONS = f"""
 """
 
 CONFUSION_MATRIX = f"""
-    WITH judged AS ({_JUDGED}), classes AS (SELECT DISTINCT model_tag, unnest([label, prediction]) AS class FROM judged)
+    WITH judged AS ({_JUDGED}), classes AS ({_CLASSES})
     SELECT model_tag, label, prediction, count(score_id) AS n
     FROM (SELECT model_tag, a.class AS label, b.class AS prediction FROM classes a JOIN classes b USING (model_tag))
     LEFT JOIN judged USING (model_tag, label, prediction) GROUP BY ALL
 """
 
 CLASSIFICATION_REPORT = f"""
-    WITH judged AS ({_JUDGED}), classes AS (SELECT DISTINCT model_tag, unnest([label, prediction]) AS class FROM judged),
+    WITH judged AS ({_JUDGED}), classes AS ({_CLASSES}),
     rates AS (
         SELECT model_tag, class, coalesce(avg(correct::INT) FILTER (prediction = class), 0) AS p,
             coalesce(avg(correct::INT) FILTER (label = class), 0) AS r, count(*) FILTER (label = class) AS support
         FROM classes JOIN judged USING (model_tag) GROUP BY ALL
     ),
     lines AS (SELECT *, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f FROM rates)
-    SELECT model_tag, class::VARCHAR AS line, (SELECT list(name ORDER BY name) FROM fruit_types)[class + 1] AS class_name,
+    SELECT model_tag, class::VARCHAR AS line,
+        (SELECT list(name ORDER BY name) FROM fruit_types)[class + 1] AS class_name,
         p AS "precision", r AS recall, f AS f1, support
     FROM lines
     UNION ALL SELECT model_tag, 'macro', NULL, avg(p), avg(r), avg(f), sum(support)::BIGINT FROM lines GROUP BY 1

@@ -42,14 +42,18 @@ def etl_json_to_star(spark: SparkSession, source: str, output: str | None = None
     return _item_rows(star.gather_facts(written))
 
 
-def load_warehouse(spark: SparkSession, source: str, output: str | None = None, *, database: str = "warehouse") -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, source: str, output: str | None = None, *, database: str = "warehouse"
+) -> DataFrame:
     """Export the seven tables as CSV and load those files into ``database``, as :func:`load_exports` describes."""
     out = Output(spark, output).apart_from(source)
     out.csvs({name: read_table(spark, source, name) for name in star.PRIMARY_KEYS})
     return load_exports(spark, out.location, out.location, database=database)
 
 
-def load_exports(spark: SparkSession, source: str, output: str | None = None, *, database: str = "warehouse") -> DataFrame:
+def load_exports(
+    spark: SparkSession, source: str, output: str | None = None, *, database: str = "warehouse"
+) -> DataFrame:
     """Load seven CSV exports into SQL tables of ``database``, enforcing the schema's keys.
 
     A broken primary key stops the load before anything is published. A row with a broken foreign key goes to
@@ -63,7 +67,10 @@ def load_exports(spark: SparkSession, source: str, output: str | None = None, *,
         return checked.where(F.col("reason").isNull()).drop("reason")
 
     checked = {star.PRODUCTS: materialize(star.mark_broken_links(files[star.PRODUCTS], files))}
-    trades = {name: star.mark_broken_links(files[name], files, passed(checked[star.PRODUCTS])) for name in (star.PURCHASES, star.SALES)}
+    trades = {
+        name: star.mark_broken_links(files[name], files, passed(checked[star.PRODUCTS]))
+        for name in (star.PURCHASES, star.SALES)
+    }
     checked |= zip(trades, run_together(spark, *(partial(materialize, df) for df in trades.values())))
     faulty = stack(df.withColumn("table_name", F.lit(name)) for name, df in checked.items()).dropna(subset="reason")
     loaded, rejected = run_together(
@@ -73,7 +80,10 @@ def load_exports(spark: SparkSession, source: str, output: str | None = None, *,
     )
     counts = stack(
         [
-            *(df.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_read")) for name, df in (files | checked).items()),
+            *(
+                df.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_read"))
+                for name, df in (files | checked).items()
+            ),
             *(df.select(F.lit(name).alias("table_name"), F.lit(True).alias("loaded")) for name, df in loaded.items()),
             rejected.select("table_name", "reason"),
         ]

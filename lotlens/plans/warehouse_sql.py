@@ -43,7 +43,9 @@ UPSERT_WAREHOUSE = f"""
     UNION ALL SELECT *, 'kept' FROM existing ANTI JOIN incoming USING (item_id)
 """
 
-_WHOLE_DIMENSIONS = " UNION ALL ".join(f"SELECT '{each.table}', count(*), count(*) FROM {each.table}" for each in DIMENSIONS)
+_WHOLE_DIMENSIONS = " UNION ALL ".join(
+    f"SELECT '{each.table}', count(*), count(*) FROM {each.table}" for each in DIMENSIONS
+)
 
 LOAD_WAREHOUSE = f"""
     WITH products AS (

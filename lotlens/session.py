@@ -14,7 +14,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Whatever is not given here is left to the cluster's own configuration."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line behind every column expression makes plans several times slower to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName("lotlens").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -50,6 +55,11 @@ def materialize_with(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[
     return stored, observation.get
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner expects ``df`` to have. Nothing is computed."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small. A larger one is an error; it is never cut short."""
     rows = df.limit(limit + 1).collect()

@@ -31,7 +31,14 @@ def _consume(stream: DataFrame, out: Output, apply: Callable[[DataFrame, int], N
     (writer if follow else writer.trigger(availableNow=True)).start().awaitTermination()
 
 
-def stream_json_upsert(spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int = FILES_PER_BATCH, follow: bool = False) -> DataFrame:
+def stream_json_upsert(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
+) -> DataFrame:
     """Keep a table of current items up to date as JSON documents arrive, are resent or come late.
 
     Maintains ``current_items`` and ``rejected_documents``.
@@ -71,14 +78,23 @@ def _deliveries(items: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def stream_store_tonnage(spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int = FILES_PER_BATCH, follow: bool = False) -> DataFrame:
+def stream_store_tonnage(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
+) -> DataFrame:
     """Keep the tonnes delivered per day and store current while records, replays and corrections stream in.
 
     A correction withdraws what its item added before. Maintains ``current_items`` and ``totals``, whose latest batch
     holds all the totals.
     """
     out = Output(spark, output)
-    stream = records.identified_records(stream_table(spark, source, "trade_records", files_per_batch), ["sale_date", "store", "weight"])
+    stream = records.identified_records(
+        stream_table(spark, source, "trade_records", files_per_batch), ["sale_date", "store", "weight"]
+    )
     stream = records.fix_negative_values(stream, "weight").drop("sign_fixed")
     items = KeyedTable(spark, out.path("current_items"), stream.schema, ["item_id"], records.RECORD_ORDER)
     totals = BatchLog(spark, out.path("totals"), _deliveries(stream, 1).schema)
@@ -88,7 +104,9 @@ def stream_store_tonnage(spark: SparkSession, source: str, output: str | None =
         old = items.read(before=batch_id, matching=incoming)
         new = latest(old.unionByName(incoming), ["item_id"], records.RECORD_ORDER)
         terms = stack([totals.read(totals.batch_ids(before=batch_id)[-1:]), _deliveries(old, -1), _deliveries(new, 1)])
-        sums = terms.groupBy("sale_date", "store", "band").agg(*(F.sum(name).alias(name) for name in ("n_items", "amount")))
+        sums = terms.groupBy("sale_date", "store", "band").agg(
+            *(F.sum(name).alias(name) for name in ("n_items", "amount"))
+        )
         totals.append(batch_id, sums.where(F.col("n_items") > 0))
 
     _consume(stream, out, apply, follow)
@@ -98,7 +116,15 @@ def stream_store_tonnage(spark: SparkSession, source: str, output: str | None =
     )
 
 
-def stream_review_queue(spark: SparkSession, source: str, output: str | None = None, *, threshold: float = DEFAULT_THRESHOLD, files_per_batch: int = FILES_PER_BATCH, follow: bool = False) -> DataFrame:
+def stream_review_queue(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    threshold: float = DEFAULT_THRESHOLD,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
+) -> DataFrame:
     """Maintain the queue of photos that need review as model scores arrive and photos are scored again.
 
     In the stored ``review_queue``, a photo that has left the queue keeps a row without a ``reason``, so that an
@@ -115,7 +141,16 @@ def stream_review_queue(spark: SparkSession, source: str, output: str | None = N
     return queue.read().dropna(subset="reason").drop("scored_at")
 
 
-def stream_photo_scoring(spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None, threshold: float = DEFAULT_THRESHOLD, files_per_batch: int = FILES_PER_BATCH, follow: bool = False) -> DataFrame:
+def stream_photo_scoring(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
+) -> DataFrame:
     """Classify photos as they arrive, keeping daily counts of what was accepted and what needs review.
 
     Appends each photo to ``predictions``, and each batch's counts to ``daily_counts``.
@@ -128,9 +163,13 @@ def stream_photo_scoring(spark: SparkSession, source: str, output: str | None =
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         routed = classify(spread(batch, "path"), network, threshold).drop("probs", "error")
-        counts.append(batch_id, predictions.append(batch_id, routed).groupBy("photo_date", "prediction", "route").count())
+        counts.append(
+            batch_id, predictions.append(batch_id, routed).groupBy("photo_date", "prediction", "route").count()
+        )
 
     photos = archive.only_photos(stream_table(spark, source, "photo_files", files_per_batch))
     _consume(photos.select("path", F.to_date("modified_at").alias("photo_date"), "content"), out, apply, follow)
-    by_route = (total(F.when(F.col("route") == route, F.col("count"))).alias(f"n_{route}") for route in ("automatic", "review"))
+    by_route = (
+        total(F.when(F.col("route") == route, F.col("count"))).alias(f"n_{route}") for route in ("automatic", "review")
+    )
     return counts.read().groupBy("photo_date", "prediction").agg(*by_route)

@@ -34,7 +34,10 @@ class BatchLog:
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
         folders = [self._folder(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema).limit(0)
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so that it drops joins with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.location}/batch={batch_id}"
@@ -47,7 +50,15 @@ class KeyedTable:
     ``snapshots``; older folders are then never read again, and may be expired.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, keys: Sequence[str], order: Sequence[str], fold_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        fold_every: int = 16,
+    ):
         self.changes = BatchLog(spark, f"{location}/changes", schema)
         self.snapshots = BatchLog(spark, f"{location}/snapshots", schema)
         self.keys, self.order, self.fold_every = list(keys), order, fold_every

@@ -48,14 +48,17 @@ def class_colors(folders) -> tuple[dict[str, set], dict[str, set]]:
 
 
 def test_photo_colors(spark, source):
-    expected = [(path, *pair) for path, image in readable_of(source).items() for pair in quantised_counts(image).items()]
+    expected = [
+        (path, *pair) for path, image in readable_of(source).items() for pair in quantised_counts(image).items()
+    ]
     assert_same_rows(colors.photo_colors(spark, source).collect(), expected)
 
 
 def test_background_palette(spark, source, output):
     counts, palette = exemplar_counts(source), sorted(background(source))
     shares = [sum(photo[color] for color in palette) / 65536 for photo in counts.values()] or [0]
-    expected = len(counts), len(palette), palette, 100 * len(palette) / 32768, np.mean(shares), np.percentile(shares, 95)
+    covered = np.mean(shares), np.percentile(shares, 95)
+    expected = len(counts), len(palette), palette, 100 * len(palette) / 32768, *covered
     assert_same_rows(colors.background_palette(spark, source, output).collect(), [expected])
     assert sorted(row.color for row in stored(spark, output, "background_palette").collect()) == palette
     unreadable = {row.path for row in stored(spark, output, "unreadable_exemplars").collect()}
@@ -95,7 +98,8 @@ def test_palette_pixel_vectors(spark, source, output):
         vectors[path] = quantised[np.isin(packed(quantised), palette)].ravel() / 255
     longest = max([3, *map(len, vectors.values())])
     expected = [
-        (path, class_of(path), len(v) // 3, longest, v.sum(), v @ np.arange(1, len(v) + 1)) for path, v in vectors.items()
+        (path, class_of(path), len(v) // 3, longest, v.sum(), v @ np.arange(1, len(v) + 1))
+        for path, v in vectors.items()
     ]
     assert_same_rows(colors.palette_pixel_vectors(spark, source, output).collect(), expected, 1e-7)
     for row in stored(spark, output, "palette_vectors").take(5):
@@ -127,7 +131,9 @@ def test_signature_detection(spark, source, output):
 
     detector, columns = spark.read.csv(f"{output}/detector.csv", header=True), sorted(n for n in united if united[n])
     assert detector.columns == ["file_name", "class_name", *columns]
-    flags = [(p.split("/")[-1], class_of(p), *(str(int(name in found)) for name in columns)) for p, found in matches.items()]
+    flags = [
+        (p.split("/")[-1], class_of(p), *(str(int(name in found)) for name in columns)) for p, found in matches.items()
+    ]
     assert_same_rows(detector.collect(), flags)
 
     singles = [(path, name, found[0], found == [name]) for path, name, found, n in expected if n == 1]
@@ -158,7 +164,9 @@ def test_approx_class_color_counts(spark, source):
     for path, image in readable_of(source, filed=True).items():
         classes[class_of(path)].append(image.reshape(-1, 3))
     rows = colors.approx_class_color_counts(spark, source).collect()
-    assert sorted(row[:2] for row in rows) == [(name, levels) for name in sorted(classes) for levels in (16, 32, 64, 256)]
+    assert sorted(row[:2] for row in rows) == [
+        (name, levels) for name in sorted(classes) for levels in (16, 32, 64, 256)
+    ]
     for row in rows:
         pixels = np.concatenate(classes[row.class_name])
         exact = len(np.unique(packed(pixels, 256 // row.levels)))
@@ -181,8 +189,10 @@ def worked_example(spark):
 
 def test_worked_example(worked_example):
     palette = palettes.common_palette(worked_example)
-    assert_same_rows(palettes.coverage_summary(palettes.coverage(worked_example, palette)).collect(), [(0.3125, 0.4625)])
-    assert [row.n_common for row in palettes.shrinking_palette(worked_example).orderBy("step").collect()] == [4, 3, 1, 1]
+    assert_same_rows(
+        palettes.coverage_summary(palettes.coverage(worked_example, palette)).collect(), [(0.3125, 0.4625)]
+    )
+    assert [row.n_common for row in sorted(palettes.shrinking_palette(worked_example).collect())] == [4, 3, 1, 1]
     exclusive = palettes.exclusive_palette(palettes.class_palette(worked_example))
     assert_same_rows(exclusive.collect(), [("A", 2), ("A", 4), ("B", 5)])
 

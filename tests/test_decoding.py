@@ -32,7 +32,8 @@ def jdk_pixels(spark, content: bytes) -> np.ndarray:
 
 def jdk_write(spark, image, kind: str, progressive: bool) -> bytes:
     imageio = spark._jvm.javax.imageio
-    writer, target = imageio.ImageIO.getImageWritersByFormatName(kind).next(), spark._jvm.java.io.ByteArrayOutputStream()
+    writer = imageio.ImageIO.getImageWritersByFormatName(kind).next()
+    target = spark._jvm.java.io.ByteArrayOutputStream()
     options = imageio.plugins.jpeg.JPEGImageWriteParam(None)
     options.setProgressiveMode(int(progressive))
     stream = imageio.ImageIO.createImageOutputStream(target)

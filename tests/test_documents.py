@@ -47,8 +47,18 @@ STATUSES = {
         '{"item_id": "a", "purchase_date": ""}',
         '{"item_id": "a", "purchase_date": 20240209}',
     ],
-    "no_id": ["{}", '{"item_id": null, "weight": 1}', '{"item_id": "  "}', '{"Item_ID": "a"}', '{"x": {"item_id": "a"}}'],
-    "ok": [' {\n"item_id" : "a" }\r\n', '{"item_id": "\\t"}', '{"item_id": "a", "Weight": "x", "weight": null, "": []}'],
+    "no_id": [
+        "{}",
+        '{"item_id": null, "weight": 1}',
+        '{"item_id": "  "}',
+        '{"Item_ID": "a"}',
+        '{"x": {"item_id": "a"}}',
+    ],
+    "ok": [
+        ' {\n"item_id" : "a" }\r\n',
+        '{"item_id": "\\t"}',
+        '{"item_id": "a", "Weight": "x", "weight": null, "": []}',
+    ],
 }
 
 
@@ -66,7 +76,8 @@ def test_statuses(spark):
 
 def test_values(spark):
     bodies = [
-        '{"item_id": " \\u00f1\\"1 ", "brand": " ", "weight": -2, "cost": 1.005, "price": -2.675e0, "sale_date": "2024-02-29"}',
+        '{"item_id": " \\u00f1\\"1 ", "brand": " ", "weight": -2, '
+        '"cost": 1.005, "price": -2.675e0, "sale_date": "2024-02-29"}',
         '{"item_id": "b", "weight": 1.5E2, "cost": 9999999999999999.994, "price": 0.00499999999999999999}',
     ]
     rows = documents.parse_documents(as_documents(spark, bodies))
@@ -89,5 +100,7 @@ def test_ingesting_twice_doubles_nothing(spark, small, output):
     result = ingestion.ingest_json_sources(spark, small, output)
     wide, rejected = stored(spark, output, "wide_documents"), stored(spark, output, "rejected_documents")
     assert_same_rows(wide.drop("received_at").collect(), result.where("status = 'ok'").drop("status").collect())
-    expected = stored(spark, small, "trade_docs").join(result.where("status <> 'ok'").select("doc_id", "status"), "doc_id")
+    expected = stored(spark, small, "trade_docs").join(
+        result.where("status <> 'ok'").select("doc_id", "status"), "doc_id"
+    )
     assert_same_rows(rejected.collect(), expected.collect())

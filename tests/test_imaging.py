@@ -20,7 +20,9 @@ def test_decode_photos(spark, source, output):
     for row in rows:
         image = expected[row.path]
         assert (row.status == "unreadable") == (image is None)
-        assert (row.height, row.width, row.rgb) == ((None,) * 3 if image is None else (*image.shape[:2], image.tobytes()))
+        assert (row.height, row.width, row.rgb) == (
+            (None,) * 3 if image is None else (*image.shape[:2], image.tobytes())
+        )
     reasons = dict(stored(spark, output, "unreadable_photos").collect())
     assert set(reasons) == set(expected) - set(readable_of(source)) and all(reasons.values())
 
@@ -106,6 +108,8 @@ def test_photo_neighbors(spark, source):
     expected = [
         (path, place, neighbor, distance)
         for path, color in colors.items()
-        for place, (distance, neighbor) in enumerate(nearest_five(color, {p: c for p, c in colors.items() if p != path}), 1)
+        for place, (distance, neighbor) in enumerate(
+            nearest_five(color, {p: c for p, c in colors.items() if p != path}), 1
+        )
     ]
     assert_same_rows(imaging.approx_photo_neighbors(spark, source).collect(), expected)

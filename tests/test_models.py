@@ -25,7 +25,8 @@ def frame(spark, x, labels=None):
 def rings(n: int, seed: int):
     random = np.random.default_rng(seed)
     labels, angles = random.integers(3, size=n), random.random(n) * 2 * np.pi
-    return np.column_stack([np.cos(angles), np.sin(angles)]) * (labels + 0.5 + random.normal(0, 0.1, n))[:, None], labels
+    radii = labels + 0.5 + random.normal(0, 0.1, n)
+    return np.column_stack([radii * np.cos(angles), radii * np.sin(angles)]), labels
 
 
 def accuracy(predictions) -> float:

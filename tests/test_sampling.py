@@ -31,7 +31,8 @@ def test_stratified_split(spark, source):
 
 def test_tied_remainders_go_by_name(spark):
     df = spark.createDataFrame(list(enumerate(["a", "Z", "Ñ", "b", "c", "d"])), "key int, name string")
-    assert {row.name for row in sampling.split_by_class(df, "name", "key").collect() if row.split == "test"} == {"Z", "a"}
+    rows = sampling.split_by_class(df, "name", "key").collect()
+    assert {row.name for row in rows if row.split == "test"} == {"Z", "a"}
 
 
 def test_stratified_folds(spark, source):
@@ -66,7 +67,13 @@ def test_shuffled_batches(spark, source):
 
 @pytest.mark.parametrize(
     "job",
-    [catalog.stratified_split, catalog.stratified_folds, catalog.sample_per_class, catalog.sample_photos, catalog.shuffled_batches],
+    [
+        catalog.stratified_split,
+        catalog.stratified_folds,
+        catalog.sample_per_class,
+        catalog.sample_photos,
+        catalog.shuffled_batches,
+    ],
 )
 def test_draws_depend_on_the_seed_and_not_on_the_layout(spark, small, rough, job):
     drawn = sorted(job(spark, small).collect())

@@ -28,7 +28,15 @@ MODELS = {
     "all right": [(0, [0.5, 0.5]), (0, [0.5, 0.5])],
     "all wrong": [(1, [1.0, 0.0]), (2, [0.0, 0.0, 0.0])],
     "unlabelled": [(None, [0.1, 0.9]), (-1, [0.999, 0.001]), (2, [0.2, 0.8])],
-    "unusable": [(0, None), (0, []), (0, [1.0]), (0, [0.5, None]), (0, [0.5, np.nan]), (0, [1.5, 0.0]), (0, [-0.1, 0.2])],
+    "unusable": [
+        (0, None),
+        (0, []),
+        (0, [1.0]),
+        (0, [0.5, None]),
+        (0, [0.5, np.nan]),
+        (0, [1.5, 0.0]),
+        (0, [-0.1, 0.2]),
+    ],
 }
 
 
@@ -36,14 +44,23 @@ MODELS = {
 def odd_scores(spark, tmp_path_factory):
     cases = [(tag, *case) for tag, rows in MODELS.items() for case in rows]
     rows = [
-        {"score_id": number, "model_tag": tag, "path": "p", "scored_at": datetime(2024, 1, 1), "label": label, "probs": probs}
+        {
+            "score_id": number,
+            "model_tag": tag,
+            "path": "p",
+            "scored_at": datetime(2024, 1, 1),
+            "label": label,
+            "probs": probs,
+        }
         for number, (tag, label, probs) in enumerate(cases, 1)
     ]
     folder = append_rows(spark, tmp_path_factory.mktemp("scores"), "photo_scores", rows)
     return append_rows(spark, folder, "fruit_types", [{"type_id": 0, "name": "kiwi"}, {"type_id": 1, "name": "Pear"}])
 
 
-@pytest.mark.parametrize("name", [name for name in vars(scores_sql) if name[0].isupper() and hasattr(scores, name.lower())])
+@pytest.mark.parametrize(
+    "name", [name for name in vars(scores_sql) if name[0].isupper() and hasattr(scores, name.lower())]
+)
 def test_odd_scores(spark, odd_scores, name):
     assert_matches_sql(getattr(scores, name.lower())(spark, odd_scores), getattr(scores_sql, name), odd_scores)
 
@@ -67,8 +84,10 @@ def test_routing_stores_every_row_once(spark, small, output):
         assert sorted(row.score_id for row in stored(spark, output, table).collect()) == sorted(
             score_id for score_id in routes if routes[score_id] == route
         )
-    assert stored(spark, output, "threshold_curves").count() == 500 * stored(spark, output, "thresholds").count() == 1500
-    assert_same_rows(stored(spark, output, "routing_report").collect(), scores.best_threshold_report(spark, small).collect())
+    assert [stored(spark, output, table).count() for table in ("thresholds", "threshold_curves")] == [3, 1500]
+    assert_same_rows(
+        stored(spark, output, "routing_report").collect(), scores.best_threshold_report(spark, small).collect()
+    )
 
 
 def decisions(source) -> dict[str, tuple]:
@@ -92,7 +111,8 @@ def test_stream_photo_scoring(spark, source, output):
     expected = {(day, label, counts[day, label, "automatic"], counts[day, label, "review"]) for day, label, _ in counts}
     for _ in range(2):
         assert_same_rows(stream_photo_scoring(spark, source, output, files_per_batch=2).collect(), expected)
-    assert sorted(row.path for row in spark.read.parquet(f"{output}/predictions").collect()) == sorted(photos_of(source))
+    appended = spark.read.parquet(f"{output}/predictions").collect()
+    assert sorted(row.path for row in appended) == sorted(photos_of(source))
 
 
 def test_recorded_type_audit(spark, source):

@@ -33,7 +33,13 @@ def test_csv_keeps_every_value(spark, output):
 
 
 def test_a_tree_is_listed_whole(spark, tmp_path):
-    files = {"a.png": b"1", "_DSC1.jpg": b"2", "b c/.hidden": b"3", "b c/ñ, 50%+x:y/[z]%20.png": b"4", "_d/empty.png": b""}
+    files = {
+        "a.png": b"1",
+        "_DSC1.jpg": b"2",
+        "b c/.hidden": b"3",
+        "b c/ñ, 50%+x:y/[z]%20.png": b"4",
+        "_d/empty.png": b"",
+    }
     root = write_tree(tmp_path / "tree", files)
     assert dict(scan_files(spark, root).select("path", "content").collect()) == files
     assert scan_files(spark, f"file://{root}/").count() == len(files)
@@ -70,7 +76,9 @@ def test_json_lines_folders(spark, tmp_path):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -37,8 +37,12 @@ def test_a_stopped_stream_resumes(spark, rough, output, monkeypatch, job, failin
 def test_a_correction_withdraws_exactly_what_was_added(spark, tmp_path, output):
     def deliver(record_id, hour, item, store, weight):
         record = {"record_id": record_id, "received_at": datetime(2024, 7, 1, hour), "sale_date": date(2024, 7, 1)}
-        source = append_rows(spark, tmp_path, "trade_records", [record | {"item_id": item, "store": store, "weight": weight}])
-        return {row.store: (row.n_items, row.tonnes) for row in jobs.stream_store_tonnage(spark, source, output).collect()}
+        source = append_rows(
+            spark, tmp_path, "trade_records", [record | {"item_id": item, "store": store, "weight": weight}]
+        )
+        return {
+            row.store: (row.n_items, row.tonnes) for row in jobs.stream_store_tonnage(spark, source, output).collect()
+        }
 
     deliver(1, 5, "a", "s", 0.25)
     assert deliver(2, 5, "b", "s", -1e300)["s"] == (2, pytest.approx(1e294))
@@ -48,7 +52,13 @@ def test_a_correction_withdraws_exactly_what_was_added(spark, tmp_path, output):
 
 def test_a_late_old_score_does_not_requeue_a_photo(spark, tmp_path, output):
     def deliver(score_id, hour, probs):
-        score = {"score_id": score_id, "model_tag": "m", "path": "p", "scored_at": datetime(2024, 7, 1, hour), "probs": probs}
+        score = {
+            "score_id": score_id,
+            "model_tag": "m",
+            "path": "p",
+            "scored_at": datetime(2024, 7, 1, hour),
+            "probs": probs,
+        }
         source = append_rows(spark, tmp_path, "photo_scores", [score])
         return [(row.score_id, row.reason) for row in jobs.stream_review_queue(spark, source, output).collect()]
 

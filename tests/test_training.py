@@ -25,7 +25,9 @@ def held_out_accuracy(rows) -> float:
 def assert_covers_the_split(spark, source, rows):
     split = catalog.stratified_split(spark, source).drop("class_test_rows").collect()
     readable = readable_of(source)
-    assert_same_rows([(row.path, row.class_name, row.split) for row in rows], [row for row in split if row.path in readable])
+    assert_same_rows(
+        [(row.path, row.class_name, row.split) for row in rows], [row for row in split if row.path in readable]
+    )
 
 
 def assert_reloaded_network_agrees(spark, source, output, rows):
@@ -50,7 +52,9 @@ def assert_reloaded_network_agrees(spark, source, output, rows):
 def test_classifiers(spark, small, output, job, floor, counts):
     everything, report = job(spark, small, output).collect(), stored(spark, output, "test_report").collect()
     for count in counts:
-        rows, lines = ([row for row in table if row.asDict().get("n_components") == count] for table in (everything, report))
+        rows, lines = (
+            [row for row in table if row.asDict().get("n_components") == count] for table in (everything, report)
+        )
         assert_covers_the_split(spark, small, rows)
         assert held_out_accuracy(rows) >= floor
         assert [line.f1 for line in lines if line.line == "accuracy"] == pytest.approx([held_out_accuracy(rows)])
@@ -151,16 +155,31 @@ def test_fine_tune_backbone(spark, small, output):
     n_photos = len(readable_of(small, filed=True))
     assert (frozen[:4], tuned[:4]) == (("frozen", n_photos, False, False), ("tuned", n_photos, False, True))
     assert tuned.loss < frozen.loss and min(frozen.val_accuracy, tuned.val_accuracy) >= 0.8
-    assert_reloaded_network_agrees(spark, small, output, spark.read.csv(f"{output}/test_results.csv", header=True).collect())
+    assert_reloaded_network_agrees(
+        spark, small, output, spark.read.csv(f"{output}/test_results.csv", header=True).collect()
+    )
 
 
 @pytest.mark.parametrize(
-    "job", [networks.train_photo_network, networks.train_transfer_classifier, classifiers.mean_color_svm, classifiers.pca_svm_classifier]
+    "job", [
+        networks.train_photo_network,
+        networks.train_transfer_classifier,
+        classifiers.mean_color_svm,
+        classifiers.pca_svm_classifier,
+    ]
 )
 def test_test_photos_do_not_influence_the_model(spark, tiny, tmp_path, job):
     held_out = {row.path for row in catalog.stratified_split(spark, tiny).where("split = 'test'").collect()}
     blank = {"content": photos.encode_png([[[255, 0, 255]]])}
-    files = [row.asDict() | (blank if row.path in held_out else {}) for row in stored(spark, tiny, "photo_files").collect()]
+    files = [
+        row.asDict() | (blank if row.path in held_out else {}) for row in stored(spark, tiny, "photo_files").collect()
+    ]
     altered = append_rows(spark, tmp_path, "photo_files", files)
     append_rows(spark, tmp_path, "network_weights", stored(spark, tiny, "network_weights").collect())
-    assert_same_rows(*(job(spark, source).where("split = 'train'").drop("threshold", "automatic").collect() for source in (tiny, altered)), 1e-4)
+    assert_same_rows(
+        *(
+            job(spark, source).where("split = 'train'").drop("threshold", "automatic").collect()
+            for source in (tiny, altered)
+        ),
+        1e-4,
+    )

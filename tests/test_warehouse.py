@@ -36,7 +36,9 @@ def test_json_to_sql_tables_restores_the_documents(spark, small, tmp_path):
     assert len(counts) == 7 and all(row.n_loaded == row.n_read > 0 for row in counts)
     restored = dashboard.star_view(spark, loaded).drop("sold")
     received = dict(stored(spark, small, "trade_docs").select("doc_id", "received_at").collect())
-    accepted = ingestion.ingest_json_sources(spark, small).where("status = 'ok'").selectExpr("* EXCEPT (weight)", "abs(weight) weight")
+    accepted = ingestion.ingest_json_sources(spark, small).where("status = 'ok'").selectExpr(
+        "* EXCEPT (weight)", "abs(weight) weight"
+    )
     items = {row.item_id: row for row in sorted(accepted.collect(), key=lambda row: (received[row.doc_id], row.doc_id))}
     assert_same_rows(restored.collect(), [[row[name] for name in restored.columns] for row in items.values()])
 
@@ -44,11 +46,11 @@ def test_json_to_sql_tables_restores_the_documents(spark, small, tmp_path):
 def test_loading_keeps_values_and_accounts_for_every_row(spark, rough, output):
     warehouse.load_warehouse(spark, rough, output)
     warehouse.load_warehouse(spark, rough, output)
-    rejected = stored(spark, output, "rejected_rows")
-    assert {"unknown_item_id", "unknown_type_id", "unknown_store_id"} <= {row.reason for row in rejected.collect()}
+    rejected = stored(spark, output, "rejected_rows").collect()
+    assert {"unknown_item_id", "unknown_type_id", "unknown_store_id"} <= {row.reason for row in rejected}
     for name in star.PRIMARY_KEYS:
         loaded = spark.sql(f"SELECT * FROM warehouse.{name}")
-        set_aside = rejected.where(rejected.table_name == name).selectExpr(*loaded.columns).collect() if name in star.FACTS else []
+        set_aside = [[row[column] for column in loaded.columns] for row in rejected if row.table_name == name]
         assert_same_rows(loaded.collect() + set_aside, stored(spark, rough, name).collect(), 0)
 
 
