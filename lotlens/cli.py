@@ -37,6 +37,16 @@ _MODULES = (
     scores,
     streams,
 )
+# How to read a job's keyword parameters. Those of other types can only be given from Python.
+_OPTION_TYPES = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    float: {"type": float},
+    float | None: {"type": float},
+    str: {"type": str},
+    str | None: {"type": str},
+}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -63,23 +73,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="the folder to store the job's tables, or else its result, in")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY and (parsing := _parsing(parameter.default)):
+            if parameter.kind is parameter.KEYWORD_ONLY and (parsing := _OPTION_TYPES.get(parameter.annotation)):
                 option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)
     return parser
 
 
-def _parsing(default: object) -> dict:
-    """How to read an option that has this default; empty for values that only Python callers can give."""
-    if isinstance(default, bool):
-        return {"action": argparse.BooleanOptionalAction}
-    if isinstance(default, tuple):
-        return {"type": type(default[0]), "nargs": "+"}
-    if isinstance(default, int | float):
-        return {"type": type(default)}
-    return {"type": str} if isinstance(default, str | None) else {}
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(argv))

@@ -48,6 +48,6 @@ def fingerprint(*columns: str) -> Column:
     return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), *values)) for half in range(2)))
 
 
-def lottery(key: Column | str, seed: int) -> Column:
-    """A pseudo-random 64-bit ticket that depends only on the key and the seed, so retries and reruns repeat it."""
-    return F.xxhash64(F.lit(seed), key)
+def lottery(key: Column | str, seed: int, draw: str) -> Column:
+    """A pseudo-random 64-bit ticket that retries and reruns repeat. Draws of different names are independent."""
+    return F.xxhash64(F.lit(f"{draw}:{seed}"), key)

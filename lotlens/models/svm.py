@@ -65,7 +65,7 @@ def fit_kernel_svm(
     Passes stop once one improves the objective by less than ``tolerance`` of its value.
     """
     tasks = -(-rows.count() // _ROWS_PER_TASK)
-    drawn = rows.orderBy(lottery(key, seed + 1), key).limit(n_landmarks)
+    drawn = rows.orderBy(lottery(key, seed, "landmarks"), key).limit(n_landmarks)
     landmarks = features.matrix(drawn.select(*features.columns).toArrow()).astype(np.float64)
     rows = rows.select("label", *features.columns)
     gamma = _scaled_gamma(rows, features, tasks)

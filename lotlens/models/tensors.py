@@ -23,7 +23,7 @@ _BLOCKS = pa.schema(
     }
 )
 _BLOCK_VALUES = 1 << 19
-_COLLECT_BYTES = 256 << 20
+_COLLECT_BYTES = 64 << 20
 _FAN_IN = 32
 
 

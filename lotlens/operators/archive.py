@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from lotlens.session import materialize
 # Subfolders with one of these in their name hold copies of their sibling folders.
 COPY_FOLDER_WORDS = ("total", "Total")
 FOLDER = ("class_name", "subclass")
+_MAX_FILTER_PATHS = 1000
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ def folder_hierarchy(files: DataFrame, excluded: Sequence[str] = COPY_FOLDER_WOR
 
 
 def _contains_any(text: Column, words: Sequence[str]) -> Column:
-    return F.array_contains(F.array(F.lit(False), *(text.contains(word) for word in words)), True)
+    return reduce(or_, (text.contains(word) for word in words), F.lit(False))
 
 
 def keep_listed(hierarchy: DataFrame, listed: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -85,6 +88,27 @@ def choose_exemplars(hierarchy: DataFrame, rules: ExemplarRules) -> DataFrame:
     return first_per_group(eligible, rivals, order, rules.count).select("path", *FOLDER, "chosen_by")
 
 
+def with_content(chosen: DataFrame, photos: DataFrame) -> DataFrame:
+    """Add the ``content`` of some chosen photos, reading as little of the archive as possible.
+
+    A join alone would read every photo to keep a few. So a short list of paths also goes to the scan as a filter,
+    which skips the files, row groups and pages that cannot hold them.
+    """
+    chosen = materialize(chosen)
+    wanted = sorted(row.path for row in chosen.select("path").take(_MAX_FILTER_PATHS + 1))
+    if len(wanted) <= _MAX_FILTER_PATHS:
+        # Parquet reduces a list of more than ten values to their range, so the paths go in lists of ten.
+        tests = (F.col("path").isin(wanted[start : start + 10]) for start in range(0, len(wanted), 10))
+        photos = photos.where(reduce(or_, tests, F.lit(False)))
+    return lookup(photos, chosen, ["path"])
+
+
+def named_photos(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``photo_path`` and ``content`` of each file that a record names, once however many records name it."""
+    photos = files.select(F.col("path").alias("photo_path"), "content")
+    return lookup(photos, records.select("photo_path").distinct(), ["photo_path"], "left_semi")
+
+
 def identical_photos(files: DataFrame) -> DataFrame:
     """The photos whose bytes occur more than once, with the smallest path among their copies as ``survivor``.
 

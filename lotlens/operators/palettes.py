@@ -179,8 +179,8 @@ def estimate_color_counts(photos: DataFrame, by: str, levels: Sequence[int]) ->
             F.lit(count).alias("levels"), F.hll_sketch_estimate(F.hll_sketch_agg(quantised, 14)).alias("n_colors")
         )
 
-    groups = color_rows(photos.withColumn("darkest", F.get("colors", 0))).groupBy(by).agg(
-        F.count_if(F.col("color") == F.col("darkest")).alias("n_photos"),
+    groups = color_rows(photos.withColumn("first_color", F.get("colors", 0))).groupBy(by).agg(
+        F.count_if(F.col("color") == F.col("first_color")).alias("n_photos"),
         F.sum("n_pixels").alias("n_pixels"),
         F.array(*map(estimate, levels)).alias("estimates"),
     )

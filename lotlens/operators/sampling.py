@@ -16,22 +16,24 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lotlens.functions.values import lottery
 from lotlens.operators.joins import lookup
 from lotlens.operators.ranking import first_per_group, number_rows, running_total
-from lotlens.session import collect_bounded, materialize
+from lotlens.session import collect_bounded
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
 MAX_STRATA = 1_000_000
-_RUN_BITS = 16
+_RUN_BITS = 12
 
 
-def _ticket_order(key: str, seed: int) -> list[Column]:
-    return [lottery(key, seed), F.col(key)]
+def _ticket_order(key: str, seed: int, draw: str) -> list[Column]:
+    return [lottery(key, seed, draw), F.col(key)]
 
 
-def _shuffled(df: DataFrame, by: list[str], key: str, seed: int) -> DataFrame:
-    """Add each row's one-based place in its shuffled group, ``running``, and the group's size, ``group_total``."""
-    leading_bits = F.shiftright(lottery(key, seed), 64 - _RUN_BITS)
-    return running_total(df, F.lit(1), _ticket_order(key, seed), by, run=leading_bits)
+def _shuffled(df: DataFrame, by: list[str], order: list[Column]) -> DataFrame:
+    """Add each row's one-based place in its shuffled group, ``running``, and the group's size, ``group_total``.
+
+    Tickets are uniform, so their leading bits cut any group into even runs without sampling it.
+    """
+    return running_total(df, F.lit(1), order, by, run=F.shiftright(order[0], 64 - _RUN_BITS))
 
 
 def _class_sizes(df: DataFrame, label: str) -> DataFrame:
@@ -52,7 +54,8 @@ def _test_quotas(df: DataFrame, label: str, share: Fraction) -> DataFrame:
 
 def split_by_class(df: DataFrame, label: str, key: str, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``, ``train`` or ``test``, so that both sets keep the class shares, and ``class_test_rows``."""
-    placed = lookup(_shuffled(df, [label], key, seed), _test_quotas(df, label, share), [label], spread_by=[key])
+    shuffled = _shuffled(df, [label], _ticket_order(key, seed, "split"))
+    placed = lookup(shuffled, _test_quotas(df, label, share), [label], spread_by=[key])
     split = F.when(F.col("running") <= F.col("class_test_rows"), "test").otherwise("train")
     return placed.select(*df.columns, "class_test_rows", split.alias("split"))
 
@@ -60,12 +63,12 @@ def split_by_class(df: DataFrame, label: str, key: str, share: Fraction = TEST_S
 def split_limits(df: DataFrame, label: str, key: str, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """The split of :func:`split_by_class` in one row per class: the last ticket that was drawn for testing."""
     drawn = split_by_class(df.select(label, key), label, key, share, seed).where(F.col("split") == "test")
-    return materialize(drawn.groupBy(label).agg(F.max(F.struct(*_ticket_order(key, seed))).alias("last_ticket")))
+    return drawn.groupBy(label).agg(F.max(F.struct(*_ticket_order(key, seed, "split"))).alias("last_ticket"))
 
 
 def apply_split(df: DataFrame, limits: DataFrame, label: str, key: str, seed: int = SEED) -> DataFrame:
     """Add ``split`` by :func:`split_limits`. Each row decides for itself, so bulky rows need not be shuffled."""
-    is_test = F.struct(*_ticket_order(key, seed)) <= F.col("last_ticket")
+    is_test = F.struct(*_ticket_order(key, seed, "split")) <= F.col("last_ticket")
     limited = lookup(df, limits, [label], "left", spread_by=[key])
     return limited.select(*df.columns, F.when(is_test, "test").otherwise("train").alias("split"))
 
@@ -75,13 +78,13 @@ def deal_folds(df: DataFrame, label: str, key: str, k: int = 3, seed: int = SEED
 
     Rows are dealt like cards, one shuffled class after another, so folds are even within each class and overall.
     """
-    dealt = number_rows(df, [label, *_ticket_order(key, seed)])
+    dealt = number_rows(df, [label, *_ticket_order(key, seed, "folds")])
     return dealt.select(*df.columns, ((F.col("place") - 1) % k).cast("int").alias("fold"))
 
 
 def draw_per_class(df: DataFrame, label: str, key: str, cap: int = 100, seed: int = SEED) -> DataFrame:
     """``cap`` random rows of each class, or all of a smaller one, numbered by ``draw``."""
-    return first_per_group(df, [label], _ticket_order(key, seed), cap, name="draw")
+    return first_per_group(df, [label], _ticket_order(key, seed, "class sample"), cap, name="draw")
 
 
 def with_class_rows(df: DataFrame, population: DataFrame, label: str, key: str) -> DataFrame:
@@ -91,7 +94,7 @@ def with_class_rows(df: DataFrame, population: DataFrame, label: str, key: str)
 
 def sample_n(df: DataFrame, key: str, n: int = 1000, seed: int = SEED) -> DataFrame:
     """``n`` random rows, or all if there are fewer, numbered by ``draw``. Each task offers only its own best ``n``."""
-    order = _ticket_order(key, seed)
+    order = _ticket_order(key, seed, "sample")
     return df.orderBy(*order).limit(n).withColumn("draw", F.row_number().over(Window.orderBy(*order)))
 
 
@@ -100,6 +103,6 @@ def shuffle_batches(df: DataFrame, key: str, size: int = 32, seed: int = SEED) -
     seq = F.col("running") - 1
     batch = F.call_function("div", seq, F.lit(size))
     batch_rows = F.least(F.lit(size), F.col("group_total") - batch * size).cast("int")
-    return _shuffled(df, [], key, seed).select(
+    return _shuffled(df, [], _ticket_order(key, seed, "batches")).select(
         seq.alias("seq"), batch.alias("batch"), batch_rows.alias("batch_rows"), *df.columns
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.values import finite, holds, total
+from lotlens.operators.archive import named_photos
 from lotlens.operators.distributions import count_bins, exact_quantiles, fill_bins, with_range
 from lotlens.operators.joins import lookup, lookup_group, stack
 from lotlens.operators.records import distinct_records, fix_negative_values
@@ -32,9 +33,7 @@ def flag_anomalies(records: DataFrame, by: str = "fruit_type", k: float = 1.5) -
 
 def attach_photos(records: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``content``, the bytes of each record's ``photo_path``. Only photos that a record names leave the scan."""
-    photos = files.select(F.col("path").alias("photo_path"), "content")
-    named = lookup(photos, records.select("photo_path").distinct(), ["photo_path"], "left_semi")
-    attached = lookup(records, named, ["photo_path"], "left", spread_by=["record_id"])
+    attached = lookup(records, named_photos(files, records), ["photo_path"], "left", spread_by=["record_id"])
     return attached.select(*records.columns, "content")
 
 

@@ -1,7 +1,8 @@
 """Jobs that learn palettes from the exemplar photos and try them on the whole archive.
 
 The background palette is the quantised colours that all exemplars share, which should be the tray. A class's
-signature is the exact colours that only its own palette has.
+signature is the exact colours that only its own palette has. Jobs that apply the background palette learn it anew,
+unless ``palette`` names the output folder of an earlier :func:`background_palette`.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,6 @@ from lotlens.functions import paths
 from lotlens.operators import archive, images, palettes
 from lotlens.operators.archive import ExemplarRules
 from lotlens.operators.images import PALETTE_LEVELS
-from lotlens.operators.joins import lookup
 from lotlens.plans.catalog import EXEMPLAR_RULES
 from lotlens.plans.imaging import all_photos, filed_photos
 from lotlens.session import collect_bounded, materialize
@@ -25,17 +25,23 @@ _MAX_DETECTOR_COLUMNS = 10_000
 
 def _exemplar_colors(files: DataFrame, rules: ExemplarRules, resize: str | None = None, levels: int = 256) -> DataFrame:
     exemplars = archive.choose_exemplars(archive.folder_hierarchy(files.select("path")), rules).drop("chosen_by")
-    return materialize(images.image_colors(lookup(all_photos(files), exemplars, ["path"]), resize, levels))
+    return materialize(images.image_colors(archive.with_content(exemplars, all_photos(files)), resize, levels))
 
 
 def _quantised_exemplars(files: DataFrame, rules: ExemplarRules) -> DataFrame:
     return _exemplar_colors(files, rules, "nearest", PALETTE_LEVELS)
 
 
-def background_colors(files: DataFrame, rules: ExemplarRules) -> list[int]:
+def _background(files: DataFrame, rules: ExemplarRules, stored: str | None) -> DataFrame:
+    if stored:
+        return Output(files.sparkSession, stored).read("background_palette").distinct()
+    return palettes.common_palette(_quantised_exemplars(files, rules))
+
+
+def background_colors(files: DataFrame, rules: ExemplarRules, stored: str | None) -> list[int]:
     """The background palette as a list, for tasks to filter pixels with. Quantising bounds its length."""
-    palette = palettes.common_palette(_quantised_exemplars(files, rules))
-    return [row.color for row in collect_bounded(palette, PALETTE_LEVELS**3, "background colours")]
+    rows = collect_bounded(_background(files, rules, stored), PALETTE_LEVELS**3, "background colours")
+    return [row.color for row in rows]
 
 
 def photo_colors(spark: SparkSession, source: str, *, levels: int = PALETTE_LEVELS) -> DataFrame:
@@ -57,9 +63,9 @@ def background_palette(
     Stores ``background_palette`` and ``unreadable_exemplars``.
     """
     exemplars = _quantised_exemplars(read_photo_files(spark, source), rules)
-    palette, _ = Output(spark, output).tables(
+    palette = Output(spark, output).tables(
         {"background_palette": palettes.common_palette(exemplars), "unreadable_exemplars": images.unreadable(exemplars)}
-    ).values()
+    )["background_palette"]
     covered = palettes.coverage_summary(palettes.coverage(exemplars, palette)).select(F.struct("*"))
     summary = palettes.palette_summary(palette, exemplars, PALETTE_LEVELS)
     return summary.withColumn("covered", covered.scalar()).select(*summary.columns, "covered.*")
@@ -70,23 +76,31 @@ def intersection_trace(spark: SparkSession, source: str, *, rules: ExemplarRules
     return palettes.shrinking_palette(_quantised_exemplars(read_photo_files(spark, source), rules))
 
 
-def palette_coverage(spark: SparkSession, source: str, *, rules: ExemplarRules = EXEMPLAR_RULES) -> DataFrame:
+def palette_coverage(
+    spark: SparkSession, source: str, *, palette: str | None = None, rules: ExemplarRules = EXEMPLAR_RULES
+) -> DataFrame:
     """Measure how much of every readable photo the background palette would remove."""
     files = read_photo_files(spark, source)
-    palette = palettes.common_palette(_quantised_exemplars(files, rules))
-    return palettes.coverage(images.image_colors(all_photos(files), "nearest", PALETTE_LEVELS), palette)
+    photos = images.image_colors(all_photos(files), "nearest", PALETTE_LEVELS)
+    return palettes.coverage(photos, _background(files, rules, palette))
 
 
 def mask_background(
-    spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    palette: str | None = None,
+    rules: ExemplarRules = EXEMPLAR_RULES,
 ) -> DataFrame:
     """Blacken the background colours in every readable photo, leaving the fruit.
 
     Stores the images as ``masked_photos``, and returns each one's masked pixel count and MD5 digest.
     """
     files = read_photo_files(spark, source)
-    masked = images.mask_palette(all_photos(files), background_colors(files, rules)).withColumn("digest", F.md5("rgb"))
-    return Output(spark, output).bulky_table("masked_photos", masked).select("path", "n_masked", "digest")
+    masked = images.mask_palette(all_photos(files), background_colors(files, rules, palette))
+    stored = Output(spark, output).bulky_table("masked_photos", masked.withColumn("digest", F.md5("rgb")))
+    return stored.select("path", "n_masked", "digest")
 
 
 def palette_pixel_vectors(
@@ -94,6 +108,7 @@ def palette_pixel_vectors(
     source: str,
     output: str | None = None,
     *,
+    palette: str | None = None,
     rules: ExemplarRules = EXEMPLAR_RULES,
     keep: bool = True,
 ) -> DataFrame:
@@ -102,9 +117,9 @@ def palette_pixel_vectors(
     Stores the vectors as ``palette_vectors``, and returns their lengths and checksums.
     """
     files = read_photo_files(spark, source)
-    photos, palette = filed_photos(files), background_colors(files, rules)
-    length = images.longest_palette_vector(photos, palette, keep)
-    vectors = images.pad_vectors(images.palette_pixels(photos, palette, keep), length)
+    photos, colors = filed_photos(files), background_colors(files, rules, palette)
+    length = images.longest_palette_vector(photos, colors, keep)
+    vectors = images.pad_vectors(images.palette_pixels(photos, colors, keep), length)
     stored = Output(spark, output).bulky_table("palette_vectors", vectors.withColumn("n_values", F.size("vector")))
     return stored.select("path", "class_name", "n_kept", "n_values", "total", "weighted_total")
 

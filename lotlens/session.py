@@ -17,6 +17,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python line behind every column expression makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -1,7 +1,7 @@
 """UTF-8 CSV with a header, written and read so that every value survives the trip.
 
-Quotes are doubled as in RFC 4180. A null is an empty field and an empty string is ``""``. Outer spaces and line
-breaks inside a value are kept.
+Lines end in a line feed, and quotes are doubled. A null is an empty field and an empty string is ``""``. Outer spaces
+and line breaks inside a value are kept.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,10 +10,11 @@ from lotlens.sources.csv_files import read_csv, write_csv
 from lotlens.sources.storage import is_complete, qualified
 from lotlens.sources.tables import table_path
 
-# Parquet's defaults suit small values: it would try a dictionary, and check its memory only every hundred rows.
+# Parquet's defaults suit small values. Few rows per group also spare readers, which load up to a whole group at once.
 _BULKY_ROWS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.row.count.limit": "256",
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
 }

@@ -16,7 +16,7 @@ from lotlens.operators import archive, documents, records
 from lotlens.operators.confidence import DEFAULT_THRESHOLD
 from lotlens.operators.joins import stack
 from lotlens.operators.ranking import latest
-from lotlens.plans.recognition import classify, load_network
+from lotlens.plans.recognition import classify, load_network, load_threshold
 from lotlens.session import spread
 from lotlens.sources.output import Output
 from lotlens.sources.tables import stream_table
@@ -147,7 +147,7 @@ def stream_photo_scoring(
     output: str | None = None,
     *,
     model: str | None = None,
-    threshold: float = DEFAULT_THRESHOLD,
+    threshold: float | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
@@ -157,6 +157,7 @@ def stream_photo_scoring(
     """
     out = Output(spark, output)
     network = load_network(spark, model or source)
+    threshold = load_threshold(spark, model or source) if threshold is None else threshold
     columns = "path string, photo_date date, prediction int, confidence double, route string"
     predictions = BatchLog(spark, out.path("predictions"), columns)
     counts = BatchLog(spark, out.path("daily_counts"), "photo_date date, prediction int, route string, count bigint")

@@ -80,6 +80,14 @@ def test_palette_coverage(spark, source):
     assert_same_rows(colors.palette_coverage(spark, source).collect(), expected)
 
 
+def test_a_stored_palette_serves_other_photos(spark, small, tiny, output):
+    colors.background_palette(spark, small, output)
+    palette = background(small)
+    expected = [(path, len(palette & set(quantised_counts(image)))) for path, image in readable_of(tiny).items()]
+    covered = colors.palette_coverage(spark, tiny, palette=output)
+    assert_same_rows(covered.select("path", "n_palette_colors").collect(), expected)
+
+
 def test_mask_background(spark, source, output):
     palette, expected = list(background(source)), []
     for path, image in readable_of(source).items():

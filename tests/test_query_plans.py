@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from lotlens.operators import archive
 from lotlens.plans import catalog, dashboard, quality, scores
+from lotlens.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -46,6 +48,16 @@ def test_only_the_needed_columns_are_read(spark, tiny):
     assert "remark" not in columns_read(quality.duplicate_records(spark, tiny))
 
 
+def test_a_few_chosen_paths_reach_the_scan_and_many_are_only_joined(spark, tiny, monkeypatch):
+    files = read_table(spark, tiny, "photo_files")
+    chosen = files.select("path").orderBy("path").limit(25)
+    filtered = archive.with_content(chosen, files)
+    monkeypatch.setattr(archive, "_MAX_FILTER_PATHS", 24)
+    joined = archive.with_content(chosen, files)
+    assert "In(path" in plan_of(filtered) and "In(path" not in plan_of(joined)
+    assert sorted(filtered.collect()) == sorted(joined.collect()) == sorted(files.collect())[:25]
+
+
 def test_a_date_range_reaches_the_scan(spark, tiny):
     assert "GreaterThanOrEqual(sale_date,2024-03-15)" in plan_of(dashboard.sales_between(spark, tiny))
 

@@ -146,7 +146,8 @@ def test_train_transfer_classifier(spark, small, output):
     leads = [np.sum(hits >= step / 499) * len(errors) - np.sum(errors >= step / 499) * len(hits) for step in range(500)]
     threshold = np.argmax(leads) / 499 if len(errors) else 0.998
     assert all((row.threshold, row.automatic) == (threshold, row.confidence >= threshold) for row in rows)
-    assert stored(spark, output, "threshold").collect() == [(threshold,)]
+    routes = dict(recognition.score_photos(spark, small, model=output).select("path", "route").collect())
+    assert all(row.automatic == (routes[row.path] == "automatic") for row in rows)
     assert_reloaded_network_agrees(spark, small, output, rows)
 
 
