@@ -23,6 +23,7 @@ PALETTE_LEVELS = 32
 DECODED = ("height", "width", "rgb")
 CHANNELS = ("red", "green", "blue")
 _DECODED_SCHEMA = "height int, width int, rgb binary"
+_VECTOR_SCHEMA = "vector array<float>, total double, sum_squares double, weighted_total double"
 _BATCH_BYTES = 8 << 20
 
 
@@ -61,9 +62,7 @@ def map_images(
             for done, image in enumerate(batch_images(batch), 1):
                 failed = isinstance(image, ValueError)
                 rows.append([*[None] * (len(added) - 1), str(image)] if failed else [*measure(image), None])
-                size += sum(
-                    len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 8) for value in rows[-1]
-                )
+                size += sum(map(_n_bytes, rows[-1]))
                 if size >= _BATCH_BYTES or done == len(batch):
                     kept = [batch[field.name][done - len(rows) : done] for field in carried]
                     yield pa.record_batch([*kept, *map(pa.array, zip(*rows), types)], names=names)
@@ -73,6 +72,10 @@ def map_images(
     return measured if keep_unreadable else readable(measured)
 
 
+def _n_bytes(value: object) -> int:
+    return len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 8)
+
+
 def readable(measured: DataFrame) -> DataFrame:
     """The photos that could be decoded."""
     return measured.where(F.col("error").isNull()).drop("error")
@@ -112,12 +115,10 @@ def resize_images(photos: DataFrame, size: int, method: str) -> DataFrame:
     return map_images(photos, measure, f"source_height int, source_width int, diagonal array<int>, {_DECODED_SCHEMA}")
 
 
-def _checksums(vector: np.ndarray) -> tuple[float, float, float]:
-    values = vector.astype(np.float64)
-    return values.sum(), values @ values, values @ np.arange(1.0, len(values) + 1)
-
-
-_VECTOR_SCHEMA = "vector array<float>, total double, sum_squares double, weighted_total double"
+def _as_vector(levels: np.ndarray) -> tuple[np.ndarray, float, float, float]:
+    """Channel values from 0 to 255 as a vector from 0 to 1, with its checksums in double precision."""
+    values = np.divide(levels.ravel(), 255, dtype=np.float64)
+    return values.astype(np.float32), values.sum(), values @ values, values @ np.arange(1.0, len(values) + 1)
 
 
 def flatten_images(photos: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
@@ -125,12 +126,7 @@ def flatten_images(photos: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
 
     ``total``, ``sum_squares`` and ``weighted_total``, by one-based position, are checksums of the ``vector``.
     """
-
-    def measure(image: np.ndarray) -> tuple:
-        vector = pixels.unit_pixels(image, size).ravel()
-        return vector, *_checksums(vector)
-
-    return map_images(photos, measure, _VECTOR_SCHEMA)
+    return map_images(photos, lambda image: _as_vector(pixels.resize_bilinear(image, size)), _VECTOR_SCHEMA)
 
 
 def mean_colors(photos: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
@@ -179,12 +175,12 @@ def mask_palette(
 def palette_filter(
     palette: Sequence[int], keep: bool = True, levels: int = PALETTE_LEVELS, size: int = MODEL_SIZE
 ) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from an image to the quantised pixels of its model input that are in the palette, or are not."""
+    """A function from an image to the quantised bytes of its resized pixels that are in the palette, or are not."""
     in_palette = pixels.palette_test(palette, levels)
 
     def chosen_values(image: np.ndarray) -> np.ndarray:
         quantised = pixels.quantize(pixels.resize_bilinear(image, size), levels).reshape(-1, 3)
-        return quantised.compress(in_palette(quantised) == keep, axis=0).ravel() / np.float32(255)
+        return quantised.compress(in_palette(quantised) == keep, axis=0).ravel()
 
     return chosen_values
 
@@ -197,8 +193,8 @@ def palette_pixels(photos: DataFrame, palette: Sequence[int], keep: bool = True)
     chosen_values = palette_filter(palette, keep)
 
     def measure(image: np.ndarray) -> tuple:
-        vector = chosen_values(image)
-        return len(vector) // 3, vector if len(vector) else np.zeros(3, np.float32), *_checksums(vector)
+        levels = chosen_values(image)
+        return len(levels) // 3, *_as_vector(levels if len(levels) else np.zeros(3))
 
     return map_images(photos, measure, f"n_kept int, {_VECTOR_SCHEMA}")
 

@@ -19,12 +19,12 @@ _SALTS = 1024
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join ``rows`` to a computed ``table`` that has few rows per key, and whose size Spark cannot foresee.
+    """Join ``rows`` to a ``table`` that has few rows per key, in the way that suits its size.
 
     Unless Spark's estimate already shows the table to be tiny, it is computed first and measured. If it is small it
     is broadcast, and ``rows`` is not shuffled at all. Otherwise both are shuffled. ``spread_by`` then names columns
     that vary among the rows of a key: they salt the join, so that a hot or null key is shared out over many tasks.
-    Leave it out if keys are unique in ``rows``.
+    Without them, splitting hot keys is left to adaptive execution.
     """
     size = _ESTIMATE_MARGIN * estimated_bytes(table)
     if size > BROADCAST_BYTES:

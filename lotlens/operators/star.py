@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.values import holds, tidy
-from lotlens.operators.joins import stack
+from lotlens.operators.joins import lookup, stack
 from lotlens.operators.ranking import number_rows
 
 Tables = Mapping[str, DataFrame]
@@ -97,13 +97,9 @@ def _first_seen(wide: DataFrame, order: str) -> DataFrame:
 
 
 def with_names(df: DataFrame, tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Add the name for each dimension's id; null for a null or unknown id.
-
-    Dimensions are stored tables, so Spark knows their size: it broadcasts the small ones, and splits the hot keys of
-    any other join when it runs.
-    """
+    """Add the name for each dimension's id; null for a null or unknown id."""
     for each in dimensions:
-        df = df.join(tables[each.table].withColumnRenamed("name", each.column), each.key, "left")
+        df = lookup(df, tables[each.table].withColumnRenamed("name", each.column), [each.key], "left")
     return df
 
 
@@ -113,7 +109,7 @@ def encode_items(wide: DataFrame, tables: Tables) -> DataFrame:
     Every item is a product and a purchase. It is a sale only if something is known about one.
     """
     for each in DIMENSIONS:
-        wide = wide.join(tables[each.table].withColumnRenamed("name", each.column), each.column, "left")
+        wide = lookup(wide, tables[each.table].withColumnRenamed("name", each.column), [each.column], "left")
     sold = F.col("sale_date").isNotNull() | F.col("price").isNotNull() | F.col("store").isNotNull()
     presence = {PRODUCTS: F.lit(True), PURCHASES: F.lit(True), SALES: sold}
     return wide.select("item_id", *FACT_COLUMNS, *(flag.alias(f"in_{fact}") for fact, flag in presence.items()))
@@ -150,13 +146,14 @@ def mark_broken_links(fact: DataFrame, tables: Tables, products: DataFrame | Non
 
     With ``products``, the row's item must be among them.
     """
-    dimensions = [each for each in DIMENSIONS if each.key in fact.columns]
-    targets = {"item_id": products} if products is not None else {}
-    targets |= {each.key: tables[each.table] for each in dimensions}
-    linked, reasons = fact, []
-    for key, target in targets.items():
-        linked = linked.join(target.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
-        reasons.append(F.when(F.col(key).isNotNull() & F.col(f"_has_{key}").isNull(), f"unknown_{key}"))
+    links = {each.key: tables[each.table] for each in DIMENSIONS if each.key in fact.columns}
+    linked, keys = fact, list(links)
+    if products is not None:
+        linked = with_facts(fact, products.select("item_id", F.lit(True).alias("_has_item_id")))
+        keys.insert(0, "item_id")
+    for key, dimension in links.items():
+        linked = lookup(linked, dimension.select(key, F.lit(True).alias(f"_has_{key}")), [key], "left")
+    reasons = (F.when(F.col(key).isNotNull() & F.col(f"_has_{key}").isNull(), f"unknown_{key}") for key in keys)
     return linked.select(*fact.columns, F.coalesce(*reasons).alias("reason"))
 
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.functions.values import total
 from lotlens.operators import documents, records, star
 from lotlens.operators.joins import stack
 from lotlens.plans.ingestion import parse_once
@@ -30,12 +31,12 @@ def etl_json_to_star(spark: SparkSession, source: str, output: str | None = None
     out = Output(spark, output)
     parsed = parse_once(read_documents(spark, source))
     items = materialize(documents.current_items(documents.accepted_documents(parsed).drop("source_file")))
-    members, _ = out.tables(
+    members = out.tables(
         {
             "dimension_members": star.build_dimensions(items, "doc_id"),
             "rejected_documents": documents.rejected_documents(parsed),
         }
-    ).values()
+    )["dimension_members"]
     dimensions = star.dimension_tables(members)
     written = out.csvs(dimensions | star.split_facts(materialize(star.encode_items(items, dimensions))))
     star.require_keys(written, foreign=True)
@@ -78,19 +79,14 @@ def load_exports(
         partial(out.publish, database, files | {name: passed(df) for name, df in checked.items()}),
         partial(out.table, "rejected_rows", faulty),
     )
-    counts = stack(
-        [
-            *(
-                df.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_read"))
-                for name, df in (files | checked).items()
-            ),
-            *(df.select(F.lit(name).alias("table_name"), F.lit(True).alias("loaded")) for name, df in loaded.items()),
-            rejected.select("table_name", "reason"),
-        ]
-    )
-    return counts.groupBy("table_name").agg(
-        F.sum("n_read").alias("n_read"), F.count("loaded").alias("n_loaded"), F.count("reason").alias("n_rejected")
-    )
+    # The checked facts have the rows of their files, and are quicker to count.
+    read = _row_counts(files | checked, "n_read")
+    counts = stack([read, _row_counts(loaded, "n_loaded"), rejected.select("table_name", F.lit(1).alias("n_rejected"))])
+    return counts.groupBy("table_name").agg(*(total(name).alias(name) for name in counts.columns[1:]))
+
+
+def _row_counts(tables: star.Tables, column: str) -> DataFrame:
+    return stack(df.agg(F.lit(name).alias("table_name"), F.count("*").alias(column)) for name, df in tables.items())
 
 
 def _extended_members(spark: SparkSession, source: str) -> DataFrame:

@@ -92,10 +92,9 @@ def stream_store_tonnage(
     holds all the totals.
     """
     out = Output(spark, output)
-    stream = records.identified_records(
-        stream_table(spark, source, "trade_records", files_per_batch), ["sale_date", "store", "weight"]
-    )
-    stream = records.fix_negative_values(stream, "weight").drop("sign_fixed")
+    arriving = stream_table(spark, source, "trade_records", files_per_batch)
+    identified = records.identified_records(arriving, ["sale_date", "store", "weight"])
+    stream = records.fix_negative_values(identified, "weight").drop("sign_fixed")
     items = KeyedTable(spark, out.path("current_items"), stream.schema, ["item_id"], records.RECORD_ORDER)
     totals = BatchLog(spark, out.path("totals"), _deliveries(stream, 1).schema)
 
@@ -164,9 +163,8 @@ def stream_photo_scoring(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         routed = classify(spread(batch, "path"), network, threshold).drop("probs", "error")
-        counts.append(
-            batch_id, predictions.append(batch_id, routed).groupBy("photo_date", "prediction", "route").count()
-        )
+        stored = predictions.append(batch_id, routed)
+        counts.append(batch_id, stored.groupBy("photo_date", "prediction", "route").count())
 
     photos = archive.only_photos(stream_table(spark, source, "photo_files", files_per_batch))
     _consume(photos.select("path", F.to_date("modified_at").alias("photo_date"), "content"), out, apply, follow)

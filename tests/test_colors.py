@@ -109,7 +109,7 @@ def test_palette_pixel_vectors(spark, source, output):
         (path, class_of(path), len(v) // 3, longest, v.sum(), v @ np.arange(1, len(v) + 1))
         for path, v in vectors.items()
     ]
-    assert_same_rows(colors.palette_pixel_vectors(spark, source, output).collect(), expected, 1e-7)
+    assert_same_rows(colors.palette_pixel_vectors(spark, source, output).collect(), expected, 1e-11)
     for row in stored(spark, output, "palette_vectors").take(5):
         assert np.allclose(row.vector, np.pad(vectors[row.path], (0, longest - len(vectors[row.path]))))
 

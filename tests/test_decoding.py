@@ -85,6 +85,16 @@ def test_sequential_and_progressive_jpeg_agree_with_the_jdk(spark, shape, channe
     assert abs(decode(sequential) - jdk_pixels(spark, sequential)).max() <= (1 if channels == 1 else 12)
 
 
+def test_restart_markers_reset_the_decoder(spark):
+    tile = jdk_write(spark, jdk_read(spark, encode_png(scene(16, 16))), "jpeg", progressive=False)
+    frame, scan = tile.index(b"\xff\xc0"), tile.index(b"\xff\xda")
+    start = scan + 2 + int.from_bytes(tile[scan + 2 : scan + 4])
+    # The same coded tile twice, side by side, with a restart after each tile.
+    headers = tile[: frame + 7] + (32).to_bytes(2) + tile[frame + 9 : scan] + b"\xff\xdd\x00\x04\x00\x01"
+    doubled = headers + tile[scan:-2] + b"\xff\xd0" + tile[start:]
+    assert np.array_equal(decode(doubled), np.hstack([decode(tile)] * 2))
+
+
 def test_supplied_jpegs_agree_with_the_jdk(spark, small):
     contents = [row.content for row in read_table(spark, small, "photo_files").collect() if row.content]
     jpegs = [content for content in contents if content[:2] == b"\xff\xd8" and content[-2:] == b"\xff\xd9"]

@@ -35,7 +35,7 @@ def test_the_bytes_decide_the_format(spark, small):
 def test_photo_vectors(spark, source, output):
     vectors = {path: photos.bilinear(image).ravel() / 255 for path, image in readable_of(source).items()}
     expected = [(path, len(v), v.sum(), v @ v, v @ np.arange(1, len(v) + 1)) for path, v in vectors.items()]
-    assert_same_rows(imaging.photo_vectors(spark, source, output).collect(), expected, 1e-7)
+    assert_same_rows(imaging.photo_vectors(spark, source, output).collect(), expected, 1e-11)
     for row in stored(spark, output, "photo_vectors").take(5):
         assert np.allclose(row.vector, vectors[row.path], rtol=0, atol=1e-7)
 
