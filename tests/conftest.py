@@ -59,7 +59,7 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(key)
 
 
-@pytest.fixture(params=["small", "rough", "empty"])
+@pytest.fixture(params=["small", *(pytest.param(kind, marks=pytest.mark.thorough) for kind in ("rough", "empty"))])
 def source(request):
     """Each kind of source folder in turn. The rough one also runs as if it were large."""
     if request.param == "rough":

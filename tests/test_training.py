@@ -169,6 +169,7 @@ def test_fine_tune_backbone(spark, small, output):
         classifiers.pca_svm_classifier,
     ]
 )
+@pytest.mark.thorough
 def test_test_photos_do_not_influence_the_model(spark, tiny, tmp_path, job):
     held_out = {row.path for row in catalog.stratified_split(spark, tiny).where("split = 'test'").collect()}
     blank = {"content": photos.encode_png([[[255, 0, 255]]])}
