@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -49,11 +50,11 @@ _OPTION_TYPES = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes ``(spark, source)``."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -62,11 +63,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its simple keyword parameters."""
     parser = argparse.ArgumentParser(prog="lotlens", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("source", help="the folder of input tables or raw files")
@@ -75,13 +76,16 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and (parsing := _OPTION_TYPES.get(parameter.annotation)):
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)
+                if parameter.default is parameter.empty:
+                    command.add_argument(option, required=True, **parsing)
+                else:
+                    command.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, source, output, show = (options.pop(name) for name in ("job", "source", "output", "show"))
     spark = build_session()
     if "output" in inspect.signature(job).parameters:
