@@ -1,6 +1,7 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on text whose disguises are folded away."""
 
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
@@ -35,6 +36,8 @@ EXCEPTIONS = (
 
 # Lengths count as this many words more, so that a single doubtful word does not condemn a very short text.
 LENGTH_PRIOR = 50
+# The lengths of the stems that are learned beside whole words, so that unseen inflections are found too.
+STEM_LENGTHS = (5, 6, 7)
 _SIGNS = [ord(sign) for sign in SUBSTITUTES if not sign.isalnum()]
 _SLICE_BYTES = 1 << 20
 
@@ -43,7 +46,8 @@ _SLICE_BYTES = 1 << 20
 class Lexicon:
     """Toxic words or phrases with positive weights, the phrases that excuse them, and the curve that gives a score.
 
-    A text's density is the weight of its matches per word. Its score is the logistic function of
+    A term that ends in ``*`` is a stem, and matches any ending. Of the terms that start at one word, the heaviest
+    counts. A text's density is the weight of its matches per word. Its score is the logistic function of
     ``intercept + slope * sqrt(density)``; by default, a weight of 1 in every hundred words scores 0.5.
     """
 
@@ -83,8 +87,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn the terms, their weights and the score curve from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of the id, and equal texts count once. A
-    word's weight is the log odds ratio of toxic to clean texts having it. It enters the lexicon if that reaches
+    At most ``max_examples`` labelled documents are used, chosen by a hash of the id, and equal texts count once. The
+    weight of a word or stem is the log odds ratio of toxic to clean texts having it. It is a term if that reaches
     ``min_log_odds`` and its G statistic ``min_significance``; the ``max_terms`` most significant make up the model.
 
     Null labels and labels without a document are ignored, and an id that is labelled both ways counts as toxic.
@@ -109,13 +113,14 @@ class Matcher:
     """One automaton over a lexicon's terms and exception phrases."""
 
     def __init__(self, lexicon: Lexicon):
-        phrases = {}
-        for term, weight in zip(_skeletons(list(lexicon.weights)), lexicon.weights.values()):
-            phrases[term] = max(weight, phrases.get(term, 0))
-        # A phrase without a weight is an exception.
-        phrases |= dict.fromkeys(_skeletons(lexicon.exceptions), np.nan)
+        # A phrase's weights as a whole word, as a stem, and as an exception.
+        phrases = defaultdict(lambda: np.zeros(3))
+        for phrase, (term, weight) in zip(_skeletons(list(lexicon.weights)), lexicon.weights.items()):
+            phrases[phrase] = np.maximum(phrases[phrase], [weight, weight * term.endswith("*"), 0])
+        for phrase in _skeletons(lexicon.exceptions):
+            phrases[phrase][2] = 1
         phrases.pop("", None)
-        self.weights = np.array(list(phrases.values()), float)
+        self.weights = np.reshape(list(phrases.values()), (-1, 3))
         self.lengths = np.array(list(map(len, phrases)), np.int64)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, phrase in enumerate(phrases):
@@ -131,15 +136,16 @@ class Matcher:
         letters = np.cumsum(~gaps & (codes > ord("9")), dtype=np.int32)
         hits = self.automaton.iter(as_string(_substitute(codes))) if len(self.weights) else ()
         ends, phrases = np.fromiter(chain.from_iterable(hits), np.int64).reshape(-1, 2).T
-        before, weights = ends - self.lengths[phrases], self.weights[phrases]
-        whole = gaps[before] & gaps[ends + 1] & (letters[ends] > letters[before])
-        excuses = whole & np.isnan(weights)
-        excused_until = np.zeros(len(codes), np.int32)
+        before, (as_word, as_stem, as_exception) = ends - self.lengths[phrases], self.weights[phrases].T
+        opens, closes = gaps[before] & (letters[ends] > letters[before]), gaps[ends + 1]
+        excuses, excused_until = opens & closes & (as_exception > 0), np.zeros(len(codes), np.int64)
         np.maximum.at(excused_until, before[excuses], ends[excuses])
-        counted = whole & (np.maximum.accumulate(excused_until)[before] < ends)
-        rows = np.searchsorted(breaks, ends[counted]) - 1
+        counted, heaviest = opens & (np.maximum.accumulate(excused_until)[before] < ends), np.zeros(len(codes))
+        np.maximum.at(heaviest, before[counted] + 1, np.where(closes, as_word, as_stem)[counted])
+        starts = np.flatnonzero(heaviest)
+        rows = np.searchsorted(breaks, starts) - 1
         n_words = np.add.reduceat(gaps[:-1] & ~gaps[1:], breaks[:-1], dtype=np.int64)
-        density = np.bincount(rows, weights[counted], len(texts)) / (n_words + LENGTH_PRIOR)
+        density = np.bincount(rows, heaviest[starts], len(texts)) / (n_words + LENGTH_PRIOR)
         return pa.StructArray.from_arrays([density, np.bincount(rows, minlength=len(texts))], ["density", "n_matches"])
 
 
@@ -194,20 +200,31 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[Da
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of a slice each folded word occurs."""
+    """In how many toxic and clean texts of a slice each folded word and each stem occurs."""
     for batch in batches:
         for rows in slices(batch["text"], 4 * _SLICE_BYTES):
             codes = fold_texts(batch["text"][rows].to_pylist(), _fold)
             codes[np.isin(codes, _SIGNS)] = SPACE
             split = pc.split_pattern(pa.array(as_string(_substitute(codes)).split("\n")[1:-1]), " ")
-            words = split.flatten().dictionary_encode()
-            n_words = len(words.dictionary)
-            pairs = np.sort(pc.list_parent_indices(split).to_numpy() * n_words + words.indices.to_numpy())
-            texts, present = np.divmod(pairs[run_starts(pairs)], n_words)
-            toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[texts]
-            counts = [np.bincount(present[side], minlength=n_words) for side in (toxic, ~toxic)]
-            found = pa.record_batch([words.dictionary, *counts], ["word", "toxic", "clean"])
-            yield found.filter(pc.not_equal(words.dictionary, ""))
+            words, texts = split.flatten().dictionary_encode(), pc.list_parent_indices(split).to_numpy()
+            toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)
+            for terms in (words.dictionary, *(_stems(words.dictionary, length) for length in STEM_LENGTHS)):
+                yield _holders(terms.dictionary_encode().take(words.indices), texts, toxic)
+
+
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """Each word's stem, or an empty string if the word is too short to have one."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+    return pc.if_else(pc.less(pc.utf8_length(words), length), "", stems)
+
+
+def _holders(terms: pa.DictionaryArray, texts: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
+    n_terms = len(terms.dictionary)
+    pairs = np.sort(texts * n_terms + terms.indices.to_numpy())
+    holders, held = np.divmod(pairs[run_starts(pairs)], n_terms)
+    counts = [np.bincount(held[side[holders]], minlength=n_terms) for side in (toxic, ~toxic)]
+    found = pa.record_batch([terms.dictionary, *counts], ["word", "toxic", "clean"])
+    return found.filter(pc.not_equal(terms.dictionary, ""))
 
 
 def _log_likelihood(hits: Column, n: int) -> Column:

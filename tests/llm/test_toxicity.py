@@ -9,7 +9,7 @@ from lotlens.llm.toxicity import LENGTH_PRIOR, Lexicon, Matcher, drop_toxic, lea
 from tests.llm.plain import by_id, plan_of, with_clashes
 
 # The insults and their disguises in this file are made up for the tests.
-LEXICON = Lexicon({"idiot": 2.0, "loser": 1.0, "scum": 1.0, "trash": 1.0, "get lost": 3.0, "ass": 1.0})
+LEXICON = Lexicon({"idiot": 2.0, "loser": 1.0, "scum": 1.0, "trash": 1.0, "get lost": 3.0, "ass": 1.0, "moron*": 1.0})
 
 
 @pytest.mark.parametrize(
@@ -20,6 +20,7 @@ LEXICON = Lexicon({"idiot": 2.0, "loser": 1.0, "scum": 1.0, "trash": 1.0, "get l
         ("$cum! scum$$$ a$$", 3),
         ("іdіоt ｉdiot íd​íot", 3),
         ("get \n lost", 1),
+        ("moron, m0ronic but no oxymoron", 2),
         ("idiotic closer class 455", 0),
         ("the trash can and the soap-scum", 0),
         ("trash cannot, trash can, trash", 2),
@@ -58,7 +59,7 @@ def test_learning_counts_copies_once_and_ignores_odd_labels(spark, documents):
     labels = with_clashes(spark.createDataFrame(rows, "doc_id long, toxic int"), "text")
     docs = with_clashes(documents([*texts, (1, texts[1], None)]), "toxic", "digest", "count")
     lexicon = learn_lexicon(docs, labels)
-    assert len(lexicon.weights) == 1
+    assert {term[:4] for term in lexicon.weights} == {"zorg"}
     assert by_id(drop_toxic(documents(["a Z0RGL3!", "the bystander"]), lexicon), "text") == {1: "the bystander"}
 
 
