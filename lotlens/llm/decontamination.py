@@ -87,6 +87,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     return lookup(docs, find_leaks(docs, benchmark, error_rate).select("doc_id").distinct(), ["doc_id"], "anti")
 
 
+def with_shortened_items(benchmark: DataFrame, min_characters: int = 50) -> DataFrame:
+    """Add each item of three or more lines once more, as only its first and last line, if that is long enough.
+
+    An item that many sites paste into their own text has whole lines only in its middle. Boilerplate removal takes
+    those and leaves the rest, which should still be recognised afterwards.
+    """
+    lines = F.split("text", "\n")
+    ends = F.concat_ws("\n", lines[0], F.element_at(lines, -1)).alias("text")
+    shortened = benchmark.where(F.size(lines) >= 3).select("item_id", ends).where(F.length("text") >= min_characters)
+    return benchmark.select("item_id", "text").union(shortened)
+
+
 class PieceIndex:
     """The pieces of one block of benchmark items, ready to be searched for."""
 

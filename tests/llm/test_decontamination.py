@@ -71,6 +71,14 @@ def test_odd_rows_over_several_blocks(spark, documents, monkeypatch):
     assert by_id(drop_contaminated(docs, benchmark), "item_id") == dict.fromkeys([2, 3, 5, 6], "extra")
 
 
+def test_an_item_is_still_found_after_losing_its_middle_lines(spark, documents):
+    items = [(1, f"{QUESTION}\nThink it through step by step.\n{RIDDLE}"), (2, f"Two words\n{RIDDLE}\nand three more")]
+    benchmark = spark.createDataFrame(items, SCHEMAS["benchmark"])
+    docs = documents([f"Quiz: {QUESTION}\n{RIDDLE} Two words and three more"])
+    assert find_leaks(docs, benchmark).collect() == []
+    assert [row.item_id for row in find_leaks(docs, decontamination.with_shortened_items(benchmark)).collect()] == [1]
+
+
 def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([(1, QUESTION)], SCHEMAS["benchmark"])
     assert flag_contaminated(documents([]), benchmark).collect() == []
