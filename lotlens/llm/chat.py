@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.arrays import bind, running_sums
 from lotlens.llm.reply_trees import best_branches
-from lotlens.llm.text import bind, running_sums
 
 
 @dataclass(frozen=True)

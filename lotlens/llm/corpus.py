@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlens.llm.text import or_empty
 from lotlens.operators.ranking import first_per_group
-from lotlens.session import materialize, spread
+from lotlens.session import core_count, estimated_bytes, materialize, preferring
 from lotlens.sources.tables import table_path
 
 SCHEMAS = {
@@ -14,7 +14,9 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default, Spark cuts a scan into splits of no less than this.
+_SMALLEST_SPLIT = 4 << 20
 
 
 def read_corpus(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -23,8 +25,10 @@ def read_corpus(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
-    """The documents, in enough partitions to keep every core busy."""
-    return spread(read_corpus(spark, source, "documents"), "doc_id")
+    """The documents. A table that is too small to give every core a split is dealt out among them."""
+    docs = read_corpus(spark, source, "documents")
+    cores = core_count(docs)
+    return docs.repartition(cores, "doc_id") if estimated_bytes(docs) < cores * _SMALLEST_SPLIT else docs
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -53,10 +57,6 @@ def conclude(df: DataFrame) -> DataFrame:
 
     An operator's peak disk use is then that of its largest step rather than the sum of its steps.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with preferring(df.sparkSession, _FREE_SHUFFLES):
+        # A DataFrame reads the setting when it is made, hence the new one.
         return materialize(df.select("*"))
-    finally:
-        settings.set(_FREE_SHUFFLES, before)

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.arrays import bind
 from lotlens.llm.corpus import conclude, identified
-from lotlens.llm.text import bind
 from lotlens.operators.joins import lookup
 
 # An estimate settles a line only if it is this many standard errors away from the threshold.

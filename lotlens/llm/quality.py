@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.text import WORD, bind, or_empty, words
+from lotlens.functions.arrays import bind
+from lotlens.llm.text import WORD, or_empty, words
 
 SYMBOLS = "[#*$%&|<>]"
 # The most common function words of English, German, French and Spanish.
@@ -61,10 +62,16 @@ def apply_rules(docs: DataFrame, rules: Iterable[Rule] = RULES, stop_words: Sequ
     ``kept``, replacing columns of those names. Each row is judged on its own, and only by its ``text``. A null text
     counts as empty, a ratio over nothing is 0, and no rows give no rows.
     """
-    counts = F.col("failed")
-    failed = F.array_compact(F.array(*(_violation(counts, Rule(*rule)) for rule in rules))).cast("array<string>")
-    results = {name: counts[name] for name in COUNTS + _FURTHER_COUNTS} | {"failed": failed, "kept": F.size(failed) == 0}
-    return docs.withColumn("failed", text_counts("text", stop_words)).withColumns(results)
+    table, measures = [Rule(*rule) for rule in rules], COUNTS + _FURTHER_COUNTS
+
+    def judge(counts: Column) -> Column:
+        failed = F.array_compact(F.array(*(_violation(counts, rule) for rule in table))).cast("array<string>")
+        return F.struct(*(counts[name].alias(name) for name in measures), failed.alias("failed"))
+
+    # One expression yields everything, so a filter that Spark pushes below it measures the text once, not per rule.
+    judged = docs.withColumn("failed", bind(text_counts("text", stop_words), judge))
+    results = {name: F.col("failed")[name] for name in (*measures, "failed")}
+    return judged.withColumns(results | {"kept": F.size(results["failed"]) == 0})
 
 
 def text_counts(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.text import bind, or_empty, running_sums
+from lotlens.functions.arrays import bind, running_sums
+from lotlens.llm.text import or_empty
 
 # The characters that the models tell apart. All others share one further state, number 0.
 ALPHABET = string.ascii_letters + string.digits + "+/_.=-"

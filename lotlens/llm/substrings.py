@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.arrays import bind
 from lotlens.llm.automaton import PieceName, SuffixAutomaton
 from lotlens.llm.corpus import conclude, texts_by_id
 from lotlens.llm.fingerprints import Occurrences, first_holders, window_fingerprints
-from lotlens.llm.text import BLANKS, WORD, bind, slices, words
+from lotlens.llm.text import BLANKS, WORD, slices, words
 from lotlens.operators.joins import lookup, stack
 from lotlens.session import materialize
 

@@ -1,4 +1,4 @@
-"""Words and offsets as column expressions, and the helpers with which a task walks through a batch of texts."""
+"""Words as column expressions, and the helpers with which a task walks through a batch of texts."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -30,24 +30,6 @@ def word_count(text: Column | str) -> Column:
     return F.size(words(text)).cast("long")
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once per row. Inside an array function it would be once per element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def running_sums(numbers: Column) -> Column:
-    """The sums of an array up to and including each element. Doubling strides keep long arrays at n log n steps."""
-
-    def add_earlier(sums: Column, step: Column) -> Column:
-        stride = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - stride), F.lit(0)))
-
-    def scan(bound: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, add_earlier)
-
-    return bind(numbers, scan)
-
-
 def slices(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     """Consecutive ranges of rows with about ``n_bytes`` of text each, which bound a task's working arrays."""
     sizes = pc.binary_length(texts).to_numpy()
