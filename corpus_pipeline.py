@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.llm.corpus import identified, read_corpus, read_documents
-from lotlens.llm.decontamination import drop_contaminated
+from lotlens.llm.decontamination import drop_contaminated, with_shortened_items
 from lotlens.llm.jaccard import drop_near_duplicates
 from lotlens.llm.jobs import training_labels
 from lotlens.llm.lines import remove_boilerplate
@@ -48,8 +48,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the source's ``benchmark``."""
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the source's ``benchmark``, or what line dedup has left of one."""
+    return drop_contaminated(docs, with_shortened_items(read_corpus(spark, sf_dir, "benchmark")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
