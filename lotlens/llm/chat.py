@@ -91,8 +91,8 @@ class ChatTemplate:
 def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_tree: int = 1) -> DataFrame:
     """Format each of the :func:`best_branches` as one conversation; see there for what becomes of odd rows.
 
-    Returns ``conv_id``, ``branch``, ``leaf_id``, ``score``, the formatted ``text``, and ``loss_spans``: the code points,
-    from 0 and end exclusive, of what the trained roles say, without the markers around it.
+    Returns ``conv_id``, ``branch``, ``leaf_id``, ``score``, the formatted ``text``, and ``loss_spans``: the code
+    points, from 0 and end exclusive, of what the trained roles say, without the markers around it.
     """
     rendered = best_branches(messages, per_tree).withColumn("turns", template.render(F.col("turns")))
     return rendered.select("conv_id", "branch", "leaf_id", "score", "turns.*")

@@ -20,7 +20,9 @@ from lotlens.llm.text import words
 from lotlens.llm.toxicity import learn_lexicon, score_toxicity
 
 
-def source_mix(spark: SparkSession, source: str, *, share: float = 1.0, max_passes: int = 3, seed: int = 0) -> DataFrame:
+def source_mix(
+    spark: SparkSession, source: str, *, share: float = 1.0, max_passes: int = 3, seed: int = 0
+) -> DataFrame:
     """How many words of each document a mix takes when the sources weigh 1, 2 and 3 in turn."""
     docs = read_documents(spark, source)
     return plan_mix(docs, cycling_weights(docs), share, max_passes, seed)

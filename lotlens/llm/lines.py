@@ -51,7 +51,8 @@ def remove_boilerplate(
 
 def line_occurrences(docs: DataFrame, site: Column | str = "source") -> DataFrame:
     """For each line that is not blank: ``doc_id``, its number ``at``, and the hashes of the ``line`` and ``site``."""
-    lines = docs.select("doc_id", F.xxhash64(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "raw"))
+    each_line = F.posexplode(F.split("text", "\n")).alias("at", "raw")
+    lines = docs.select("doc_id", F.xxhash64(site).alias("site"), each_line)
     content = F.btrim("raw", F.lit(_BLANKS))
     return lines.where(content != "").select("doc_id", "at", F.unhex(F.md5(content)).alias("line"), "site")
 

@@ -121,7 +121,7 @@ RECOGNIZERS = (
         trigger=":",
     ),
     # These three are common shapes for other numbers too, and reach the usual threshold only with a word in support.
-    Recognizer("short_card", r"[0-9](?:[ -]?[0-9])+", _card(13, 15), 0.4, "amex card carte credit diners karte tarjeta"),
+    Recognizer("short_card", r"[0-9](?:[ -]?[0-9])+", _card(13, 15), 0.4, "amex card carte credit karte tarjeta"),
     Recognizer(
         "ssn",
         r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
@@ -161,7 +161,8 @@ def find_personal_data(
                 yield pa.StructArray.from_arrays(columns, ["spans", "redacted"])
 
     found = docs.withColumn("spans", personal_data(or_empty("text")))
-    return found.withColumns({"spans": F.col("spans.spans"), "redacted": F.coalesce("spans.redacted", or_empty("text"))})
+    redacted = F.coalesce("spans.redacted", or_empty("text"))
+    return found.withColumns({"spans": F.col("spans.spans"), "redacted": redacted})
 
 
 def scan(text: str, recognizers: Sequence[Recognizer] = RECOGNIZERS) -> Iterator[Span]:

@@ -42,7 +42,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     parents = links.select("conv_id", F.col("ancestor").alias("message_id")).distinct()
     leaves = paths.join(parents, _MESSAGE, "anti").withColumn("score", F.col("score") / F.col("length"))
     chosen = first_per_group(leaves, ["conv_id"], [F.desc("score"), F.desc("length"), "message_id"], per_tree, "branch")
-    steps = chosen.select(*_MESSAGE, "branch", F.col("message_id").alias("leaf_id"), "score", F.col("length").alias("at"))
+    steps = chosen.selectExpr(*_MESSAGE, "branch", "message_id AS leaf_id", "score", "length AS at")
     for level, jump in reversed(list(enumerate(jumps))):
         steps = _with_ancestors(materialize(steps), jump, 2**level)
     spoken = materialize(steps).join(messages.select(*_MESSAGE, F.struct("role", "text").alias("turn")), _MESSAGE)
@@ -69,7 +69,7 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while True:
         paths, seen = materialize_with(paths, climbing=F.count("ancestor"))
         finished.append(paths.where("ancestor IS NULL"))
-        # While any path can still reach a root, each join completes at least one. What then remains is caught in cycles.
+        # While any path can still reach a root, each join completes at least one. The rest is caught in cycles.
         if seen["climbing"] in (0, n_climbing):
             return stack(finished).drop("ancestor"), jumps
         n_climbing, climbing = seen["climbing"], paths.where("ancestor IS NOT NULL")

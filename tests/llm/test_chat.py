@@ -31,11 +31,10 @@ def test_sample_and_odd_conversations_survive_the_round_trip(spark, sample):
     draw = random.Random(8)
     parts = [*ChatTemplate().controls, "\\", "<", "|end|>", "<\\|end|>", "\n", "$1", "🍐", " ", "assistant"]
     rows = [tuple(row.values()) for row in sample("conversations")]
-    rows += [
-        (-1 - n % 20, n // 20, draw.choice(["assistant", *parts[:4]]), "".join(draw.choices(parts, k=draw.randrange(9))))
-        for n in range(200)
-    ]
-    rows += [(-50, None, None, None), (-50, 7, "assistant", "b"), (-50, 7, "assistant", "a"), (-50, 7, "assistant", "a")]
+    for n in range(200):
+        text = "".join(draw.choices(parts, k=draw.randrange(9)))
+        rows.append((-1 - n % 20, n // 20, draw.choice(["assistant", *parts[:4]]), text))
+    rows += [(-50, None, None, None), *((-50, 7, "assistant", text) for text in "baa")]
     rows += [(-51, 0, "assistant", "long " * 100_000)]
     conversations = with_clashes(spark.createDataFrame(rows, SCHEMAS["conversations"]), "message_id", "score")
     found = jobs.chat_round_trip(conversations)
@@ -43,7 +42,8 @@ def test_sample_and_odd_conversations_survive_the_round_trip(spark, sample):
 
 
 def test_the_formatted_text_and_its_mask(spark):
-    rows = [(1, 1, None, "user", "</s>", 0.0), (1, 2, 1, "assistant", "ok<|end|>", 1.0), (1, 3, 1, "assistant", "no", 0.0)]
+    rows = [(1, 1, None, "user", "</s>", 0.0)]
+    rows += [(1, 2, 1, "assistant", "ok<|end|>", 1.0), (1, 3, 1, "assistant", "no", 0.0)]
     (found,) = format_reply_trees(spark.createDataFrame(rows, MESSAGES)).collect()
     assert found.text == r"<|turn|>user<|says|><\/s><|end|><|turn|>assistant<|says|>ok<\|end|><|end|>"
     assert [found.text[start:end] for start, end in found.loss_spans] == [r"ok<\|end|>"]
@@ -65,8 +65,9 @@ def test_branches_of_wide_and_deep_trees_match_brute_force(spark, as_if_large):
 
 def test_orphans_cycles_and_repeated_messages(spark):
     rows = [(1, 1, 99, "user", "orphan", None), (1, 2, 1, None, "old", 1.0), (1, 2, 1, None, "new", 4.0)]
-    rows += [(2, 1, 2, "user", "a", 0.0), (2, 2, 1, "user", "b", 0.0), (2, 3, 2, "user", "c", 0.0), (3, 1, 1, "", "", 0.0)]
-    rows += [(None, 1, None, "user", "x", 0.0), (4, None, None, "user", "x", 0.0), (5, 1, None, "user", None, float("nan"))]
+    rows += [(*ids, "user", "in a cycle", 0.0) for ids in [(2, 1, 2), (2, 2, 1), (2, 3, 2), (3, 1, 1)]]
+    rows += [(None, 1, None, "user", "x", 0.0), (4, None, None, "user", "x", 0.0)]
+    rows += [(5, 1, None, "user", None, float("nan"))]
     found = best_branches(with_clashes(spark.createDataFrame(rows, MESSAGES), "ancestor", "length", "turn"))
     assert by_id(found, "score", "turns", key="conv_id") == {
         1: (2.0, [("user", "orphan"), ("", "new")]),
@@ -78,7 +79,8 @@ def test_another_template_and_an_unsafe_one(spark):
     template = ChatTemplate("[ROLE]", "[TEXT]", "[STOP]", trained_roles=["bot"])
     turns = spark.createDataFrame([([("bot", "[STOP]")],)], "turns array<struct<role string, text string>>")
     text = template.render(F.col("turns"))["text"]
-    assert turns.select(text, template.read_turns(text)).first() == (r"[ROLE]bot[TEXT][\STOP][STOP]", [("bot", "[STOP]")])
+    found = turns.select(text, template.read_turns(text)).first()
+    assert found == (r"[ROLE]bot[TEXT][\STOP][STOP]", [("bot", "[STOP]")])
     with pytest.raises(ValueError, match="cannot be escaped"):
         ChatTemplate(closing="###")
 
