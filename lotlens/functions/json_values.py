@@ -7,10 +7,28 @@ seal that the text cannot contain, shows whether the text was exactly one value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotlens.functions.arrays import bind, running_sums
+
+# A string, which may be cut short, a brace, or a run of anything else.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[{}]|[^"{}]++'
+
 
 def parse_sealed(text: Column | str) -> Column:
-    """``[text, seal]`` as a variant; null if that is not JSON or if an object in it repeats a key."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    """``[text, seal]`` as a variant; null if that is not JSON or if its outermost object repeats a key.
+
+    A variant cannot hold repeated keys at any depth. Where only inner objects have them, their strings are numbered.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.coalesce(F.try_parse_json(sealed), F.try_parse_json(_number_inner_strings(sealed)))
+
+
+def _number_inner_strings(text: Column) -> Column:
+    def rewrite(tokens: Column) -> Column:
+        depths = running_sums(F.transform(tokens, lambda each: (each == "{").cast("int") - (each == "}").cast("int")))
+        quotes = F.transform(depths, lambda depth, at: F.when(depth > 1, F.format_string('"%d ', at)).otherwise('"'))
+        return F.array_join(F.zip_with(tokens, quotes, lambda token, quote: F.regexp_replace(token, '^"', quote)), "")
+
+    return bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), rewrite)
 
 
 def sealed_value(sealed: Column | str, text: Column | str, sql_type: str) -> Column:

@@ -28,7 +28,7 @@ DOCUMENT_ORDER = ("received_at", "doc_id")
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add ``status`` and the typed fields, which are null unless the status is ``ok``. Works on streams too.
 
-    The status is ``malformed`` if ``body`` is not exactly one JSON object without repeated keys, ``bad_field`` if a
+    The status is ``malformed`` if ``body`` is not exactly one JSON object with distinct keys, ``bad_field`` if a
     known key holds the wrong type or a value that does not fit, and ``no_id`` without an item id. Only rejected
     documents keep their body.
     """
@@ -36,7 +36,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     members = sealed_value("_sealed", "body", f"struct<{', '.join(f'{key}: variant' for key in FIELDS)}>")
     member = F.col("_members")
     converted = sealed.withColumn("_members", members).select(
-        *documents.columns, member, *(_convert(member[key], kind).alias(key) for key, kind in FIELDS.items())
+        *documents.columns, member, *(_convert(member[key], key, kind).alias(key) for key, kind in FIELDS.items())
     )
     checks = (
         F.struct(
@@ -60,10 +60,14 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def _convert(value: Column, kind: str) -> Column:
+def _convert(value: Column, key: str, kind: str) -> Column:
     """The value in its column's type; null if it does not fit."""
     if kind == "date":
         return F.regexp_extract(value.try_cast("string"), r"\A(?!0000)\d{4}-\d{2}-\d{2}\z", 0).try_cast(kind)
+    if kind.startswith("decimal"):
+        # A variant holds a number with an exponent or very many digits as a double, so its text is read again.
+        inexact = (F.schema_of_variant(value) == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-3, 1e17)
+        return F.when(inexact, F.from_json("body", f"{key} {kind}")[key]).otherwise(value.try_cast(kind))
     return finite(value.try_cast(kind)) if kind == "double" else value.try_cast(kind)
 
 

@@ -24,6 +24,8 @@ STATUSES = {
         '{"item_id": "a"},{"item_id": "b"}',
         '{"item_id": "a", "item_id": "a"}',
         '{"item_id": "a", "x": 1, "\\u0078": 2}',
+        '{"item_id": "a", "x": {"k": 1, "k": 2}, "x": 3}',
+        '{"item_id": "a", "x": {"k": 1, "k": 2,}}',
         '{"item_id": "a",}',
         "{'item_id': 'a'}",
         '{"item_id": "a", "weight": NaN}',
@@ -57,6 +59,8 @@ STATUSES = {
     "ok": [
         ' {\n"item_id" : "a" }\r\n',
         '{"item_id": "\\t"}',
+        '{"item_id":"a","extra":{"k":1,"k":2}}',
+        '{"x": [{"k": "}\\"$1", "k": {"k": 1, "k": 1}}], "y": "{", "item_id": "a"}',
         '{"item_id": "a", "Weight": "x", "weight": null, "": []}',
     ],
 }
@@ -79,17 +83,21 @@ def test_values(spark):
         '{"item_id": " \\u00f1\\"1 ", "brand": " ", "weight": -2, '
         '"cost": 1.005, "price": -2.675e0, "sale_date": "2024-02-29"}',
         '{"item_id": "b", "weight": 1.5E2, "cost": 9999999999999999.994, "price": 0.00499999999999999999}',
+        '{"item_id": "c", "cost": 4.99999999999999999e-3, "price": 9.99999999999999999e15}',
+        '{"x": {"cost": 1, "cost": 2}, "item_id": "d", "brand": "{", "cost": 1005e-3, "price": 1e-999999999}',
     ]
     rows = documents.parse_documents(as_documents(spark, bodies))
     expected = [
         ('ñ"1', None, -2.0, Decimal("1.01"), Decimal("-2.68"), date(2024, 2, 29)),
         ("b", None, 150.0, Decimal("9999999999999999.99"), Decimal("0.00"), None),
+        ("c", None, None, Decimal("0.00"), Decimal("9999999999999999.99"), None),
+        ("d", "{", None, Decimal("1.01"), Decimal("0.00"), None),
     ]
     assert_same_rows(rows.select("item_id", "brand", "weight", "cost", "price", "sale_date").collect(), expected)
 
 
 def test_census_counts_empty_objects_and_skips_broken_ones(spark):
-    bodies = ['{"a.b": "1", "n": {"x": 1}}', '{"a.b": 1, "": null}', '{"l": [], "t": false}', "{}", "{", "[]"]
+    bodies = ['{"a.b": "1", "n": {"x": 1, "x": 2}}', '{"a.b": 1, "": null}', '{"l": [], "t": false}', "{}", "{", "[]"]
     fields = [("a.b", "string"), ("a.b", "number"), ("n", "object"), ("", "null"), ("l", "array"), ("t", "boolean")]
     expected = [("north", *field, 1, 0.25) for field in fields]
     assert_same_rows(documents.field_census(as_documents(spark, bodies)).collect(), expected)
