@@ -10,6 +10,8 @@ from itertools import product
 
 import numpy as np
 
+from lotlens.functions.caching import cached
+
 SIGNATURE = b"\xff\xd8\xff"
 
 # Marker codes.
@@ -29,6 +31,9 @@ def _inverse_dct() -> np.ndarray:
 
 _INVERSE_DCT = _inverse_dct()
 
+# The bits to skip, a symbol's two halves, and the number after it; 0 if that did not fit in the bits looked at.
+_Code = tuple[int, int, int, int]
+
 
 @dataclass
 class _Channel:
@@ -40,34 +45,30 @@ class _Channel:
 
 
 class _Bits:
-    """The entropy-coded data between two restart markers."""
+    """The entropy-coded data between two restart markers. ``ahead`` has the 16 bits from each position on."""
 
     def __init__(self, stuffed: bytes):
-        self.data = stuffed.replace(b"\xff\x00", b"\xff") + bytes(3)
-        self.size, self.position, self.empty_blocks = 8 * (len(self.data) - 3), 0, 0
-
-    def _peek(self) -> int:
-        byte = self.position >> 3
-        return int.from_bytes(self.data[byte : byte + 3]) >> (8 - (self.position & 7)) & 0xFFFF
-
-    def _skip(self, count: int) -> None:
-        self.position += count
-        if self.position > self.size:
-            raise ValueError("cut short")
+        data = np.frombuffer(stuffed.replace(b"\xff\x00", b"\xff") + bytes(3), np.uint8).astype(np.uint32)
+        triples = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+        self.ahead = (triples[:, None] >> np.arange(8, 0, -1, dtype=np.uint32)).astype(np.uint16).ravel().data
+        self.size, self.position, self.empty_blocks = 8 * (len(data) - 3), 0, 0
 
     def take(self, count: int) -> int:
-        value = self._peek() >> (16 - count)
-        self._skip(count)
-        return value
+        self.position += count
+        return self.ahead[self.position - count] >> (16 - count)
 
     def signed(self, count: int) -> int:
-        value = self.take(count)
-        return value if 2 * value >= 1 << count else value + 1 - (1 << count)
+        return _signed(self.take(count), count)
+
+    def coefficient(self, table: list[_Code]) -> tuple[int, int, int]:
+        """The next symbol's two halves, and the signed number of as many bits as the second says."""
+        length, zeros, size, value = table[self.ahead[self.position]]
+        self.position += length
+        return zeros, size, value or self.signed(size)
+
 
-    def symbol(self, table: tuple[bytes, bytes]) -> int:
-        code = self._peek()
-        self._skip(table[0][code])
-        return table[1][code]
+def _signed(bits: int, count: int) -> int:
+    return bits if 2 * bits >= 1 << count else bits + 1 - (1 << count)
 
 
 def decode_jpeg(content: bytes) -> np.ndarray:
@@ -117,11 +118,19 @@ def _segments(content: bytes):
         raise ValueError("cut short")
 
 
-def _lookup_table(counts: bytes, symbols: bytes) -> tuple[bytes, bytes]:
-    """For any next 16 bits, the length and the symbol of the code that they start with."""
-    lengths = [length for length, count in enumerate(counts, 1) for _ in range(count)]
-    spans = [1 << (16 - length) for length in lengths]
-    return tuple(b"".join(bytes([v]) * span for v, span in zip(values, spans)) for values in (lengths, symbols))
+@cached
+def _lookup_table(counts: bytes, symbols: bytes) -> list[_Code]:
+    """For any next 16 bits, the code that they start with, so that one lookup reads most coefficients whole."""
+    table, lengths = [], (length for length, count in enumerate(counts, 1) for _ in range(count))
+    for length, (zeros, size) in zip(lengths, (divmod(symbol, 16) for symbol in symbols)):
+        if 0 < size <= min(16 - length, 7):
+            for bits in range(1 << size):
+                table += [(length + size, zeros, size, _signed(bits, size))] * (1 << (16 - length - size))
+        else:
+            table += [(length, zeros, size, 0)] * (1 << (16 - length))
+        if len(table) > 1 << 16:
+            raise ValueError("damaged image")
+    return table
 
 
 def _finest(channels: dict[int, _Channel]) -> tuple[int, int]:
@@ -141,49 +150,77 @@ def _read_scan(header: bytes, coded: bytes, channels: dict[int, _Channel], size,
     alone = members[0][1] if len(members) == 1 else None
     rows, columns = _unit_grid(size, channels, *((alone.down, alone.across) if alone else (1, 1)))
     pieces = iter(re.split(rb"\xff[\xd0-\xd7]", coded))
+    layout = []
+    for name, channel, choice in members:
+        channel.scanned = True
+        (down, across), per_row = (1, 1) if alone else (channel.down, channel.across), channel.blocks.shape[1]
+        for y, x in product(range(down), range(across)):
+            layout.append((name, channel.blocks.ravel().data, choice, down * per_row, across, y * per_row + x))
+    read_band = _refine_band if refining else _read_band
     for unit, (row, column) in enumerate(product(range(rows), range(columns))):
         if unit % (interval or rows * columns) == 0:
             bits, levels = _Bits(next(pieces, b"")), dict.fromkeys(channels, 0)
-        for name, channel, choice in members:
-            channel.scanned = True
-            down, across = (1, 1) if alone else (channel.down, channel.across)
-            for y, x in product(range(down), range(across)):
-                block = channel.blocks[row * down + y, column * across + x].data
-                if first == 0 and refining:
-                    block[0] |= bits.take(1) << shift
-                elif first == 0:
-                    levels[name] += bits.signed(bits.symbol(tables[choice >> 4]))
-                    block[0] = levels[name] << shift
-                if last > 0:
-                    _read_band(bits, tables[16 | choice & 15], block, max(first, 1), last, 1 << shift, refining)
-
-
-def _read_band(bits: _Bits, table, block: memoryview, index: int, last: int, step: int, refining: bool) -> None:
-    """Read a block's coefficients from ``index`` to ``last``, or one more bit of each when refining."""
+        for name, values, choice, row_step, column_step, offset in layout:
+            block = 64 * (row * row_step + column * column_step + offset)
+            if first == 0 and refining:
+                values[block] |= bits.take(1) << shift
+            elif first == 0:
+                levels[name] += bits.coefficient(tables[choice >> 4])[2]
+                values[block] = levels[name] << shift
+            if last > 0:
+                read_band(bits, tables[16 | choice & 15], values, block + (first or 1), block + last, shift)
+        if bits.position > bits.size:
+            raise ValueError("cut short")
+
+
+def _read_band(bits: _Bits, table: list[_Code], values: memoryview, index: int, last: int, shift: int) -> None:
+    """Read a block's coefficients from ``index`` to ``last``. Most time goes here, so the bits are read inline."""
+    if bits.empty_blocks:
+        bits.empty_blocks -= 1
+        return
+    ahead, position = bits.ahead, bits.position
+    while index <= last:
+        length, zeros, size, value = table[ahead[position]]
+        position += length
+        if not value:
+            if size:
+                value, position = _signed(ahead[position] >> (16 - size), size), position + size
+            elif zeros == 15:
+                index += 16
+                continue
+            else:
+                bits.empty_blocks, position = (1 << zeros) - 1 + (ahead[position] >> (16 - zeros)), position + zeros
+                break
+        index += zeros
+        values[index] = value << shift
+        index += 1
+    bits.position = position
+
+
+def _refine_band(bits: _Bits, table: list[_Code], values: memoryview, index: int, last: int, shift: int) -> None:
+    """Read one more bit of each of a block's coefficients from ``index`` to ``last``."""
 
     def pass_zeros(index: int, zeros: int) -> int:
-        while index <= last and (block[index] or zeros):
-            if not block[index]:
+        while index <= last and (values[index] or zeros):
+            if not values[index]:
                 zeros -= 1
             elif bits.take(1):
-                block[index] += step if block[index] > 0 else -step
+                values[index] += (1 if values[index] > 0 else -1) << shift
             index += 1
         return index
 
     while index <= last and not bits.empty_blocks:
-        zeros, size = divmod(bits.symbol(table), 16)
+        zeros, size, value = bits.coefficient(table)
         if size == 0 and zeros < 15:
             bits.empty_blocks = (1 << zeros) + bits.take(zeros)
             break
-        value = bits.signed(size) * step
-        index = pass_zeros(index, zeros) if refining else index + zeros
+        index = pass_zeros(index, zeros)
         if value:
-            block[index] = value
+            values[index] = value << shift
         index += 1
     if bits.empty_blocks:
         bits.empty_blocks -= 1
-        if refining:
-            pass_zeros(index, 64)
+        pass_zeros(index, 64)
 
 
 def _samples(channel: _Channel, quantisers, channels: dict[int, _Channel], size: tuple[int, int]) -> np.ndarray:
@@ -191,9 +228,11 @@ def _samples(channel: _Channel, quantisers, channels: dict[int, _Channel], size:
     blocks = _to_bytes((channel.blocks * quantisers[channel.quantiser]) @ _INVERSE_DCT + 128)
     plane = blocks.reshape(rows, columns, 8, 8).swapaxes(1, 2).reshape(8 * rows, 8 * columns)
     down, across = _finest(channels)
-    return plane[np.ix_(np.arange(size[0]) * channel.down // down, np.arange(size[1]) * channel.across // across)]
+    widened = plane.take(np.arange(size[1]) * channel.across // across, axis=1)
+    return widened.take(np.arange(size[0]) * channel.down // down, axis=0)
 
 
 def _to_bytes(values: np.ndarray) -> np.ndarray:
-    """The nearest values from 0 to 255. The tiny excess makes exact halves go up whatever the rounding noise."""
-    return np.floor(values + (0.5 + 1e-9)).clip(0, 255).astype(np.uint8)
+    """The nearest values from 0 to 255, using up the array. The excess makes halves go up whatever the noise."""
+    values += 0.5 + 1e-9
+    return values.clip(0, 255, out=values).astype(np.uint8)
