@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotlens.operators import kpis, star
 from lotlens.session import materialize
 from lotlens.sources.output import Output
-from lotlens.sources.tables import SourceTables
+from lotlens.sources.tables import SourceTables, read_months
 
 
 def star_view(spark: SparkSession, source: str) -> DataFrame:
@@ -29,7 +29,9 @@ def top_sales(spark: SparkSession, source: str, *, k: int = 3) -> DataFrame:
 def sales_between(spark: SparkSession, source: str, *, start: str = "2024-03-15", end: str = "2024-04-15") -> DataFrame:
     """List the sales of a date range, both ends included, with their fruit and store."""
     first, last = datetime.date.fromisoformat(start), datetime.date.fromisoformat(end)
-    return kpis.sales_in_range(SourceTables(spark, source), first, last)
+    tables = SourceTables(spark, source)
+    tables[star.SALES] = read_months(spark, source, star.SALES, first, last)
+    return kpis.sales_in_range(tables, first, last)
 
 
 def kpi_summary(spark: SparkSession, source: str) -> DataFrame:

@@ -11,13 +11,19 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 # With Spark's default marker, the empty string, the reader would turn "" into null as well.
 _NULL_MARKER = "\x00null\x00"
+# Values may hold line breaks, so a reader cannot split a file. Bounded files keep its tasks bounded.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, one per partition."""
-    df.write.csv(path, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+    """Write a folder of CSV files of at most ``ROWS_PER_FILE`` rows."""
+    writer = df.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.csv(path, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV file or folder. Columns are matched by position, and a value of the wrong type stops the job."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a CSV file or folder. Columns are matched by position, and a value of the wrong type stops the job.
+
+    Without a schema, the columns are strings named by the header.
+    """
     return spark.read.csv(path, schema=schema, multiLine=True, nullValue=_NULL_MARKER, mode="FAILFAST", **_DIALECT)

@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,11 +12,13 @@ from pyspark.sql import functions as F
 
 from lotlens.operators.ranking import number_rows
 from lotlens.session import core_count, materialize_with
-from lotlens.sources.storage import qualified
+from lotlens.sources.storage import is_file, qualified
 from lotlens.sources.tables import has_table, read_table
 
 _BYTES_PER_TASK = 128 << 20
 _FILE_OPEN_COST = 64 << 10
+_ENTRIES_PER_BATCH = 10_000
+_ENTRIES = "path string, is_folder boolean, size bigint, modified_at timestamp_ntz"
 
 
 def read_photo_files(spark: SparkSession, source: str) -> DataFrame:
@@ -54,31 +58,24 @@ def scan_json_lines(spark: SparkSession, root: str) -> DataFrame:
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root``, shaped like ``photo_files``, with paths relative to ``root``.
 
+    If ``root`` is itself a file, it is the only row, under its name.
+
     Tasks list the tree one level at a time. Spark's ``binaryFile`` source is not used because it keeps the whole
     listing in one process and skips empty files and names such as ``_DSC0001.jpg``. Files are opened only if
     ``content`` is selected, and only for rows that pass the filters on ``path``.
     """
     root = root if ":/" in root else os.path.abspath(root)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(root)
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                found = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
-                yield pa.record_batch(
-                    {
-                        "path": pa.array([folder + entry.base_name for entry in found], pa.string()),
-                        "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in found], pa.bool_()),
-                        "size": pa.array([entry.size for entry in found], pa.int64()),
-                        "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
-                    }
-                )
-
+    if is_file(spark, root):
+        folder, _, name = root.rpartition("/")
+        bare = spark.createDataFrame([(name, None, None, None)], _ENTRIES)
+        entry = bare.mapInArrow(partial(_describe, folder), _ENTRIES)
+        return load_content(entry.select("path", "modified_at"), folder)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     files, cost = None, 0
     while True:
+        names = folders.mapInArrow(partial(_list, root, _ENTRIES_PER_BATCH), _ENTRIES)
         level, seen = materialize_with(
-            folders.mapInArrow(list_folders, "path string, is_folder boolean, size bigint, modified_at timestamp_ntz"),
+            names.repartition(core_count(names), "path").mapInArrow(partial(_describe, root), _ENTRIES),
             folders=F.count_if("is_folder"),
             cost=F.sum(F.col("size") + _FILE_OPEN_COST),
         )
@@ -102,6 +99,42 @@ def load_content(manifest: DataFrame, root: str) -> DataFrame:
     return manifest.withColumn("content", content("path"))
 
 
+def _list(root: str, batch_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of some folders, in bounded batches.
+
+    A mounted folder is streamed as bare names, and :func:`_describe` asks for their details from many tasks. An object
+    store sends the details along, but PyArrow hands its listing over whole.
+    """
+    file_system, base = _open(root)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        if isinstance(file_system, fs.LocalFileSystem):
+            found = (fs.FileInfo(entry.name) for entry in os.scandir(f"{base}/{folder}"))
+        else:
+            found = iter(file_system.get_file_info(fs.FileSelector(f"{base}/{folder}")))
+        while entries := list(islice(found, batch_rows)):
+            yield _entry_batch([folder + entry.base_name for entry in entries], entries)
+
+
+def _describe(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = _open(root)
+    for batch in batches:
+        yield batch.filter(batch["is_folder"].is_valid())
+        bare = batch["path"].filter(batch["is_folder"].is_null()).to_pylist()
+        yield _entry_batch(bare, file_system.get_file_info([f"{base}/{path}" for path in bare]))
+
+
+def _entry_batch(paths: list[str], entries: list[fs.FileInfo]) -> pa.RecordBatch:
+    is_folder = [None if each.type == fs.FileType.Unknown else each.type == fs.FileType.Directory for each in entries]
+    return pa.record_batch(
+        {
+            "path": pa.array(paths, pa.string()),
+            "is_folder": pa.array(is_folder, pa.bool_()),
+            "size": pa.array([entry.size for entry in entries], pa.int64()),
+            "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
+        }
+    )
+
+
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     file_system, base = fs.FileSystem.from_uri(root) if ":/" in root else (fs.LocalFileSystem(), root)
     return file_system, base.rstrip("/")

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotlens.session import fresh_folder, run_together
 from lotlens.sources.csv_files import read_csv, write_csv
 from lotlens.sources.storage import is_complete, qualified
-from lotlens.sources.tables import table_path
+from lotlens.sources.tables import MONTHLY, table_path
 
 # Parquet's defaults suit small values. Few rows per group also spare readers, which load up to a whole group at once.
 _BULKY_ROWS = {
@@ -49,15 +50,15 @@ class Output:
         """A stored Parquet table."""
         return self.spark.read.parquet(table_path(self.location, name))
 
-    def table(self, name: str, df: DataFrame, **options: str) -> DataFrame:
-        """Store a Parquet table."""
+    def table(self, name: str, df: DataFrame, by: str | None = None, **options: str) -> DataFrame:
+        """Store a Parquet table, with a partition for each value of the column ``by`` if one is named."""
         path = table_path(self.location, name)
-        df.write.options(**options).parquet(path, mode="overwrite")
+        df.write.options(**options).parquet(path, mode="overwrite", partitionBy=by)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def bulky_table(self, name: str, df: DataFrame) -> DataFrame:
+    def bulky_table(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
         """Store a Parquet table whose rows hold whole images or long vectors."""
-        return self.table(name, df, **_BULKY_ROWS)
+        return self.table(name, df, by, **_BULKY_ROWS)
 
     def tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several Parquet tables side by side."""
@@ -74,12 +75,18 @@ class Output:
         return self._each(self.csv, tables)
 
     def publish(self, database: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store Parquet tables and name them ``<database>.<name>`` in the session's catalog, for SQL to query."""
+        """Store Parquet tables and name them ``<database>.<name>`` in the session's catalog, for SQL to query.
+
+        Purchases and sales get a partition for each month, so that a range of dates reads only its own.
+        """
 
         def save(name: str, df: DataFrame) -> DataFrame:
-            path = table_path(self.location, name)
-            df.write.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=path)
-            return self.spark.read.schema(df.schema).parquet(path)
+            path, rows, by = table_path(self.location, name), df, None
+            if name in MONTHLY:
+                date, by = MONTHLY[name]
+                rows = df.withColumn(by, F.trunc(date, "month")).hint("rebalance", by)
+            rows.write.saveAsTable(f"{database}.{name}", "parquet", "overwrite", by, path=path)
+            return self.spark.read.schema(rows.schema).parquet(path).select(*df.columns)
 
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",

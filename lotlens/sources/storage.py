@@ -14,6 +14,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing a folder, as its success marker tells."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -1,6 +1,9 @@
 """The input tables and their declared schemas. A source folder holds each as ``<name>.parquet``."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotlens.sources.storage import exists
 
@@ -24,6 +27,8 @@ SCHEMAS = {
     ),
     "network_weights": "tensor string, shape array<int>, weights array<float>",
 }
+# The tables that are published by month: their date, and the partition column that holds its month's first day.
+MONTHLY = {"purchase_facts": ("purchase_date", "purchase_month"), "sale_facts": ("sale_date", "sale_month")}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -38,7 +43,19 @@ def has_table(spark: SparkSession, source: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table, read against its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+    return _declared(spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name)), name)
+
+
+def read_months(spark: SparkSession, source: str, name: str, first: datetime.date, last: datetime.date) -> DataFrame:
+    """One of the ``MONTHLY`` tables. If it is partitioned, only the months from ``first`` to ``last`` are read."""
+    rows, (_, month) = spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name)), MONTHLY[name]
+    if month in rows.columns:
+        rows = rows.where(F.col(month).between(first.replace(day=1), last))
+    return _declared(rows, name)
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.drop(MONTHLY[name][1]) if name in MONTHLY else rows
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:

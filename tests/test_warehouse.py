@@ -49,7 +49,7 @@ def test_loading_keeps_values_and_accounts_for_every_row(spark, rough, output):
     rejected = stored(spark, output, "rejected_rows").collect()
     assert {"unknown_item_id", "unknown_type_id", "unknown_store_id"} <= {row.reason for row in rejected}
     for name in star.PRIMARY_KEYS:
-        loaded = spark.sql(f"SELECT * FROM warehouse.{name}")
+        loaded = spark.sql(f"SELECT * FROM warehouse.{name}").drop("purchase_month", "sale_month")
         set_aside = [[row[column] for column in loaded.columns] for row in rejected if row.table_name == name]
         assert_same_rows(loaded.collect() + set_aside, stored(spark, rough, name).collect(), 0)
 
