@@ -5,18 +5,19 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotlens.functions import paths
-from lotlens.operators.joins import lookup, stack
-from lotlens.operators.ranking import first_per_group
+from lotlens.operators.joins import lookup, prefilter, stack
+from lotlens.operators.ranking import first_per_group, number_rows
 from lotlens.session import materialize
 
 # Subfolders with one of these in their name hold copies of their sibling folders.
 COPY_FOLDER_WORDS = ("total", "Total")
 FOLDER = ("class_name", "subclass")
 _MAX_FILTER_PATHS = 1000
+_MAX_FILTER_RANGES = 100
 
 
 @dataclass(frozen=True)
@@ -91,22 +92,32 @@ def choose_exemplars(hierarchy: DataFrame, rules: ExemplarRules) -> DataFrame:
 def with_content(chosen: DataFrame, photos: DataFrame) -> DataFrame:
     """Add the ``content`` of some chosen photos, reading as little of the archive as possible.
 
-    A join alone would read every photo to keep a few. So a short list of paths also goes to the scan as a filter,
-    which skips the files, row groups and pages that cannot hold them.
+    A join alone would read every photo to keep a few. So the paths also go to the scan as a filter, which skips the
+    files, row groups and pages that cannot hold them: one by one if they are few, else as a range for each folder.
     """
     chosen = materialize(chosen)
     wanted = sorted(row.path for row in chosen.select("path").take(_MAX_FILTER_PATHS + 1))
     if len(wanted) <= _MAX_FILTER_PATHS:
         # Parquet reduces a list of more than ten values to their range, so the paths go in lists of ten.
-        tests = (F.col("path").isin(wanted[start : start + 10]) for start in range(0, len(wanted), 10))
-        photos = photos.where(reduce(or_, tests, F.lit(False)))
-    return lookup(photos, chosen, ["path"])
+        tests = [F.col("path").isin(wanted[start : start + 10]) for start in range(0, len(wanted), 10)]
+    else:
+        tests = [F.col("path").between(first, last) for first, last in _path_ranges(chosen)]
+        photos = prefilter(photos, chosen, "path")
+    return lookup(photos.where(reduce(or_, tests, F.lit(False))), chosen, ["path"])
 
 
-def named_photos(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``photo_path`` and ``content`` of each file that a record names, once however many records name it."""
-    photos = files.select(F.col("path").alias("photo_path"), "content")
-    return lookup(photos, records.select("photo_path").distinct(), ["photo_path"], "left_semi")
+def _path_ranges(chosen: DataFrame) -> list[Row]:
+    """The first and last chosen path of each folder, with neighbouring folders merged if they are too many."""
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    each = chosen.select(F.regexp_replace("path", "[^/]*$", "").alias("folder"), "path", "path")
+    folders = number_rows(each.toDF("folder", "first", "last").groupBy("folder").agg(*ends), ["first"])
+    neighbours = F.ceil(F.col("place") * _MAX_FILTER_RANGES / folders.count())
+    return folders.groupBy(neighbours).agg(*ends).select("first", "last").collect()
+
+
+def named_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The files that some record's ``photo_path`` names, and by chance a few others. No file's bytes are moved."""
+    return prefilter(files, records.select(F.col("photo_path").alias("path")), "path")
 
 
 def identical_photos(files: DataFrame) -> DataFrame:

@@ -8,23 +8,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lotlens.functions.values import total
-from lotlens.session import estimated_bytes, materialize_with
+from lotlens.session import estimated_bytes, materialize, materialize_with
 
 BROADCAST_BYTES = 32 << 20
 # Estimates go back to the sizes of compressed files, which understate the rows in memory.
 _ESTIMATE_MARGIN = 8
 _SALTS = 1024
+# A Bloom filter is a table of at most this many 64-bit words, of which a key sets a few bits in one.
+_FILTER_WORDS = 1 << 20
+_FILTER_BITS = 3
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, in the way that suits its size.
 
     Unless Spark's estimate already shows the table to be tiny, it is computed first and measured. If it is small it
     is broadcast, and ``rows`` is not shuffled at all. Otherwise both are shuffled. ``spread_by`` then names columns
     that vary among the rows of a key: they salt the join, so that a hot or null key is shared out over many tasks.
-    Without them, splitting hot keys is left to adaptive execution.
+    Without them, splitting hot keys is left to adaptive execution. Salting reads ``rows`` twice, so they are
+    stored first if they are ``costly`` to compute.
     """
     size = _ESTIMATE_MARGIN * estimated_bytes(table)
     if size > BROADCAST_BYTES:
@@ -35,6 +44,7 @@ def lookup(
     if not spread_by:
         return rows.join(table.hint("merge"), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    salted = materialize(salted) if costly else salted
     # A table row is copied only to the salts that occur with its key, so rare keys cost one copy.
     copies = salted.select(*on, "_salt").distinct().join(table.hint("merge"), list(on))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -47,6 +57,19 @@ def lookup_group(rows: DataFrame, table: DataFrame, by: Sequence[str], spread_by
     return lookup(rows.withColumn("_group", key), figures, ["_group"], "left", spread_by).drop("_group")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose ``key`` is not in ``wanted``, without moving any row. All that are wanted stay.
+
+    The Bloom filter has a fixed size, so it can be broadcast for any number of keys. It lets about one unwanted row
+    in twenty through at ten million keys.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(n), key)) for n in range(_FILTER_BITS))
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = wanted.dropna(subset=key).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

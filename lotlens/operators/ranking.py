@@ -15,13 +15,16 @@ from lotlens.session import materialize
 Columns = Sequence[Column | str]
 
 
-def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``order`` for each key. Tasks reduce their own rows before the shuffle."""
+def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], hash_as: str | None = None) -> DataFrame:
+    """The whole row with the greatest ``order`` for each key. Tasks reduce their own rows before the shuffle.
+
+    The rows are shuffled on the keys and their hash. Keeping that as ``hash_as`` lets a later join reuse the shuffle.
+    """
     others = [name for name in df.columns if name not in keys]
     newest = F.max_by(F.struct(*others), F.struct(*order))
     # This aggregate sorts by its keys. Ids tend to begin alike, so a leading hash spares most of the comparing.
-    grouped = df.groupBy(F.xxhash64(*keys), *keys)
-    return grouped.agg(newest.alias("_row")).select(*keys, "_row.*").select(*df.columns)
+    grouped = df.groupBy(F.xxhash64(*keys).alias(hash_as or "_hash"), *keys)
+    return grouped.agg(newest.alias("_row")).select("*", "_row.*").select(*df.columns, *filter(None, [hash_as]))
 
 
 def first_per_group(df: DataFrame, by: Columns, order: Columns, k: int, name: str = "place") -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.values import fingerprint, finite, holds, tidy, total
-from lotlens.operators.joins import stack
+from lotlens.operators.joins import lookup, stack
 from lotlens.operators.ranking import latest
-from lotlens.operators.star import ITEM, keyed
+from lotlens.operators.star import DIMENSIONS, ITEM, Tables, is_sold, keyed
 
 NAME_COLUMNS = ("fruit_type", "brand", "supplier", "store")
 TRADE_COLUMNS = (*NAME_COLUMNS, "weight", "purchase_date", "cost", "sale_date", "price")
@@ -33,12 +33,13 @@ def identified_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.select(tidy("item_id").alias("item_id"), *RECORD_ORDER, *chosen).dropna(subset="item_id")
 
 
-def current_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def current_records(records: DataFrame, columns: Sequence[str], joinable: bool = False) -> DataFrame:
     """The given columns of each item's latest record, with names tidied and the weight made positive.
 
-    A record is taken whole: older ones fill no gaps. Ask only for the columns needed, as they are shuffled.
+    A record is taken whole: older ones fill no gaps. Ask only for the columns needed, as they are shuffled. A
+    ``joinable`` result can be joined on ``ITEM`` without being shuffled again.
     """
-    current = latest(identified_records(records, columns), ["item_id"], RECORD_ORDER)
+    current = latest(identified_records(records, columns), ["item_id"], RECORD_ORDER, ITEM[0] if joinable else None)
     return fix_negative_values(current, "weight") if "weight" in columns else current
 
 
@@ -89,6 +90,35 @@ def find_duplicates(records: DataFrame) -> DataFrame:
     return items.where(F.col("n_rows") > 1).drop("item_hash")
 
 
+def find_faults(items: DataFrame, tables: Tables) -> DataFrame:
+    """One row per cleaned item and faulty ``field``, with its ``problem`` and its ``value`` as text.
+
+    A field is ``missing``, ``non_positive``, ``before_purchase`` or an ``unknown_name``. What belongs to a sale is
+    missed only in sold items. An unknown name's ``suggestion`` is the dimension's smallest that differs only in case.
+    """
+    wrong = {name: F.when(F.col(name) <= 0, "non_positive") for name in ("weight", "cost", "price")}
+    wrong["sale_date"] = F.when(F.col("sale_date") < F.col("purchase_date"), "before_purchase")
+    for each in DIMENSIONS:
+        known, lowered, like = (f"{each.column}_{suffix}" for suffix in ("known", "lowered", "like"))
+        names = tables[each.table].select(F.col("name").alias(each.column)).distinct()
+        spellings = names.groupBy(F.lower(each.column).alias(lowered)).agg(F.min(each.column).alias(like))
+        items = lookup(items, names.withColumn(known, F.lit(True)), [each.column], "left", ["item_id"], costly=True)
+        items = items.withColumn(lowered, F.lower(each.column))
+        items = lookup(items, spellings, [lowered], "left", ["item_id"], costly=True)
+        wrong[each.column] = F.when(F.col(each.column).isNotNull() & F.col(known).isNull(), "unknown_name")
+
+    def finding(name: str) -> Column:
+        nothing, needed = F.lit(None).cast("string"), is_sold() if name in ("store", "sale_date", "price") else True
+        problem = F.when(F.col(name).isNull() & needed, "missing").otherwise(wrong.get(name, nothing))
+        suggestion = F.col(f"{name}_like") if name in NAME_COLUMNS else nothing
+        value = F.col(name).cast("string")
+        parts = {"field": F.lit(name), "problem": problem, "suggestion": suggestion, "value": value}
+        return F.struct(*(part.alias(label) for label, part in parts.items()))
+
+    findings = items.select("item_id", "record_id", F.inline(F.array(*map(finding, TRADE_COLUMNS))))
+    return findings.dropna(subset="problem").select("item_id", "field", "record_id", "problem", "suggestion", "value")
+
+
 def complete_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The items whose current record has a value in all the given columns."""
     return current_records(records, columns).select("item_id", *columns).dropna()

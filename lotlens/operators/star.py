@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.values import holds, tidy
@@ -50,6 +50,11 @@ def keyed(items: DataFrame) -> DataFrame:
     return items.withColumn("item_hash", F.xxhash64("item_id"))
 
 
+def is_sold() -> Column:
+    """Whether anything is known about a sale of an item of the wide table."""
+    return F.col("sale_date").isNotNull() | F.col("price").isNotNull() | F.col("store").isNotNull()
+
+
 def with_facts(items: DataFrame, *facts: DataFrame) -> DataFrame:
     """Add each fact's columns for the same item; they are null where the fact lacks it."""
     joined = keyed(items)
@@ -96,10 +101,15 @@ def _first_seen(wide: DataFrame, order: str) -> DataFrame:
     return mentions.groupBy("dimension", "name").agg(F.min(order).alias("first_seen"))
 
 
+def _with_member(df: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Join a dimension. Should it be too large to broadcast, the items of a busy or a null member are spread out."""
+    return lookup(df, dimension, [key], "left", spread_by=["item_id"] if "item_id" in df.columns else (), costly=True)
+
+
 def with_names(df: DataFrame, tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
     """Add the name for each dimension's id; null for a null or unknown id."""
     for each in dimensions:
-        df = lookup(df, tables[each.table].withColumnRenamed("name", each.column), [each.key], "left")
+        df = _with_member(df, tables[each.table].withColumnRenamed("name", each.column), each.key)
     return df
 
 
@@ -109,10 +119,10 @@ def encode_items(wide: DataFrame, tables: Tables) -> DataFrame:
     Every item is a product and a purchase. It is a sale only if something is known about one.
     """
     for each in DIMENSIONS:
-        wide = lookup(wide, tables[each.table].withColumnRenamed("name", each.column), [each.column], "left")
-    sold = F.col("sale_date").isNotNull() | F.col("price").isNotNull() | F.col("store").isNotNull()
-    presence = {PRODUCTS: F.lit(True), PURCHASES: F.lit(True), SALES: sold}
-    return wide.select("item_id", *FACT_COLUMNS, *(flag.alias(f"in_{fact}") for fact, flag in presence.items()))
+        wide = _with_member(wide, tables[each.table].withColumnRenamed("name", each.column), each.column)
+    presence = {PRODUCTS: F.lit(True), PURCHASES: F.lit(True), SALES: is_sold()}
+    keys = (name for name in ITEM if name in wide.columns)
+    return wide.select(*keys, *FACT_COLUMNS, *(flag.alias(f"in_{fact}") for fact, flag in presence.items()))
 
 
 def split_facts(items: DataFrame) -> dict[str, DataFrame]:
@@ -132,10 +142,10 @@ def gather_facts(tables: Tables) -> DataFrame:
 def merge_items(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Let each item of :func:`encode_items` wholly replace that of :func:`gather_facts`.
 
-    ``action`` says whether the item was ``kept``, ``updated`` or ``inserted``.
+    ``action`` says whether the item was ``kept``, ``updated`` or ``inserted``. Both sides need the ``ITEM`` columns.
     """
-    row = F.struct(*(name for name in incoming.columns if name != "item_id"))
-    old, new = existing.select(*ITEM, row.alias("old")), keyed(incoming).select(*ITEM, row.alias("new"))
+    row = F.struct(*(name for name in incoming.columns if name not in ITEM))
+    old, new = existing.select(*ITEM, row.alias("old")), incoming.select(*ITEM, row.alias("new"))
     action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
     merged = old.join(new, ITEM, "full").withColumn("row", F.coalesce("new", "old"))
     return merged.select("item_id", "row.*", action.alias("action"))
@@ -152,24 +162,28 @@ def mark_broken_links(fact: DataFrame, tables: Tables, products: DataFrame | Non
         linked = with_facts(fact, products.select("item_id", F.lit(True).alias("_has_item_id")))
         keys.insert(0, "item_id")
     for key, dimension in links.items():
-        linked = lookup(linked, dimension.select(key, F.lit(True).alias(f"_has_{key}")), [key], "left")
+        linked = _with_member(linked, dimension.select(key, F.lit(True).alias(f"_has_{key}")), key)
     reasons = (F.when(F.col(key).isNotNull() & F.col(f"_has_{key}").isNull(), f"unknown_{key}") for key in keys)
     return linked.select(*fact.columns, F.coalesce(*reasons).alias("reason"))
 
 
 def require_keys(tables: Tables, foreign: bool = False) -> None:
-    """Raise :class:`BrokenKeyError` if a primary key is null or repeated or, if asked, an id is in no dimension."""
-    keys = stack(
-        df.select(F.lit(name).alias("table"), F.col(PRIMARY_KEYS[name]).cast("string").alias("key"))
-        for name, df in tables.items()
-    )
-    bad_keys = keys.groupBy("table", "key").count().where(F.col("key").isNull() | (F.col("count") > 1))
-    faults = [bad_keys.select("table", F.lit("null_or_repeated_key").alias("reason"))]
-    if foreign:
-        for fact in FACTS:
-            faults.append(mark_broken_links(tables[fact], tables).select(F.lit(fact).alias("table"), "reason").dropna())
+    """Raise :class:`BrokenKeyError` if a primary key is null or repeated or, if asked, an id is in no dimension.
+
+    Keys and links are checked in one pass over each table.
+    """
+
+    def keys(name: str, df: DataFrame) -> DataFrame:
+        checked = mark_broken_links(df, tables) if foreign and name in FACTS else df.withColumn("reason", F.lit(None))
+        key = F.col(PRIMARY_KEYS[name]).cast("string")
+        return checked.select(F.lit(name).alias("table"), key.alias("key"), "reason")
+
+    bad_key = F.when(F.col("key").isNull() | (F.count("*") > 1), "null_or_repeated_key")
+    links = (f"unknown_{each.key}" for each in DIMENSIONS)
+    reason = F.coalesce(bad_key, *(F.when(F.bool_or(F.col("reason") == link), link) for link in links)).alias("reason")
+    faults = stack(keys(name, df) for name, df in tables.items()).groupBy("table", "key").agg(reason)
     # One row per table and kind of fault.
-    found = stack(faults).groupBy("table", "reason").count().collect()
+    found = faults.dropna(subset="reason").groupBy("table", "reason").count().collect()
     if found:
         raise BrokenKeyError("; ".join(f"{table}: {count} x {reason}" for table, reason, count in sorted(found)))
 

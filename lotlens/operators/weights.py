@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.values import finite, holds, total
-from lotlens.operators.archive import named_photos
+from lotlens.operators.archive import named_files
 from lotlens.operators.distributions import count_bins, exact_quantiles, fill_bins, with_range
 from lotlens.operators.joins import lookup, lookup_group, stack
 from lotlens.operators.records import distinct_records, fix_negative_values
@@ -32,9 +32,14 @@ def flag_anomalies(records: DataFrame, by: str = "fruit_type", k: float = 1.5) -
 
 
 def attach_photos(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``content``, the bytes of each record's ``photo_path``. Only photos that a record names leave the scan."""
-    attached = lookup(records, named_photos(files, records), ["photo_path"], "left", spread_by=["record_id"])
-    return attached.select(*records.columns, "content")
+    """Add ``content``, the bytes of each record's ``photo_path``.
+
+    Photos that no record names are dropped where they are read, and the others cross one shuffle. Records without a
+    photo bypass it, and adaptive execution splits those of a photo that very many share.
+    """
+    photos = named_files(files, records).select(F.col("path").alias("photo_path"), "content")
+    attached = records.dropna(subset="photo_path").join(photos.hint("merge"), "photo_path", "left")
+    return stack([records.where(F.col("photo_path").isNull()), attached])
 
 
 def histogram_by_type(records: DataFrame, bins: int = 50) -> DataFrame:

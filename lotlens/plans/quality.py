@@ -9,7 +9,7 @@ from lotlens.operators.joins import stack
 from lotlens.session import materialize
 from lotlens.sources.folders import read_photo_files
 from lotlens.sources.output import Output
-from lotlens.sources.tables import SCHEMAS, has_table, read_table
+from lotlens.sources.tables import SCHEMAS, SourceTables, has_table, read_table, table_path
 
 
 def _records(spark: SparkSession, source: str) -> DataFrame:
@@ -19,7 +19,7 @@ def _records(spark: SparkSession, source: str) -> DataFrame:
 def table_shapes(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows and columns of every table in the source, to check a delivery against what was announced."""
     present = (name for name in SCHEMAS if has_table(spark, source, name))
-    shapes = {name: profiling.table_shape(read_table(spark, source, name)) for name in present}
+    shapes = {name: profiling.table_shape(spark.read.parquet(table_path(source, name))) for name in present}
     return stack(shape.select(F.lit(name).alias("table_name"), "*") for name, shape in shapes.items())
 
 
@@ -43,6 +43,16 @@ def duplicate_records(spark: SparkSession, source: str) -> DataFrame:
     return records.find_duplicates(_records(spark, source))
 
 
+def audit_trade_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """List what is still wrong after cleaning: missing values, impossible amounts and dates, and unknown names.
+
+    Stores the ``findings`` with their faulty values, to be corrected before loading.
+    """
+    items = records.current_records(_records(spark, source), records.TRADE_COLUMNS)
+    findings = records.find_faults(items, SourceTables(spark, source))
+    return Output(spark, output).table("findings", findings).drop("value")
+
+
 def daily_tonnage(spark: SparkSession, source: str) -> DataFrame:
     """Add up the tonnes delivered on each day, counting every item once by its current record."""
     return records.tonnage_by_day(records.current_records(_records(spark, source), ["sale_date", "weight"]))

@@ -38,7 +38,7 @@ def etl_json_to_star(spark: SparkSession, source: str, output: str | None = None
         }
     )["dimension_members"]
     dimensions = star.dimension_tables(members)
-    written = out.csvs(dimensions | star.split_facts(materialize(star.encode_items(items, dimensions))))
+    written = out.csvs(dimensions | star.split_facts(star.encode_items(items, dimensions)))
     star.require_keys(written, foreign=True)
     return _item_rows(star.gather_facts(written))
 
@@ -113,7 +113,7 @@ def upsert_warehouse(spark: SparkSession, source: str, output: str | None = None
     out = Output(spark, output).apart_from(source)
     raw = read_table(spark, source, "trade_records")
     dimensions = out.tables(star.dimension_tables(_extended_members(spark, source)))
-    incoming = star.encode_items(records.current_records(raw, records.TRADE_COLUMNS), dimensions)
+    incoming = star.encode_items(records.current_records(raw, records.TRADE_COLUMNS, joinable=True), dimensions)
     merged = materialize(star.merge_items(star.gather_facts(SourceTables(spark, source)), incoming))
     written = out.tables(star.split_facts(merged) | {"rejected_records": records.unidentified_records(raw)})
     star.require_keys({fact: written[fact] for fact in star.FACTS})

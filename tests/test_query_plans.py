@@ -6,9 +6,9 @@ import re
 
 import pytest
 
-from lotlens.operators import archive
-from lotlens.plans import catalog, dashboard, quality, scores
-from lotlens.sources.tables import read_table
+from lotlens.operators import archive, records, star, weights
+from lotlens.plans import catalog, dashboard, quality, scores, warehouse
+from lotlens.sources.tables import SourceTables, read_table
 
 
 def plan_of(df) -> str:
@@ -48,13 +48,14 @@ def test_only_the_needed_columns_are_read(spark, tiny):
     assert "remark" not in columns_read(quality.duplicate_records(spark, tiny))
 
 
-def test_a_few_chosen_paths_reach_the_scan_and_many_are_only_joined(spark, tiny, monkeypatch):
+def test_chosen_paths_reach_the_scan_singly_or_as_folder_ranges(spark, tiny, monkeypatch):
     files = read_table(spark, tiny, "photo_files")
     chosen = files.select("path").orderBy("path").limit(25)
     filtered = archive.with_content(chosen, files)
     monkeypatch.setattr(archive, "_MAX_FILTER_PATHS", 24)
     joined = archive.with_content(chosen, files)
     assert "In(path" in plan_of(filtered) and "In(path" not in plan_of(joined)
+    assert "GreaterThanOrEqual(path" in plan_of(joined)
     assert sorted(filtered.collect()) == sorted(joined.collect()) == sorted(files.collect())[:25]
 
 
@@ -69,3 +70,28 @@ def test_top_rows_are_limited_before_the_shuffle(spark, tiny, job):
 
 def test_latest_records_are_reduced_before_the_shuffle(spark, tiny):
     assert "partial_max_by" in plan_of(quality.daily_tonnage(spark, tiny))
+
+
+def test_a_date_range_prunes_the_months_of_the_published_sales(spark, tiny, output):
+    warehouse.load_warehouse(spark, tiny, output)
+    found = dashboard.sales_between(spark, output)
+    assert re.search(r"PartitionFilters: .*sale_month#\d+ >= 2024-03-01", plan_of(found))
+    in_range = "sale_date BETWEEN '2024-03-15' AND '2024-04-15'"
+    assert found.count() == read_table(spark, output, "sale_facts").where(in_range).count() > 0
+
+
+def test_the_merge_shuffles_the_records_once(spark, tiny):
+    tables = SourceTables(spark, tiny)
+    current = records.current_records(tables["trade_records"], records.TRADE_COLUMNS, joinable=True)
+    merged = star.merge_items(star.gather_facts(tables), star.encode_items(current, tables))
+    assert plan_of(merged).count("hashpartitioning") == 2
+
+
+def test_photos_are_filtered_before_their_only_shuffle(spark, small, as_if_large):
+    files = read_table(spark, small, "photo_files")
+    named = files.selectExpr("path AS photo_path").where("crc32(photo_path) % 20 = 0")
+    assert named.count() == archive.named_files(files, named).count() < files.count() / 10
+    nodes = re.findall(r"^\(\d+\) (\w+).*\n(.*content#.*)", plan_of(weights.attach_photos(named, files)), re.MULTILINE)
+    assert [name for name, _ in nodes if "Join" in name or "Exchange" in name] == ["Exchange"]
+    assert "LeftSemi" in plan_of(archive.named_files(files, named))
+    assert not re.search(r"Exchange\n.*content#", plan_of(archive.named_files(files, named)))
