@@ -4,8 +4,8 @@ Pixel vectors are far larger than the photos they come from, so models take a re
 the vectors exist only inside a task, a few at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,15 @@ _CHUNK_ROWS = 4096
 
 @dataclass(frozen=True)
 class Features:
-    """``matrix`` turns a batch that has ``columns`` into a new array of ``width`` values per row."""
+    """``matrix`` turns a batch that has ``columns`` into a new array of ``width`` values per row.
+
+    ``binned`` says that the values are bytes that number the bins of a tree's histograms.
+    """
 
     columns: tuple[str, ...]
     width: int
     matrix: Callable[[pa.RecordBatch | pa.Table], np.ndarray]
+    binned: bool = False
 
     def chunks(
         self, batches: Iterable[pa.RecordBatch], rows: int | None = None
@@ -71,13 +75,19 @@ def pixel_features(size: int) -> Features:
 
 def binned_pixel_features(size: int) -> Features:
     """The values of :func:`pixel_features` as the numbers of equal-width bins, which is all that trees need."""
-    return image_features(lambda image: pixels.resize_bilinear(image, size, 256 // BINS), 3 * size * size, np.uint8)
+    bins = image_features(lambda image: pixels.resize_bilinear(image, size, 256 // BINS), 3 * size * size, np.uint8)
+    return replace(bins, binned=True)
 
 
 def transform(
-    rows: DataFrame, features: Features, apply: Callable[[np.ndarray], np.ndarray], column: str, keep: bool = False
+    rows: DataFrame,
+    features: Features,
+    apply: Callable[..., np.ndarray],
+    column: str,
+    keep: bool = False,
+    given: Sequence[str] = (),
 ) -> DataFrame:
-    """Add an array ``column``, given as DDL, that ``apply`` computes from the matrix.
+    """Add an array ``column``, given as DDL, that ``apply`` computes from the matrix and the ``given`` columns.
 
     The features' own columns are dropped unless ``keep`` is set.
     """
@@ -87,7 +97,7 @@ def transform(
 
     def apply_to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, matrix in features.chunks(batches):
-            result = apply(matrix)
+            result = apply(matrix, *(part[name].to_numpy() for name in given))
             offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
             arrays = pa.ListArray.from_arrays(offsets, pa.array(result.ravel(), kind.value_type), type=kind)
             yield pa.record_batch([*(part[name] for name in names), arrays], names=[*names, added.name])

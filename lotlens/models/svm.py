@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.values import lottery
 from lotlens.models.features import Features, transform
-from lotlens.models.tensors import Tensors, sum_over_tasks, tensors_from_table, tensors_to_table
+from lotlens.models.tensors import NotSettledError, Tensors, sum_over_tasks, tensors_from_table, tensors_to_table
 
-_MAX_PASSES = 30
 _ROWS_PER_TASK = 1024
 
 
@@ -58,13 +57,17 @@ def fit_kernel_svm(
     c: float = 1.0,
     n_landmarks: int = 256,
     tolerance: float = 0.01,
+    max_passes: int = 60,
     seed: int = 42,
 ) -> KernelMachine:
     """Fit to the rows' ``label``, with gamma = 1 / (number of features * variance of all feature values).
 
-    Passes stop once one improves the objective by less than ``tolerance`` of its value.
+    Passes stop once one improves the objective by less than ``tolerance`` of its value. If ``max_passes`` do not get
+    there, the fit fails. Without rows, the machine predicts label 0.
     """
     tasks = -(-rows.count() // _ROWS_PER_TASK)
+    if not tasks:
+        return KernelMachine(1.0, np.zeros((0, features.width)), np.zeros((1, 1)))
     drawn = rows.orderBy(lottery(key, seed, "landmarks"), key).limit(n_landmarks)
     landmarks = features.matrix(drawn.select(*features.columns).toArrow()).astype(np.float64)
     rows = rows.select("label", *features.columns)
@@ -91,7 +94,7 @@ def fit_kernel_svm(
 
     best = weights = np.zeros((size, n_classes))
     lowest = np.inf
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         sums = measure(weights)
         objective = np.sum(weights * (ridge @ weights)) / 2 + c * sums["loss"]
         settled = abs(lowest - objective) <= tolerance * objective + 1e-9
@@ -102,8 +105,8 @@ def fit_kernel_svm(
         else:
             weights = (best + weights) / 2
         if settled:
-            break
-    return KernelMachine(gamma, landmarks, whitening @ best)
+            return KernelMachine(gamma, landmarks, whitening @ best)
+    raise NotSettledError(f"the kernel machine had not settled after {max_passes} passes")
 
 
 def _scaled_gamma(rows: DataFrame, features: Features, tasks: int) -> float:

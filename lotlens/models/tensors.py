@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotlens.session import core_count
-
 Tensors = Mapping[str, np.ndarray]
 
 _BLOCKS = pa.schema(
@@ -27,6 +25,10 @@ _COLLECT_BYTES = 64 << 20
 _FAN_IN = 32
 
 
+class NotSettledError(RuntimeError):
+    """An iterative fit used up its passes before it met its goal."""
+
+
 def sum_over_tasks(
     rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], Iterable[Tensors]], n_bytes: int, tasks: int
 ) -> dict[str, np.ndarray]:
@@ -50,7 +52,7 @@ def sum_over_tasks(
         total = sum(np.frombuffer(data.as_buffer(), same["dtype"][0].as_py()) for data in same["data"])
         return same.slice(0, 1).set_column(same.column_names.index("data"), "data", pa.array([total.tobytes()]))
 
-    tasks = max(min(tasks, core_count(rows)), 1)
+    tasks = max(tasks, 1)
     blocks = rows.coalesce(tasks).mapInArrow(sum_in_task, from_arrow_schema(_BLOCKS)).withColumn(
         "task", F.spark_partition_id()
     )

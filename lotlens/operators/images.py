@@ -1,7 +1,8 @@
 """Tables of photos to pixels, vectors and colours.
 
 A photo is a row with either ``content``, the bytes of its file, or ``height``, ``width`` and ``rgb``, as
-:func:`decode_images` leaves them. Each operator decodes and measures in one pass and carries the other columns along.
+:func:`decode_images` and :func:`model_inputs` leave them. Each operator decodes and measures in one pass and carries
+the other columns along.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -38,7 +39,8 @@ def batch_images(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray | Valu
     else:
         for height, width, rgb in zip(batch["height"].to_pylist(), batch["width"].to_pylist(), batch["rgb"]):
             if rgb.is_valid:
-                yield np.frombuffer(rgb.as_buffer(), np.uint8).reshape(height, width, 3)
+                kind = np.uint8 if rgb.as_buffer().size == 3 * height * width else np.float32
+                yield np.frombuffer(rgb.as_buffer(), kind).reshape(height, width, 3)
             else:
                 yield ValueError("no pixels")
 
@@ -73,6 +75,8 @@ def map_images(
 
 
 def _n_bytes(value: object) -> int:
+    if isinstance(value, tuple):
+        return sum(map(_n_bytes, value))
     return len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 8)
 
 
@@ -97,6 +101,19 @@ def decode_images(photos: DataFrame) -> DataFrame:
     return decoded.withColumn("status", F.when(F.col("error").isNull(), F.col("status")).otherwise("unreadable"))
 
 
+def model_inputs(photos: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
+    """Decode for a model that reads its photos many times, keeping no more bytes than its input has.
+
+    A large photo becomes the floats of its bilinear resize, which resizing again leaves as they are. A small one keeps
+    its own pixels. Unreadable photos stay, with an ``error``.
+    """
+
+    def smaller(image: np.ndarray) -> tuple:
+        return _as_row(pixels.resize_bilinear(image, size) if image.size > 4 * 3 * size * size else image)
+
+    return map_images(photos, smaller, _DECODED_SCHEMA, keep_unreadable=True)
+
+
 def resize_images(photos: DataFrame, size: int, method: str) -> DataFrame:
     """Square images by ``nearest``, ``bilinear`` or ``bicubic`` resampling, with the size they had before.
 
@@ -129,10 +146,10 @@ def flatten_images(photos: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
     return map_images(photos, lambda image: _as_vector(pixels.resize_bilinear(image, size)), _VECTOR_SCHEMA)
 
 
-def mean_colors(photos: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
+def mean_colors(photos: DataFrame, size: int = MODEL_SIZE, keep_unreadable: bool = False) -> DataFrame:
     """The mean ``red``, ``green`` and ``blue`` of each photo's model input."""
     schema = ", ".join(f"{channel} double" for channel in CHANNELS)
-    return map_images(photos, lambda image: pixels.mean_color(image, size).tolist(), schema)
+    return map_images(photos, lambda image: pixels.mean_color(image, size).tolist(), schema, keep_unreadable)
 
 
 def subtract_background(colors: DataFrame, sample: DataFrame) -> DataFrame:
@@ -156,6 +173,17 @@ def image_colors(
     return map_images(photos, count, "colors array<int>, counts array<int>", keep_unreadable=True)
 
 
+def colors_at_levels(photos: DataFrame, levels: Sequence[int], size: int = PALETTE_SIZE) -> DataFrame:
+    """The rows of :func:`image_colors` after a nearest resize for each number of ``levels``, decoding a photo once."""
+
+    def count(image: np.ndarray) -> list:
+        return list(zip(*(pixels.count_colors(pixels.quantize(image, each), size) for each in levels)))
+
+    counted = map_images(photos, count, "colors array<array<int>>, counts array<array<int>>", keep_unreadable=True)
+    others = (name for name in counted.columns if name not in ("colors", "counts"))
+    return counted.select(*others, F.inline(F.arrays_zip(F.lit(list(levels)).alias("levels"), "colors", "counts")))
+
+
 def mask_palette(
     photos: DataFrame, palette: Sequence[int], levels: int = PALETTE_LEVELS, size: int = PALETTE_SIZE
 ) -> DataFrame:
@@ -185,12 +213,14 @@ def palette_filter(
     return chosen_values
 
 
-def palette_pixels(photos: DataFrame, palette: Sequence[int], keep: bool = True) -> DataFrame:
+def palette_pixels(
+    photos: DataFrame, palette: Sequence[int], keep: bool = True, levels: int = PALETTE_LEVELS
+) -> DataFrame:
     """Each photo's ragged ``vector`` of the ``n_kept`` pixels that :func:`palette_filter` leaves, with checksums.
 
     A photo that keeps none gets one black pixel.
     """
-    chosen_values = palette_filter(palette, keep)
+    chosen_values = palette_filter(palette, keep, levels)
 
     def measure(image: np.ndarray) -> tuple:
         levels = chosen_values(image)
@@ -199,9 +229,11 @@ def palette_pixels(photos: DataFrame, palette: Sequence[int], keep: bool = True)
     return map_images(photos, measure, f"n_kept int, {_VECTOR_SCHEMA}")
 
 
-def longest_palette_vector(photos: DataFrame, palette: Sequence[int], keep: bool = True) -> int:
+def longest_palette_vector(
+    photos: DataFrame, palette: Sequence[int], keep: bool = True, levels: int = PALETTE_LEVELS
+) -> int:
     """The length of the longest vector of :func:`palette_pixels`. Finding it again is cheaper than storing them."""
-    chosen_values = palette_filter(palette, keep)
+    chosen_values = palette_filter(palette, keep, levels)
     lengths = map_images(photos, lambda image: [len(chosen_values(image))], "length int")
     return lengths.agg(F.greatest(F.max("length"), F.lit(3))).first()[0]
 

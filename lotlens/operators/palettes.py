@@ -46,25 +46,29 @@ def palette_summary(palette: DataFrame, photos: DataFrame, levels: int) -> DataF
     )
 
 
-def coverage(photos: DataFrame, palette: DataFrame) -> DataFrame:
-    """For each readable photo, how many of its colours, and what share of its pixels, are in the palette."""
-    marked = lookup(
-        color_rows(photos), palette.select("color", F.lit(True).alias("listed")), ["color"], "left", ["path"]
-    )
-    return marked.groupBy("path").agg(
+def coverage(photos: DataFrame, palette: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each readable photo, how many of its colours, and what share of its pixels, are in the palette.
+
+    ``by`` names further columns of the photos to keep. Those that the palette has too select among several palettes.
+    """
+    on = [name for name in (*by, "color") if name in palette.columns]
+    listed = palette.select(*on, F.lit(True).alias("listed"))
+    marked = lookup(color_rows(photos), listed, on, "left", spread_by=["path"], costly=True)
+    return marked.groupBy(*by, "path").agg(
         F.count("*").cast("int").alias("n_colors"),
         F.count("listed").cast("int").alias("n_palette_colors"),
         (total(F.when(F.col("listed"), F.col("n_pixels"))) / F.sum("n_pixels")).alias("coverage"),
     )
 
 
-def coverage_summary(covered: DataFrame) -> DataFrame:
-    """The mean and exact 95th percentile of :func:`coverage`; zeros without photos.
+def coverage_summary(covered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of photos, and the mean and exact 95th percentile of their :func:`coverage`; zeros without photos.
 
     Photos of one size have at most one distinct coverage per pixel, which bounds the percentile's state.
     """
     figures = {"mean_coverage": F.avg("coverage"), "p95_coverage": F.percentile("coverage", 0.95)}
-    return covered.agg(*(F.coalesce(figure, F.lit(0.0)).alias(name) for name, figure in figures.items()))
+    zeroed = (F.coalesce(figure, F.lit(0.0)).alias(name) for name, figure in figures.items())
+    return covered.groupBy(*by).agg(F.count("*").alias("n_photos"), *zeroed)
 
 
 def shrinking_palette(photos: DataFrame) -> DataFrame:
@@ -144,7 +148,8 @@ def overlap_matrix(palettes: DataFrame) -> DataFrame:
 def detect_signatures(photos: DataFrame, exclusive: DataFrame) -> DataFrame:
     """For every photo, readable or not, ``matches``: the classes with an exclusive colour that it holds."""
     colors = photos.select("path", "class_name", F.posexplode_outer("colors").alias("position", "color"))
-    owned = lookup(colors, exclusive.withColumnRenamed("class_name", "owner"), ["color"], "left", spread_by=["path"])
+    owners = exclusive.withColumnRenamed("class_name", "owner")
+    owned = lookup(colors, owners, ["color"], "left", spread_by=["path"], costly=True)
     # Besides its matches, each photo keeps its first row, so that it has a result even without any.
     telling = owned.where(F.col("owner").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
     matched = telling.groupBy("path", "class_name").agg(F.sort_array(F.collect_set("owner")).alias("matches"))

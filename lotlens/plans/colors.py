@@ -2,10 +2,11 @@
 
 The background palette is the quantised colours that all exemplars share, which should be the tray. A class's
 signature is the exact colours that only its own palette has. Jobs that apply the background palette learn it anew,
-unless ``palette`` names the output folder of an earlier :func:`background_palette`.
+unless ``palette`` names the output folder of an earlier :func:`background_palette`, whose quantisation they then use.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from lotlens.functions import paths
 from lotlens.operators import archive, images, palettes
 from lotlens.operators.archive import ExemplarRules
 from lotlens.operators.images import PALETTE_LEVELS
+from lotlens.operators.joins import lookup
 from lotlens.plans.catalog import EXEMPLAR_RULES
 from lotlens.plans.imaging import all_photos, filed_photos
 from lotlens.session import collect_bounded, materialize
@@ -23,25 +25,43 @@ from lotlens.sources.output import Output
 _MAX_DETECTOR_COLUMNS = 10_000
 
 
+class Background(NamedTuple):
+    """The background palette as a list, for tasks to filter pixels with. Its number of ``levels`` bounds its length."""
+
+    colors: list[int]
+    levels: int
+
+
+def _exemplars(files: DataFrame, rules: ExemplarRules) -> DataFrame:
+    chosen = archive.choose_exemplars(archive.folder_hierarchy(files.select("path")), rules).drop("chosen_by")
+    return archive.with_content(chosen, all_photos(files))
+
+
 def _exemplar_colors(files: DataFrame, rules: ExemplarRules, resize: str | None = None, levels: int = 256) -> DataFrame:
-    exemplars = archive.choose_exemplars(archive.folder_hierarchy(files.select("path")), rules).drop("chosen_by")
-    return materialize(images.image_colors(archive.with_content(exemplars, all_photos(files)), resize, levels))
+    return materialize(images.image_colors(_exemplars(files, rules), resize, levels))
+
 
+def _quantised_exemplars(files: DataFrame, rules: ExemplarRules, levels: int = PALETTE_LEVELS) -> DataFrame:
+    return _exemplar_colors(files, rules, "nearest", levels)
 
-def _quantised_exemplars(files: DataFrame, rules: ExemplarRules) -> DataFrame:
-    return _exemplar_colors(files, rules, "nearest", PALETTE_LEVELS)
 
+def _palette_tables(palette: DataFrame, levels: int) -> dict[str, DataFrame]:
+    quantisation = palette.sparkSession.range(1).select(F.lit(levels).alias("levels"))
+    return {"background_palette": palette, "palette_levels": quantisation}
 
-def _background(files: DataFrame, rules: ExemplarRules, stored: str | None) -> DataFrame:
-    if stored:
-        return Output(files.sparkSession, stored).read("background_palette").distinct()
-    return palettes.common_palette(_quantised_exemplars(files, rules))
 
+def _background(files: DataFrame, rules: ExemplarRules, stored: str | None) -> tuple[DataFrame, int]:
+    if not stored:
+        return palettes.common_palette(_quantised_exemplars(files, rules)), PALETTE_LEVELS
+    folder = Output(files.sparkSession, stored)
+    levels = folder.read("palette_levels").first().levels if folder.has_table("palette_levels") else PALETTE_LEVELS
+    return folder.read("background_palette").distinct(), levels
 
-def background_colors(files: DataFrame, rules: ExemplarRules, stored: str | None) -> list[int]:
-    """The background palette as a list, for tasks to filter pixels with. Quantising bounds its length."""
-    rows = collect_bounded(_background(files, rules, stored), PALETTE_LEVELS**3, "background colours")
-    return [row.color for row in rows]
+
+def background_colors(files: DataFrame, rules: ExemplarRules, stored: str | None) -> Background:
+    """The palette that is ``stored`` in a folder, or else one learned from the exemplars."""
+    palette, levels = _background(files, rules, stored)
+    return Background([row.color for row in collect_bounded(palette, levels**3, "background colours")], levels)
 
 
 def photo_colors(spark: SparkSession, source: str, *, levels: int = PALETTE_LEVELS) -> DataFrame:
@@ -56,21 +76,52 @@ def approx_class_color_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def background_palette(
-    spark: SparkSession, source: str, output: str | None = None, *, rules: ExemplarRules = EXEMPLAR_RULES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    levels: int = PALETTE_LEVELS,
+    rules: ExemplarRules = EXEMPLAR_RULES,
 ) -> DataFrame:
     """Learn the background palette, and measure how much of the exemplars it covers.
 
-    Stores ``background_palette`` and ``unreadable_exemplars``.
+    Stores ``background_palette``, its ``palette_levels`` and ``unreadable_exemplars``.
     """
-    exemplars = _quantised_exemplars(read_photo_files(spark, source), rules)
-    palette = Output(spark, output).tables(
-        {"background_palette": palettes.common_palette(exemplars), "unreadable_exemplars": images.unreadable(exemplars)}
-    )["background_palette"]
-    covered = palettes.coverage_summary(palettes.coverage(exemplars, palette)).select(F.struct("*"))
-    summary = palettes.palette_summary(palette, exemplars, PALETTE_LEVELS)
+    exemplars = _quantised_exemplars(read_photo_files(spark, source), rules, levels)
+    tables = _palette_tables(palettes.common_palette(exemplars), levels)
+    stored = Output(spark, output).tables(tables | {"unreadable_exemplars": images.unreadable(exemplars)})
+    palette = stored["background_palette"]
+    covered = palettes.coverage_summary(palettes.coverage(exemplars, palette)).drop("n_photos").select(F.struct("*"))
+    summary = palettes.palette_summary(palette, exemplars, levels)
     return summary.withColumn("covered", covered.scalar()).select(*summary.columns, "covered.*")
 
 
+def compare_background_levels(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    levels: Sequence[int] = (16, 32, 64),
+    rules: ExemplarRules = EXEMPLAR_RULES,
+) -> DataFrame:
+    """Learn the background palette at several quantisations, and measure what each would remove from every class.
+
+    Stores each palette in a subfolder ``levels-<n>``, which other jobs accept as their ``palette``.
+    """
+    files, out, levels = read_photo_files(spark, source), Output(spark, output), sorted(set(levels))
+    exemplars = materialize(images.colors_at_levels(_exemplars(files, rules), levels))
+    palette = materialize(palettes.common_palette(exemplars, ["levels"]))
+    for count in levels:
+        colors = palette.where(F.col("levels") == count).select("color")
+        Output(spark, out.path(f"levels-{count}")).tables(_palette_tables(colors, count))
+    by = ["levels", "class_name"]
+    covered = palettes.coverage(images.colors_at_levels(filed_photos(files), levels), palette, by)
+    sized = lookup(palettes.coverage_summary(covered, by), palette.groupBy("levels").count(), ["levels"], "left")
+    n_colors = F.coalesce("count", F.lit(0)).cast("int")
+    percent = (100.0 * n_colors / F.pow("levels", 3)).alias("percent_of_bins")
+    return sized.select(*by, "n_photos", n_colors.alias("n_colors"), percent, "mean_coverage", "p95_coverage")
+
+
 def intersection_trace(spark: SparkSession, source: str, *, rules: ExemplarRules = EXEMPLAR_RULES) -> DataFrame:
     """Show how the background palette shrinks with each exemplar, to find the photos that destroy it."""
     return palettes.shrinking_palette(_quantised_exemplars(read_photo_files(spark, source), rules))
@@ -81,8 +132,8 @@ def palette_coverage(
 ) -> DataFrame:
     """Measure how much of every readable photo the background palette would remove."""
     files = read_photo_files(spark, source)
-    photos = images.image_colors(all_photos(files), "nearest", PALETTE_LEVELS)
-    return palettes.coverage(photos, _background(files, rules, palette))
+    colors, levels = _background(files, rules, palette)
+    return palettes.coverage(images.image_colors(all_photos(files), "nearest", levels), colors)
 
 
 def mask_background(
@@ -98,7 +149,7 @@ def mask_background(
     Stores the images as ``masked_photos``, and returns each one's masked pixel count and MD5 digest.
     """
     files = read_photo_files(spark, source)
-    masked = images.mask_palette(all_photos(files), background_colors(files, rules, palette))
+    masked = images.mask_palette(all_photos(files), *background_colors(files, rules, palette))
     stored = Output(spark, output).bulky_table("masked_photos", masked.withColumn("digest", F.md5("rgb")))
     return stored.select("path", "n_masked", "digest")
 
@@ -117,9 +168,9 @@ def palette_pixel_vectors(
     Stores the vectors as ``palette_vectors``, and returns their lengths and checksums.
     """
     files = read_photo_files(spark, source)
-    photos, colors = filed_photos(files), background_colors(files, rules, palette)
-    length = images.longest_palette_vector(photos, colors, keep)
-    vectors = images.pad_vectors(images.palette_pixels(photos, colors, keep), length)
+    photos, (colors, levels) = filed_photos(files), background_colors(files, rules, palette)
+    length = images.longest_palette_vector(photos, colors, keep, levels)
+    vectors = images.pad_vectors(images.palette_pixels(photos, colors, keep, levels), length)
     stored = Output(spark, output).bulky_table("palette_vectors", vectors.withColumn("n_values", F.size("vector")))
     return stored.select("path", "class_name", "n_kept", "n_values", "total", "weighted_total")
 

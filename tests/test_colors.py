@@ -216,3 +216,18 @@ def test_detector_columns_survive_awkward_class_names(spark, tmp_path, output):
     detected = colors.color_signature_detection(spark, append_rows(spark, tmp_path, "photo_files", files), output)
     assert_same_rows(detected.select("class_name", "matches").collect(), [(name, [name]) for name in names])
     assert len(spark.read.csv(f"{output}/detector.csv", header=True).columns) == 6
+
+
+def test_compare_background_levels(spark, tiny, output):
+    images, expected, shares = readable_of(tiny), [], {}
+    for levels in (16, 32, 64):
+        codes = {path: packed(photos.nearest(image), 256 // levels) for path, image in images.items()}
+        palette = common(np.unique(codes[path]).tolist() for path in exemplars_of(tiny) if path in images)
+        shares[levels] = {path: np.isin(pixels, list(palette)).mean() for path, pixels in codes.items()}
+        for name in {class_of(path) for path in readable_of(tiny, filed=True)}:
+            own = [share for path, share in shares[levels].items() if class_of(path) == name]
+            figures = 100 * len(palette) / levels**3, np.mean(own), np.percentile(own, 95)
+            expected.append((levels, name, len(own), len(palette), *figures))
+    assert_same_rows(colors.compare_background_levels(spark, tiny, output).collect(), expected)
+    masked = colors.mask_background(spark, tiny, palette=f"{output}/levels-16")
+    assert {row.path: row.n_masked / 65536 for row in masked.collect()} == shares[16]

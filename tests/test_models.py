@@ -1,20 +1,23 @@
 """The models on data whose answers are known."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lotlens.functions import layers, trees
-from lotlens.models import search, tensors
+from lotlens.models import forest as forests
+from lotlens.models import network, search, tensors
 from lotlens.models.features import vector_features
 from lotlens.models.forest import Forest, ForestSetting, fit_forest
+from lotlens.models.network import Network, Rounds
 from lotlens.models.pca import Components, fit_pca
 from lotlens.models.svm import KernelMachine, fit_kernel_svm
+from lotlens.operators import joins
 from lotlens.sources.output import Output
 
-UNLIMITED = {"min_split": 2, "min_leaf": 1, "max_depth": np.inf}
-
 
 def frame(spark, x, labels=None):
     labels = np.zeros(len(x)) if labels is None else labels
@@ -89,73 +92,87 @@ def test_classifiers_fall_back_to_the_commonest_class(spark, width):
     assert [row.prediction for row in by_machine.unionByName(by_forest).collect()] == [1] * 60
 
 
-def test_a_split_is_the_purest_there_is():
-    random = np.random.default_rng(2)
-    x, labels = random.integers(trees.BINS, size=(80, 6), dtype=np.uint8), random.integers(4, size=80)
-    draws = random.poisson(1, (10, 80))
-    roots = trees.grow_trees(x, labels, draws, random, n_features=6, **UNLIMITED)[:10]
+def test_a_fit_that_has_not_settled_fails(spark):
+    x = np.random.default_rng(1).normal(size=(200, 100))
+    rows, features = frame(spark, x, x[:, 0] > 0), vector_features("x", 100)
+    with pytest.raises(tensors.NotSettledError):
+        fit_pca(rows, features, 5, max_passes=1)
+    with pytest.raises(tensors.NotSettledError):
+        fit_kernel_svm(rows, features, 2, "key", max_passes=1)
+
+
+def binned(width: int):
+    return replace(vector_features("x", width, np.uint8), binned=True)
+
+
+def all_nodes(forest) -> np.ndarray:
+    """Every node of the trees, wherever it is kept, without the fields that only say where."""
+    crown = forest.crown.nodes[forest.crown.nodes["feature"] != trees.BUD]
+    nodes = np.concatenate([crown, *(np.frombuffer(row.nodes, trees.NODE) for row in forest.cells.collect())])
+    nodes["left"], nodes["cut"][nodes["feature"] < 0] = 0, 0
+    return np.sort(nodes, order="key")
+
+
+def test_a_split_is_the_purest_that_leaves_enough_distinct_rows():
+    random, limits = np.random.default_rng(2), trees.Limits(6, 6, 2, 25, 1)
+    for _ in range(10):
+        x, labels = random.integers(trees.BINS, size=(80, 6), dtype=np.uint8), random.integers(4, size=80)
+        weights, root = random.integers(1, 4, 80), limits.sprout(np.ones(1, np.uint64), 0, 0, np.array([[80, 0, 4]]))
+        top = trees.finish(root, np.column_stack([0 * labels, range(80), labels, weights]), x, limits)[0]
+        purities = {}
+        for feature, cut in np.ndindex(6, trees.BINS):
+            if 25 <= (left := x[:, feature] <= cut).sum() <= 55:
+                sides = [np.bincount(labels[side], weights[side]) for side in (left, ~left)]
+                purities[feature, cut] = sum(side @ side / side.sum() for side in sides)
+        assert purities[top["feature"], top["cut"]] == pytest.approx(max(purities.values()))
 
-    def purity(left, weights):
-        sides = [np.bincount(labels[side], weights[side], 4) for side in (left, ~left)]
-        return sum(side @ side / side.sum() for side in sides if side.any())
 
-    for root, weights in zip(roots, draws):
-        best = max(purity(column <= cut, weights) for column in x.T for cut in range(trees.BINS))
-        assert purity(x[:, root["feature"]] <= root["cut"], weights) == pytest.approx(best)
+@pytest.mark.parametrize("width", [4095, 4096, 9000])
+def test_all_features_are_searched_for_the_one_telling_feature(spark, width):
+    x, labels = np.random.default_rng(5).integers(trees.BINS, size=(200, width), dtype=np.int8), np.arange(200) % 3
+    x[:, -7] = x[:, -7] // 4 + 10 * labels
+    setting = ForestSetting(trees=4, split_features="all")
+    nodes = all_nodes(fit_forest(frame(spark, x, labels), binned(width), 3, "key", setting))
+    assert sorted(nodes["feature"]) == [trees.LEAF] * 12 + [width - 7] * 8
 
 
-def test_tree_limits_hold_and_pruning_equals_growing_within_them():
+def test_the_forest_is_the_same_for_any_task_size_and_layout(spark, output, monkeypatch):
+    x, labels = rings(900, 6)
+    x[:300], labels[:300] = x[0], labels[0]
+    rows, features, unseen = frame(spark, x, labels), vector_features("x", 2), frame(spark, *rings(1000, 7))
+    setting = ForestSetting(trees=15, min_split=5, min_leaf=2)
+    whole = fit_forest(rows, features, 3, "key", setting, task_rows=1_000_000)
+    predictions = sorted(whole.predict(unseen, features, "key").collect())
+    assert np.mean([row.prediction == row.label for row in predictions]) > 0.93
+
+    monkeypatch.setattr(forests, "_CELL_ROWS", 200)
+    spread = fit_forest(rows.repartition(7), features, 3, "key", setting, task_rows=40)
+    nodes = all_nodes(spread)
+    assert len(spread.crown.nodes) > 5 * len(whole.crown.nodes) and np.array_equal(nodes, all_nodes(whole))
+    assert nodes["rows"].min() == 2 and nodes["rows"][nodes["feature"] >= 0].min() == 5
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    reloaded = Forest.from_tables(Output(spark, output).tables(spread.to_tables()))
+    assert sorted(reloaded.predict(unseen, features, "key").collect()) == predictions
+
+
+def test_a_pruned_forest_votes_like_one_grown_within_those_limits(spark):
     x, labels = rings(400, 3)
-    draws = np.random.default_rng(3).poisson(1, (5, 400))
-
-    def grow(**limits):
-        return trees.grow_trees(x, labels, draws, np.random.default_rng(4), n_features=1, **UNLIMITED | limits)
-
-    full, shallow, roots = grow(), grow(max_depth=4), np.arange(5)
-    pruned = trees.pruned_labels(full, 4, 2)[trees.find_leaves(full, roots, x)]
-    assert full["depth"].max() > shallow["depth"].max() == 4
-    assert np.array_equal(pruned, shallow["label"][trees.find_leaves(shallow, roots, x)])
-    assert len(set(trees.pruned_labels(full, np.inf, 1000)[trees.find_leaves(full, roots[:1], x)].ravel())) == 1
-    limited = grow(min_split=20, min_leaf=4)
-    assert limited["rows"].min() >= 4 and limited["rows"][limited["feature"] >= 0].min() >= 20
-
-
-def test_trees_find_the_few_telling_features_among_very_many():
-    random = np.random.default_rng(5)
-    x, labels = random.integers(trees.BINS, size=(120, 9000), dtype=np.uint8), random.integers(2, size=120)
-    x[:, 8990:] = x[:, 8990:] // 2 + 16 * labels[:, None]
-    nodes = trees.grow_trees(x, labels, np.ones((3, 120)), random, n_features=9000, **UNLIMITED)
-    assert len(nodes) == 9 and (nodes["feature"][:3] >= 8990).all()
-
-
-@pytest.mark.parametrize("cell_rows", [None, 300])
-def test_the_forest_learns_rings_and_reloads(spark, output, cell_rows):
-    x, labels = rings(1800, 6)
-    x[:600], labels[:600] = x[0], labels[0]
-    features, unseen = vector_features("x", 2), frame(spark, *rings(4000, 7))
-    forest = fit_forest(frame(spark, x, labels), features, 3, "key", ForestSetting(trees=70), cell_rows=cell_rows)
-    held = [np.frombuffer(row.nodes, trees.NODE)["rows"][0] for row in forest.cells.collect()]
-    assert sum(held) == 3 * 1800 and max(held) <= 1.25 * (cell_rows or 1800)
-    predictions = forest.predict(unseen, features, "key")
-    assert predictions.count() == 4000 and accuracy(predictions) > 0.96
-    reloaded = Forest.from_tables(Output(spark, output).tables(forest.to_tables()))
-    assert sorted(reloaded.predict(unseen, features, "key").collect()) == sorted(predictions.collect())
-
-
-def test_the_forest_ignores_how_rows_are_laid_out(spark):
-    rows, features = frame(spark, *rings(300, 8)), vector_features("x", 2)
-    first, second = (fit_forest(df, features, 3, "key", ForestSetting(trees=25)) for df in (rows, rows.orderBy("x")))
-    assert first.cells.collect() == second.cells.collect()
-
-
-@pytest.mark.parametrize("cell_rows", [None, 250])
-def test_cross_validation_judges_on_held_out_rows(spark, cell_rows):
+    rows, small = frame(spark, (5 * x + 16).astype(np.int8), labels), ForestSetting(trees=5, max_depth=4, min_split=30)
+    full, limited = (fit_forest(rows, binned(2), 3, "key", setting) for setting in (ForestSetting(trees=9), small))
+    assert all_nodes(full)["depth"].max() > all_nodes(limited)["depth"].max() == 4
+    voters = rows.withColumn("fold", F.lit(0))
+    first, second = (sorted(forest.vote(voters, binned(2), "key", [small]).collect()) for forest in (full, limited))
+    assert first == second
+
+
+def test_cross_validation_judges_on_held_out_rows(spark):
     (family,) = search.families(search.setting_grid(trees=(25,), max_depth=(1, 0)))
     x, labels = rings(600, 9)
 
     def accuracies(labels):
         rows = frame(spark, x, labels).withColumn("fold", F.col("key") % 3)
-        results = search.cross_validate(rows, vector_features("x", 2), 3, "key", family, 3, cell_rows=cell_rows)
+        results = search.cross_validate(rows, vector_features("x", 2), 3, "key", family, 3)
         return dict(results.select("max_depth", "cv_accuracy").collect())
 
     learned = accuracies(labels)
@@ -163,6 +180,21 @@ def test_cross_validation_judges_on_held_out_rows(spark, cell_rows):
     assert accuracies(np.random.default_rng(9).permutation(labels))[0] < 0.42
 
 
+def test_an_epoch_uses_each_photo_once_however_the_rows_are_laid_out(spark, monkeypatch):
+    monkeypatch.setattr(network, "SHARD_ROWS", 10)
+    rows = [(n, n % 3, 1, 1, bytes([n, 80 * (n % 3), 0])) for n in range(70)]
+    photos = spark.createDataFrame(rows, "key int, label int, height int, width int, rgb binary")
+    start, trained = Network.untrained(3, input_pool=8), []
+    for parallelism in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        rounds = Rounds.deal(photos.repartition(parallelism), "key", round_rows=30)
+        trained.append(start.after_epoch(rounds, 0.1, seed=1).weights)
+    assert (rounds.n_rounds, rounds.n_shards) == (3, 3)
+    assert sorted(row.rgb[0] for number in range(3) for row in rounds.shards(number).collect()) == list(range(70))
+    assert all(np.array_equal(trained[0][name], trained[1][name]) for name in start.weights)
+    assert not np.allclose(trained[0]["conv1_kernel"], start.weights["conv1_kernel"])
+
+
 @pytest.mark.parametrize("dense", [False, True])
 def test_gradients_match_finite_differences(dense):
     random = np.random.default_rng(10)

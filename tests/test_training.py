@@ -1,5 +1,7 @@
 """The training jobs on the supplied photos: held-out accuracy, stored models, resuming, and no leaks."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from lotlens.models.features import binned_pixel_features, pixel_features, vecto
 from lotlens.models.forest import Forest
 from lotlens.models.network import Network
 from lotlens.models.pca import Components
-from lotlens.plans import catalog, classifiers, imaging, networks, recognition
+from lotlens.models.tensors import NotSettledError
+from lotlens.operators import images
+from lotlens.plans import catalog, classifiers, colors, experiment, imaging, networks, recognition
 from tests import photos
 from tests.comparing import assert_same_rows
 from tests.datasets import append_rows, stored
@@ -43,7 +47,6 @@ def assert_reloaded_network_agrees(spark, source, output, rows):
     ("job", "floor", "counts"),
     [
         (classifiers.mean_color_svm, 0.5, [None]),
-        (classifiers.palette_filtered_svm, 0.0, [None]),
         (classifiers.raw_pixel_forest, 0.7, [None]),
         (classifiers.pca_svm_classifier, 0.6, [14, 100, 200]),
         (classifiers.pca_forest_classifier, 0.6, [28, 90]),
@@ -60,6 +63,45 @@ def test_classifiers(spark, small, output, job, floor, counts):
         assert [line.f1 for line in lines if line.line == "accuracy"] == pytest.approx([held_out_accuracy(rows)])
 
 
+def test_the_palette_machine_learns_from_the_filtered_training_vectors(spark, tiny, output, monkeypatch):
+    inputs, fit_pca = {}, classifiers.fit_pca
+
+    def recording(rows, features, k):
+        table = rows.toArrow()
+        inputs.update(zip(table["path"].to_pylist(), features.matrix(table)))
+        return fit_pca(rows, features, k)
+
+    monkeypatch.setattr(classifiers, "fit_pca", recording)
+    rows = classifiers.palette_filtered_svm(spark, tiny).collect()
+    assert_covers_the_split(spark, tiny, rows)
+    assert set(inputs) == {row.path for row in rows if row.split == "train"}
+    colors.palette_pixel_vectors(spark, tiny, output)
+    vectors = stored(spark, output, "palette_vectors").toPandas().set_index("path")["vector"]
+    for path, seen in inputs.items():
+        assert np.allclose(seen, np.pad(vectors[path], (0, len(seen) - len(vectors[path]))))
+
+
+def test_a_large_photo_is_kept_only_as_the_model_input(spark):
+    image = np.random.default_rng(0).integers(256, size=(50, 70, 3))
+    files = spark.createDataFrame([(photos.encode_png(image),)], "content binary")
+    kept = images.model_inputs(files, 8).toArrow()
+    assert len(kept["rgb"][0].as_py()) == 8 * 8 * 3 * 4
+    assert np.array_equal(pixel_features(8).matrix(kept), pixel_features(8).matrix(files.toArrow()))
+
+
+@pytest.mark.parametrize(
+    "job", [classifiers.mean_color_svm, classifiers.knn_holdout_report, networks.train_transfer_classifier]
+)
+def test_one_pass_classifiers_store_no_pixels(spark, tiny, monkeypatch, job):
+    def stop_at_the_stored_columns(measured):
+        raise LookupError(*measured.columns)
+
+    monkeypatch.setattr(experiment, "materialize", stop_at_the_stored_columns)
+    with pytest.raises(LookupError) as stopped:
+        job(spark, tiny)
+    assert "path" in stopped.value.args and not {"rgb", "content"} & set(stopped.value.args)
+
+
 def test_knn_holdout_report(spark, small):
     assert classifiers.knn_holdout_report(spark, small).where("line = 'accuracy'").first().f1 > 0.5
 
@@ -80,15 +122,15 @@ def test_pixel_pca_variance(spark, request, output, scale):
 
 @pytest.mark.parametrize("job", [classifiers.pca_forest_search, classifiers.raw_pixel_forest_search])
 def test_a_search_saves_its_best_forest_and_resumes(spark, small, output, monkeypatch, job):
-    results = job(spark, small, output, grid=SMALL_GRID, size=64).collect()
+    results = job(spark, small, output, grid=SMALL_GRID, size=16).collect()
     (best,) = [row for row in results if row.is_best]
     assert len(results) == len(SMALL_GRID) and best.cv_accuracy == max(row.cv_accuracy for row in results)
     assert [row for row in results if row.test_accuracy is not None] == [best] and best.test_accuracy >= 0.6
 
     saved = stored(spark, output, "test_predictions")
-    rows, features = imaging.decode_photos(spark, small).join(saved, "path"), binned_pixel_features(64)
+    rows, features = imaging.decode_photos(spark, small).join(saved, "path"), binned_pixel_features(16)
     if job is classifiers.pca_forest_search:
-        rows = Components.from_table(stored(spark, output, "components")).project(rows, pixel_features(64))
+        rows = Components.from_table(stored(spark, output, "components")).project(rows, pixel_features(16))
         features = vector_features("scores", 90)
     forest = Forest.from_tables({name: stored(spark, output, name) for name in ("forest", "forest_cells")})
     names = dict(stored(spark, output, "labels").collect())
@@ -99,7 +141,7 @@ def test_a_search_saves_its_best_forest_and_resumes(spark, small, output, monkey
     validated, cross_validate = [], search.cross_validate
     monkeypatch.setattr(search, "cross_validate", lambda *args: validated.extend(args[4]) or cross_validate(*args))
     extra = search.setting_grid(trees=(25,), max_depth=(1,), min_leaf=(2,))
-    assert set(results) < set(job(spark, small, output, grid=SMALL_GRID + extra, size=64).collect())
+    assert set(results) < set(job(spark, small, output, grid=SMALL_GRID + extra, size=16).collect())
     assert validated == extra
 
 
@@ -118,17 +160,17 @@ def test_train_photo_network(spark, small, output):
 def test_training_resumes_from_the_latest_checkpoint(spark, tiny, output, monkeypatch):
     epochs, after_epoch = [], Network.after_epoch
 
-    def stop_once_in_epoch_four(network, shards, learning_rate, seed):
+    def stop_once_in_epoch_four(network, rounds, learning_rate, seed):
         epochs.append(seed)
         if epochs == [1, 2, 3, 4]:
             raise KeyboardInterrupt
-        return after_epoch(network, shards, learning_rate, seed)
+        return after_epoch(network, rounds, learning_rate, seed)
 
-    uninterrupted = networks.resume_network_training(spark, tiny).collect()
+    uninterrupted = networks.resume_network_training(spark, tiny, input_pool=4).collect()
     monkeypatch.setattr(Network, "after_epoch", stop_once_in_epoch_four)
     with pytest.raises(KeyboardInterrupt):
-        networks.resume_network_training(spark, tiny, output)
-    history = sorted(networks.resume_network_training(spark, tiny, output).collect())
+        networks.resume_network_training(spark, tiny, output, input_pool=4)
+    history = sorted(networks.resume_network_training(spark, tiny, output, input_pool=4).collect())
     assert epochs == [1, 2, 3, 4, 3, 4, 5, 6]
     assert [row[:2] for row in history] == [(1, 0), (2, 0), (3, 2), (4, 2), (5, 4), (6, 4)]
     assert history[-1].loss < history[0].loss
@@ -161,16 +203,67 @@ def test_fine_tune_backbone(spark, small, output):
     )
 
 
-@pytest.mark.parametrize(
-    "job", [
-        networks.train_photo_network,
-        networks.train_transfer_classifier,
-        classifiers.mean_color_svm,
-        classifiers.pca_svm_classifier,
-    ]
+def test_tuning_that_only_harms_fails(spark, tiny, monkeypatch):
+    monkeypatch.setattr(networks, "_TUNING_TRIES", 1)
+    with pytest.raises(NotSettledError, match="raised the training loss"):
+        networks.fine_tune_backbone(spark, tiny, epochs=1, learning_rate=50.0)
+
+
+def test_training_from_the_manifest_and_the_extract(spark, small, output):
+    rows = networks.train_from_photo_list(spark, small, output).collect()
+    contents = dict(stored(spark, small, "photo_files").select("path", "content").collect())
+    for name in ("manifest", "extract"):
+        used = [row for row in rows if (row.list_name, row.status) == (name, "used")]
+        assert len({bytes(contents[row.path]) for row in used}) == len(used)
+        assert held_out_accuracy(used) >= 0.8
+    assert_reloaded_network_agrees(spark, small, f"{output}/extract", used)
+
+
+def test_training_from_a_given_list_and_naming_one_photo(spark, tiny, tmp_path, output):
+    shades = {"a": 0, "b": 0, "c": 1, "d": 1, "e": 2, **{f"red{n}": 250 - n for n in range(3)}, "dark": 3}
+    files = [{"path": f"{name}.png", "content": photos.encode_png([[[red, 0, 0]]])} for name, red in shades.items()]
+    source = append_rows(spark, tmp_path, "photo_files", [*files, {"path": "torn.png", "content": b"made up"}])
+    listed = {"a": "Fig", "b": "Fig", "c": "Fig", "d": "fig", "torn": "Fig", "gone": "Fig", "dark": "Fig"}
+    listed |= {f"red{n}": "Cherry" for n in range(3)}
+    lines = [f"{name}.png,{fruit}" for name, fruit in [*listed.items(), ("e", "Fig"), ("e", "Cherry"), ("a", "Fig")]]
+    (tmp_path / "list.csv").write_text("\n".join(["photo_path,fruit_type", *lines]))
+    options = {"photo_list": f"{tmp_path}/list.csv", "model": tiny}
+    rows = networks.train_from_photo_list(spark, source, output, **options).collect()
+    unused = {"b": "copy", "c": "conflict", "d": "conflict", "e": "conflict", "torn": "unreadable", "gone": "missing"}
+    assert {row.path[:-4]: row.status for row in rows if row.split is None} == unused
+    assert sorted(row.split for row in rows if row.status == "used") == ["test"] + ["train"] * 4
+    (tmp_path / "new one.png").write_bytes(photos.encode_png([[[240, 0, 0]]]))
+    (named,) = recognition.classify_photo(spark, f"{tmp_path}/new one.png", model=f"{output}/given").collect()
+    assert (named.path, named.predicted) == ("new one.png", "Cherry")
+
+
+def quick_and_thorough(quick: dict, thorough: dict):
+    marked = [(case, ()) for case in quick.items()] + [(case, pytest.mark.thorough) for case in thorough.items()]
+    return [pytest.param(partial(job, **options), id=job.__name__, marks=marks) for (job, options), marks in marked]
+
+
+ONE_SETTING = {"size": 8, "grid": SMALL_GRID[:1]}
+EACH_MODEL = quick_and_thorough(
+    {
+        classifiers.pca_svm_classifier: {"size": 16, "counts": [5]},
+        classifiers.raw_pixel_forest: {"size": 16},
+        networks.train_photo_network: {"input_pool": 8, "epochs": 2},
+        networks.fine_tune_backbone: {"epochs": 1},
+    },
+    {
+        classifiers.mean_color_svm: {},
+        classifiers.palette_filtered_svm: {},
+        classifiers.pca_forest_classifier: {"size": 16, "counts": [5]},
+        classifiers.pca_forest_search: ONE_SETTING,
+        classifiers.raw_pixel_forest_search: ONE_SETTING,
+        networks.resume_network_training: {"input_pool": 8, "epochs": 2},
+        networks.train_transfer_classifier: {},
+    },
 )
-@pytest.mark.thorough
-def test_test_photos_do_not_influence_the_model(spark, tiny, tmp_path, job):
+
+
+@pytest.mark.parametrize("job", EACH_MODEL)
+def test_test_photos_do_not_influence_the_model(spark, tiny, tmp_path, output, job):
     held_out = {row.path for row in catalog.stratified_split(spark, tiny).where("split = 'test'").collect()}
     blank = {"content": photos.encode_png([[[255, 0, 255]]])}
     files = [
@@ -178,10 +271,29 @@ def test_test_photos_do_not_influence_the_model(spark, tiny, tmp_path, job):
     ]
     altered = append_rows(spark, tmp_path, "photo_files", files)
     append_rows(spark, tmp_path, "network_weights", stored(spark, tiny, "network_weights").collect())
-    assert_same_rows(
-        *(
-            job(spark, source).where("split = 'train'").drop("threshold", "automatic").collect()
-            for source in (tiny, altered)
-        ),
-        1e-4,
-    )
+    if job.func is classifiers.palette_filtered_svm:
+        # The palette is learned from the exemplars, whichever side of the split they are on.
+        colors.background_palette(spark, tiny, output)
+        job = partial(job, palette=output)
+
+    def on_training_rows(source):
+        from_test_rows = "threshold", "automatic", "n_photos", "val_loss", "val_accuracy", "test_accuracy"
+        result = job(spark, source).drop(*from_test_rows)
+        return (result.where("split = 'train'") if "split" in result.columns else result).collect()
+
+    assert_same_rows(on_training_rows(tiny), on_training_rows(altered), 1e-4)
+
+
+@pytest.mark.parametrize("job", EACH_MODEL)
+def test_no_photos_give_no_predictions_and_null_figures(spark, empty, job):
+    result = job(spark, empty)
+    figures = [name for name in result.columns if name.endswith(("loss", "accuracy"))]
+    rows = result.select(figures or "path").collect()
+    assert bool(rows) == bool(figures) and all(value is None for row in rows for value in row)
+
+
+def test_a_third_of_the_photos_may_be_copies_of_one(spark, rough, as_if_large):
+    rows = classifiers.raw_pixel_forest(spark, rough, size=8).collect()
+    contents, predicted = dict(stored(spark, rough, "photo_files").select("path", "content").collect()), {}
+    assert {row.path for row in rows} == set(readable_of(rough, filed=True))
+    assert all(predicted.setdefault(bytes(contents[row.path]), row.predicted) == row.predicted for row in rows)
