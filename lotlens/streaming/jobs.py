@@ -1,13 +1,12 @@
 """The streaming jobs. Each reads the files of a source table that it has not seen yet, and returns its current result.
 
 Run again with the same output folder, a job resumes from its checkpoint. With ``follow`` it keeps waiting for files.
-Rows count however late they come, so there is no watermark, and what must be remembered is kept in stored tables
-rather than in the executors' memory.
+Rows count however late they come, so there is no watermark. A micro-batch writes only what it changes.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions import softmax
@@ -15,20 +14,29 @@ from lotlens.functions.values import total
 from lotlens.operators import archive, documents, records
 from lotlens.operators.confidence import DEFAULT_THRESHOLD
 from lotlens.operators.joins import stack
-from lotlens.operators.ranking import latest
 from lotlens.plans.recognition import classify, load_network, load_threshold
-from lotlens.session import spread
+from lotlens.session import materialize, preferring, spread
 from lotlens.sources.output import Output
 from lotlens.sources.tables import stream_table
-from lotlens.streaming.tables import BatchLog, KeyedTable
+from lotlens.streaming.state import replacements
+from lotlens.streaming.tables import BatchLog, PartitionedTable
 
 FILES_PER_BATCH = 1000
 _BAND_GRAMS = 1e12
+# State that grows with the keys belongs on disk, and a batch should upload only its changes to it.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _consume(stream: DataFrame, out: Output, apply: Callable[[DataFrame, int], None], follow: bool) -> None:
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", out.path("checkpoint"))
-    (writer if follow else writer.trigger(availableNow=True)).start().awaitTermination()
+    with preferring(out.spark, _STATE_STORE):
+        query = (writer if follow else writer.trigger(availableNow=True)).start()
+    query.awaitTermination()
 
 
 def stream_json_upsert(
@@ -41,31 +49,28 @@ def stream_json_upsert(
 ) -> DataFrame:
     """Keep a table of current items up to date as JSON documents arrive, are resent or come late.
 
-    Maintains ``current_items`` and ``rejected_documents``.
+    Maintains ``rejected_documents`` and ``current_items``. That table is merged on reading: a batch adds the latest
+    of its own documents for each item, and :func:`lotlens.operators.documents.current_items` resolves them.
     """
     out = Output(spark, output)
     stream = stream_table(spark, source, "trade_docs", files_per_batch)
-
-    def as_items(parsed: DataFrame) -> DataFrame:
-        return documents.accepted_documents(parsed).withColumn("weight", F.abs("weight"))
-
     shape = documents.parse_documents(stream)
-    items = KeyedTable(spark, out.path("current_items"), as_items(shape).schema, ["item_id"], documents.DOCUMENT_ORDER)
+    items = BatchLog(spark, out.path("current_items"), documents.accepted_documents(shape).schema)
     rejected = BatchLog(spark, out.path("rejected_documents"), documents.rejected_documents(shape).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = documents.parse_documents(spread(batch, "doc_id")).persist()
         try:
             rejected.append(batch_id, documents.rejected_documents(parsed))
-            items.upsert(batch_id, as_items(parsed))
+            items.append(batch_id, documents.current_items(documents.accepted_documents(parsed)))
         finally:
             parsed.unpersist()
 
     _consume(stream, out, apply, follow)
-    return items.read().select("item_id", "doc_id", *records.TRADE_COLUMNS)
+    return documents.current_items(items.read()).select("item_id", "doc_id", *records.TRADE_COLUMNS)
 
 
-def _deliveries(items: DataFrame, sign: int) -> DataFrame:
+def _deliveries(items: DataFrame, sign: Column | int) -> DataFrame:
     """What the sold items add to the totals, or with a negative sign what they withdraw.
 
     Amounts are decimals, so that a withdrawal cancels exactly. Weights too large for one are kept apart, in a
@@ -78,6 +83,14 @@ def _deliveries(items: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _added_up(deliveries: DataFrame) -> DataFrame:
+    """Rows of the stored totals: the exact sums, those in ``tonnes``, and the ``month`` that they are filed under."""
+    sums = (F.sum(name).alias(name) for name in ("n_items", "amount"))
+    tonnes = F.col("amount").cast("double") * F.pow(_BAND_GRAMS, "band") / records.GRAMS_PER_TONNE
+    month = 100 * F.year("sale_date") + F.month("sale_date")
+    return deliveries.groupBy("sale_date", "store", "band").agg(*sums).withColumns({"tonnes": tonnes, "month": month})
+
+
 def stream_store_tonnage(
     spark: SparkSession,
     source: str,
@@ -88,31 +101,21 @@ def stream_store_tonnage(
 ) -> DataFrame:
     """Keep the tonnes delivered per day and store current while records, replays and corrections stream in.
 
-    A correction withdraws what its item added before. Maintains ``current_items`` and ``totals``, whose latest batch
-    holds all the totals.
+    A correction withdraws what its item added before. Maintains ``totals``, rewriting only the months that change.
     """
     out = Output(spark, output)
     arriving = stream_table(spark, source, "trade_records", files_per_batch)
     identified = records.identified_records(arriving, ["sale_date", "store", "weight"])
     stream = records.fix_negative_values(identified, "weight").drop("sign_fixed")
-    items = KeyedTable(spark, out.path("current_items"), stream.schema, ["item_id"], records.RECORD_ORDER)
-    totals = BatchLog(spark, out.path("totals"), _deliveries(stream, 1).schema)
+    totals = PartitionedTable(spark, out.path("totals"), _added_up(_deliveries(stream, 1)).schema, "month")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = items.upsert(batch_id, batch)
-        old = items.read(before=batch_id, matching=incoming)
-        new = latest(old.unionByName(incoming), ["item_id"], records.RECORD_ORDER)
-        terms = stack([totals.read(totals.batch_ids(before=batch_id)[-1:]), _deliveries(old, -1), _deliveries(new, 1)])
-        sums = terms.groupBy("sale_date", "store", "band").agg(
-            *(F.sum(name).alias(name) for name in ("n_items", "amount"))
-        )
-        totals.append(batch_id, sums.where(F.col("n_items") > 0))
+        sides = F.array(F.col("old").withField("sign", F.lit(-1)), F.col("new").withField("sign", F.lit(1)))
+        changes = materialize(_added_up(_deliveries(batch.select(F.inline(sides)), F.col("sign"))))
+        totals.update(batch_id, changes, lambda stored: _added_up(stack([stored, changes])).where("n_items > 0"))
 
-    _consume(stream, out, apply, follow)
-    grams = F.col("amount").cast("double") * F.pow(_BAND_GRAMS, "band")
-    return totals.read(totals.batch_ids()[-1:]).groupBy("sale_date", "store").agg(
-        F.sum("n_items").alias("n_items"), (total(grams) / records.GRAMS_PER_TONNE).alias("tonnes")
-    )
+    _consume(replacements(stream, ["item_id"], *records.RECORD_ORDER), out, apply, follow)
+    return totals.read().groupBy("sale_date", "store").agg(*(total(name).alias(name) for name in ("n_items", "tonnes")))
 
 
 def stream_review_queue(
@@ -126,8 +129,9 @@ def stream_review_queue(
 ) -> DataFrame:
     """Maintain the queue of photos that need review as model scores arrive and photos are scored again.
 
-    In the stored ``review_queue``, a photo that has left the queue keeps a row without a ``reason``, so that an
-    older score that comes late cannot put it back.
+    The stored ``review_queue`` holds exactly the queued rows. It is partitioned by ``queued_at``, the time of the batch
+    that added them, so a batch rewrites only what it removes rows from. Every photo's latest score is remembered apart
+    from the queue, so that an older one that comes late cannot put it back.
     """
     out = Output(spark, output)
     confidence = F.when(softmax.is_usable("probs"), softmax.confidence("probs"))
@@ -135,9 +139,17 @@ def stream_review_queue(
     stream = stream_table(spark, source, "photo_scores", files_per_batch).select(
         "model_tag", "path", "scored_at", "score_id", confidence.alias("confidence"), reason.alias("reason")
     )
-    queue = KeyedTable(spark, out.path("review_queue"), stream.schema, ["model_tag", "path"], ["scored_at", "score_id"])
-    _consume(stream, out, lambda batch, batch_id: queue.upsert(batch_id, batch), follow)
-    return queue.read().dropna(subset="reason").drop("scored_at")
+    stream, pair = stream.withColumn("queued_at", F.unix_millis(F.current_timestamp())), ["model_tag", "path"]
+    queue = PartitionedTable(spark, out.path("review_queue"), stream.schema, "queued_at")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changes = materialize(batch.where("old.reason IS NOT NULL OR new.reason IS NOT NULL"))
+        leaving, joining = (changes.select(f"{side}.*").dropna(subset="reason") for side in ("old", "new"))
+        touching = leaving.union(joining)
+        queue.update(batch_id, touching, lambda stored: stack([stored.join(leaving, pair, "anti"), joining]))
+
+    _consume(replacements(stream, pair, "scored_at", "score_id"), out, apply, follow)
+    return queue.read().drop("scored_at", "queued_at")
 
 
 def stream_photo_scoring(

@@ -1,20 +1,22 @@
 """Parquet tables that a stream updates from ``foreachBatch``.
 
-Each micro-batch writes a folder of its own, and nothing is changed afterwards. So a batch that Spark replays after a
-stop doubles nothing, and a reader never sees half of one.
+A batch that Spark replays after a stop doubles nothing. An update neither lists nor reads what it does not change, so
+its cost does not grow with the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotlens.operators.ranking import latest
-from lotlens.sources.storage import child_names, is_complete
+from lotlens.session import collect_bounded
+from lotlens.sources.storage import child_names, exists, is_complete
+
+_MAX_TOUCHED_PARTITIONS = 1_000_000
 
 
 class BatchLog:
-    """An append-only table with one ``batch=<id>`` folder per micro-batch."""
+    """An append-only table with one ``batch=<id>`` folder per micro-batch. A reader never sees half of one."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
         self.spark, self.location, self.schema = spark, location, schema
@@ -23,58 +25,60 @@ class BatchLog:
         """Store the batch's rows, unless an earlier attempt did, and return them as stored."""
         if not is_complete(self.spark, self._folder(batch_id)):
             rows.write.parquet(self._folder(batch_id), mode="overwrite")
-        return self.read([batch_id])
+        return _read(self.spark, self.schema, [self._folder(batch_id)])
 
-    def batch_ids(self, before: float = float("inf")) -> list[int]:
-        """The complete batches, in order. Batches are written one after another, so only the last can be partial."""
+    def read(self) -> DataFrame:
+        """The rows of all complete batches. Batches are written one after another, so only the last can be partial."""
         names = (name.removeprefix("batch=") for name in child_names(self.spark, self.location))
-        ids = sorted(int(name) for name in names if name.isdigit() and int(name) < before)
-        return ids if not ids or is_complete(self.spark, self._folder(ids[-1])) else ids[:-1]
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all complete ones."""
-        folders = [self._folder(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so that it drops joins with them.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = list(map(self._folder, sorted(int(name) for name in names if name.isdigit())))
+        complete = folders if folders and is_complete(self.spark, folders[-1]) else folders[:-1]
+        return _read(self.spark, self.schema, complete)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.location}/batch={batch_id}"
 
 
-class KeyedTable:
-    """The row with the greatest ``order`` for each key, however late it arrives.
+class PartitionedTable:
+    """A plain table, partitioned ``by`` an integer column, of which a micro-batch rewrites the partitions it touches.
 
-    An upsert writes only its own batch, under ``changes``. Every few batches these are folded into a new folder of
-    ``snapshots``; older folders are then never read again, and may be expired.
+    The new content is staged beside the table first. So a batch that is stopped while it replaces partitions is
+    finished from there when it is replayed, and is never applied twice.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        order: Sequence[str],
-        fold_every: int = 16,
-    ):
-        self.changes = BatchLog(spark, f"{location}/changes", schema)
-        self.snapshots = BatchLog(spark, f"{location}/snapshots", schema)
-        self.keys, self.order, self.fold_every = list(keys), order, fold_every
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add the batch, and return its latest row for each key."""
-        incoming = self.changes.append(batch_id, latest(rows, self.keys, self.order))
-        if (batch_id + 1) % self.fold_every == 0:
-            self.snapshots.append(batch_id, self.read(before=batch_id + 1))
-        return incoming
-
-    def read(self, before: float = float("inf"), matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as of an earlier batch; with ``matching``, only for the keys that it holds."""
-        snapshot = self.snapshots.batch_ids(before)[-1:]
-        later = [batch_id for batch_id in self.changes.batch_ids(before) if [batch_id] > snapshot]
-        rows = self.snapshots.read(snapshot).unionByName(self.changes.read(later))
-        if matching is not None:
-            rows = rows.join(matching, self.keys, "left_semi")
-        return latest(rows, self.keys, self.order) if len(snapshot + later) > 1 else rows
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, by: str):
+        self.spark, self.location, self.schema, self.by = spark, location, schema, by
+
+    def update(self, batch_id: int, touching: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that occur in ``touching`` by what ``merge`` makes of their stored rows."""
+        if not (touched := self._partitions(touching)):
+            return
+        staged, marker = f"{self.location}_staged/rows", f"{self.location}_staged/batch"
+        if not is_complete(self.spark, marker) or _read(self.spark, "id bigint", [marker]).first().id != batch_id:
+            folders = [folder for folder in map(self._folder, touched) if exists(self.spark, folder)]
+            merge(_read(self.spark, self.schema, folders, basePath=self.location)).write.parquet(staged, "overwrite")
+            self.spark.range(batch_id, batch_id + 1, numPartitions=1).write.parquet(marker, "overwrite")
+        self._publish(_read(self.spark, self.schema, [staged]), touched)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return _read(self.spark, self.schema, [self.location] * exists(self.spark, self.location))
+
+    def _publish(self, rows: DataFrame, touched: set[int]) -> None:
+        writer = rows.hint("rebalance", self.by).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location, "overwrite", self.by)
+        for emptied in touched - self._partitions(rows):
+            rows.drop(self.by).limit(0).write.parquet(self._folder(emptied), "overwrite")
+
+    def _partitions(self, rows: DataFrame) -> set[int]:
+        found = collect_bounded(rows.select(self.by).distinct(), _MAX_TOUCHED_PARTITIONS, "partitions")
+        return {partition for (partition,) in found}
+
+    def _folder(self, partition: int) -> str:
+        return f"{self.location}/{self.by}={partition}"
+
+
+def _read(spark: SparkSession, schema: StructType | str, folders: list[str], **options: str) -> DataFrame:
+    if not folders:
+        # The limit tells the optimizer that there are no rows, so that it drops joins with them.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders)

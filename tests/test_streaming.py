@@ -1,30 +1,37 @@
 """Streams give the batch answer for any order and batching, and survive being stopped in the middle of a batch."""
 
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timedelta
 from itertools import count
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from lotlens.plans import ingestion
-from lotlens.streaming import jobs, jobs_sql
-from lotlens.streaming.tables import BatchLog, KeyedTable
+from lotlens.streaming import jobs, jobs_sql, tables
+from lotlens.streaming.tables import BatchLog, PartitionedTable
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import append_rows
 
 
 @pytest.mark.parametrize("job", [jobs.stream_json_upsert, jobs.stream_store_tonnage, jobs.stream_review_queue])
-@pytest.mark.parametrize("failing_write", [2, 3])
-def test_a_stopped_stream_resumes(spark, rough, output, monkeypatch, job, failing_write):
-    append, writes = BatchLog.append, count(1)
+def test_a_stopped_stream_resumes(spark, rough, output, monkeypatch, job):
+    writes = count(1)
 
-    def append_then_fail(log, batch_id, rows):
-        written = append(log, batch_id, rows)
-        if next(writes) == failing_write:
-            raise OSError("stopped on purpose")
-        return written
+    def then_fail_once(write):
+        def failing(*arguments):
+            written = write(*arguments)
+            if next(writes) == 2:
+                raise OSError("stopped on purpose")
+            return written
 
-    monkeypatch.setattr(BatchLog, "append", append_then_fail)
+        return failing
+
+    monkeypatch.setattr(BatchLog, "append", then_fail_once(BatchLog.append))
+    monkeypatch.setattr(PartitionedTable, "_publish", then_fail_once(PartitionedTable._publish))
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         job(spark, rough, output, files_per_batch=1)
     assert_matches_sql(job(spark, rough, output, files_per_batch=1), getattr(jobs_sql, job.__name__.upper()), rough)
@@ -60,7 +67,9 @@ def test_a_late_old_score_does_not_requeue_a_photo(spark, tmp_path, output):
             "probs": probs,
         }
         source = append_rows(spark, tmp_path, "photo_scores", [score])
-        return [(row.score_id, row.reason) for row in jobs.stream_review_queue(spark, source, output).collect()]
+        returned = jobs.stream_review_queue(spark, source, output).select("score_id", "reason").collect()
+        assert spark.read.parquet(f"{output}/review_queue").select("score_id", "reason").collect() == returned
+        return returned
 
     assert deliver(1, 5, None) == [(1, "no_score")]
     assert deliver(2, 5, [0.5, 0.5]) == [(2, "low_confidence")]
@@ -68,13 +77,49 @@ def test_a_late_old_score_does_not_requeue_a_photo(spark, tmp_path, output):
     assert deliver(4, 6, [0.5, 0.5]) == []
 
 
-def test_a_keyed_table_folds_its_changes_and_ignores_partial_writes(spark, tmp_path):
-    schema = "key int, version int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"], fold_every=2)
-    for batch_id, rows in enumerate([[(1, 5), (2, 5)], [(1, 4), (3, 1)], [(2, 6), (2, 7)]]):
-        table.upsert(batch_id, spark.createDataFrame(rows, schema))
-    for partial in ("changes/batch=3", "snapshots/batch=3"):
-        (tmp_path / partial).mkdir()
-    assert table.snapshots.batch_ids() == [1]
-    assert dict(table.read().collect()) == {1: 5, 2: 7, 3: 1}
-    assert dict(table.read(before=1).collect()) == {1: 5, 2: 5}
+def test_a_log_ignores_replays_and_partial_writes(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    for batch_id in (0, 1, 1):
+        log.append(batch_id, spark.range(batch_id, batch_id + 1))
+    (tmp_path / "batch=2").mkdir()
+    assert sorted(row.id for row in log.read().collect()) == [0, 1]
+
+
+@pytest.mark.parametrize("n_batches", [5, pytest.param(40, marks=pytest.mark.thorough)])
+@pytest.mark.parametrize(
+    ("job", "table", "most"),
+    [
+        (jobs.stream_json_upsert, "trade_docs", 25),
+        (jobs.stream_store_tonnage, "trade_records", 2),
+        (jobs.stream_review_queue, "photo_scores", 45),
+    ],
+)
+def test_the_work_of_a_batch_does_not_grow(spark, tiny, tmp_path, output, monkeypatch, job, table, most, n_batches):
+    """Every delivery brings twenty new keys for a new month, and corrects five of the delivery before it."""
+    (folder := tmp_path / f"{table}.parquet").mkdir()
+    for batch in range(n_batches):
+        time, rows = datetime(2020, 1, 1) + timedelta(31 * batch), []
+        for key in range(20 * batch, 20 * batch + 25):
+            ids = dict.fromkeys(["doc_id", "record_id", "score_id"], 1000 * batch + key)
+            names = dict.fromkeys(["item_id", "path", "source_file"], f"k{key}") | {"model_tag": "m"}
+            times = {"received_at": time, "scored_at": time, "sale_date": time.date()}
+            rows.append(ids | names | times | {"body": f'{{"item_id": "k{key}"}}'})
+        pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(f"{tiny}/{table}.parquet")), folder / f"{batch}")
+        os.utime(folder / f"{batch}", (batch + 1, batch + 1))
+
+    rows_read, state_written, read, wait = [], [], tables._read, StreamingQuery.awaitTermination
+
+    def counting_read(*arguments, **options):
+        rows_read.append((stored := read(*arguments, **options)).count())
+        return stored
+
+    def recording_wait(query):
+        wait(query)
+        state_written.extend(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators)
+
+    monkeypatch.setattr(tables, "_read", counting_read)
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", recording_wait)
+    job(spark, str(tmp_path), output, files_per_batch=1)
+    *in_batches, in_the_end = rows_read
+    assert max(in_batches) == most < in_the_end / 2 and len(in_batches) >= n_batches
+    assert max(state_written, default=0) <= 2
