@@ -1,6 +1,8 @@
 """Jobs that judge the stored outputs of photo classifiers and decide which can be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.operators import confidence, distributions, evaluation
@@ -8,6 +10,7 @@ from lotlens.operators.confidence import DEFAULT_THRESHOLD
 from lotlens.operators.joins import lookup, stack
 from lotlens.operators.labels import label_table
 from lotlens.operators.profiling import preview
+from lotlens.operators.ranking import number_rows
 from lotlens.session import materialize, spread
 from lotlens.sources.output import Output
 from lotlens.sources.tables import read_table
@@ -107,10 +110,10 @@ def routing_summary(
     return confidence.project_volume(summary, monthly_photos)
 
 
-def _thresholds(scores: DataFrame, curves: DataFrame) -> DataFrame:
-    """Every model's best threshold, or the default where its curve has none."""
-    offers = stack([scores.select(*_MODEL), confidence.best_threshold(curves, _MODEL)])
-    return offers.groupBy(*_MODEL).agg(F.coalesce(F.max("threshold"), F.lit(DEFAULT_THRESHOLD)).alias("threshold"))
+def _thresholds(scores: DataFrame, curves: DataFrame, by: Sequence[str] = _MODEL) -> DataFrame:
+    """Every group's best threshold, or the default where its curve has none."""
+    offers = stack([scores.select(*by), confidence.best_threshold(curves, by)])
+    return offers.groupBy(*by).agg(F.coalesce(F.max("threshold"), F.lit(DEFAULT_THRESHOLD)).alias("threshold"))
 
 
 def _routed(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -125,14 +128,38 @@ def best_threshold_report(spark: SparkSession, source: str) -> DataFrame:
     return confidence.summarize_routing(routed, [*_MODEL, "threshold"])
 
 
-def tune_and_route(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def cross_validate_threshold(
+    spark: SparkSession, source: str, output: str | None = None, *, folds: int = 3
+) -> DataFrame:
+    """Judge each model's threshold on photos that it was not tuned on, to see what it automates and lets through.
+
+    Paths are dealt into folds in code point order, so all scores of a photo share a fold. Each fold is routed by the
+    threshold tuned on the others. Stores ``held_out_thresholds``.
+    """
+    judged = materialize(_judged(spark, source).select("score_id", *_MODEL, "path", "confidence", "correct"))
+    numbered = number_rows(judged.select("path").distinct(), ["path"])
+    dealt = numbered.select("path", ((F.col("place") - 1) % folds).cast("int").alias("fold"))
+    held_out, by = materialize(lookup(judged, dealt, ["path"], spread_by=["score_id"])), [*_MODEL, "fold"]
+    tuning = held_out.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))))
+    thresholds = _thresholds(held_out, confidence.sweep_thresholds(tuning, by), by)
+    routed = confidence.route(lookup(held_out, thresholds, by, spread_by=["score_id"]), F.col("threshold"))
+    n_tuning = F.sum("n").over(Window.partitionBy(*_MODEL)) - F.col("n")
+    figures = "threshold", "n", "n_automatic", "n_automatic_errors", "error_percent", "review_percent"
+    report = confidence.summarize_routing(routed, [*by, "threshold"]).select(*by, n_tuning.alias("n_tuning"), *figures)
+    return Output(spark, output).table("held_out_thresholds", report)
+
+
+def tune_and_route(
+    spark: SparkSession, source: str, output: str | None = None, *, tune_on: str | None = None
+) -> DataFrame:
     """Choose each model's best threshold, then send every one of its predictions to acceptance or to review.
 
+    With ``tune_on``, the thresholds come from the scores of that other source, so that the report is not flattered.
     Stores ``threshold_curves``, ``thresholds``, ``accepted``, ``review_queue`` and a ``routing_report``.
     """
     out = Output(spark, output)
     scores = _scores(spark, source)
-    curves = out.table("threshold_curves", threshold_sweep(spark, source))
+    curves = out.table("threshold_curves", threshold_sweep(spark, tune_on or source))
     routed = materialize(_routed(scores, out.table("thresholds", _thresholds(scores, curves))))
     out.tables(
         {
