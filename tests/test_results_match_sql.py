@@ -35,8 +35,24 @@ STATED = [
     for name, sql in vars(statements).items()
     if name[0].isupper() and hasattr(jobs, name.lower())
 ]
+ONE_OF_EACH_FAMILY = (
+    "training_extract",
+    "weight_review",
+    "upsert_warehouse",
+    "star_view",
+    "tune_and_route",
+    "duplicate_photos",
+    "stream_store_tonnage",
+)
 
 
 @pytest.mark.parametrize(("job", "sql"), STATED)
 def test_job_matches_its_sql(spark, source, job, sql):
     assert_matches_sql(job(spark, source), sql, source)
+
+
+@pytest.mark.parametrize("kind", ["rough", "empty"])
+@pytest.mark.parametrize(("job", "sql"), [case for case in STATED if case.id in ONE_OF_EACH_FAMILY])
+def test_each_family_takes_hot_keys_and_empty_tables_as_if_large(spark, request, as_if_large, job, sql, kind):
+    source = request.getfixturevalue(kind)
+    assert_matches_sql(job(spark, source), sql, source)
