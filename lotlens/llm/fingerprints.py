@@ -3,7 +3,9 @@
 A corpus has about as many windows as words, so they cross the shuffles in packed parcels instead of a row each.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -11,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lotlens.llm.text import run_starts, slices
@@ -19,8 +21,13 @@ from lotlens.session import core_count
 
 # The text that a task fingerprints at once, and the share of the corpus that one range of fingerprints stands for.
 CHUNK_BYTES = 4 << 20
+# The most parcels into which one chunk's worth of entries is split. More would leave only a few entries in each.
+MAX_FAN_OUT = 1 << 14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PARCELS = "settled boolean, target bigint, chunk bigint, entries binary"
+_PARCELS = "settled boolean, target bigint, sender bigint, entries binary"
+# Entries are columns of an array with these rows. Home is where the answers for the holder's chunk meet. The last two
+# rows are there only once an entry is settled as a repeat.
+_FINGERPRINT, _HOME, _ID, _PIECE, _SOURCE_ID, _SOURCE_PIECE = range(6)
 _SHARES = ("doc_id", "piece", "source_id", "source_piece", "n_shared")
 
 Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -58,12 +65,49 @@ def first_holders(texts: DataFrame, occurrences: Callable[[pa.Array], Occurrence
     to all its occurrences. A passage that a third of the corpus shares therefore makes no hot key.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_ranges = max(n_bytes // CHUNK_BYTES + 1, 4 * core_count(texts))
-    ask = partial(_ask, occurrences=occurrences, chunk_bytes=CHUNK_BYTES, range_width=2**64 // n_ranges)
+    post = _Post.between(max(n_bytes // CHUNK_BYTES + 1, 4 * core_count(texts)))
     # Sorting makes a repeated task cut the same chunks as its first attempt.
-    questions = texts.sortWithinPartitions("doc_id").mapInArrow(ask, _PARCELS)
-    answers = questions.groupBy("settled", "target").applyInArrow(_answer, "chunk bigint, entries binary")
-    return answers.groupBy("chunk").applyInArrow(_tally, ", ".join(f"{name} bigint" for name in _SHARES))
+    questions = texts.sortWithinPartitions("doc_id").mapInArrow(partial(_ask, occurrences, CHUNK_BYTES, post), _PARCELS)
+    answers = post.deliver(questions).applyInArrow(lambda parcels: _answer(parcels, post), _PARCELS)
+    return post.deliver(answers).applyInArrow(_tally, ", ".join(f"{name} bigint" for name in _SHARES))
+
+
+@dataclass(frozen=True)
+class _Post:
+    """Takes open entries to the range of their fingerprint, and settled ones home, among ``n_places`` of each.
+
+    With very many places, a parcel first goes to a whole stride of them and is split further on the way.
+    """
+
+    n_places: int
+    strides: tuple[int, ...]
+
+    @classmethod
+    def between(cls, n_places: int) -> "_Post":
+        hops = math.ceil(math.log(n_places, MAX_FAN_OUT))
+        return cls(n_places, tuple(math.ceil(n_places ** (1 / hops)) ** hop for hop in reversed(range(hops))))
+
+    def wrap(self, entries: np.ndarray, hop: int = 0) -> pa.Table:
+        """One parcel for each target of this hop."""
+        settled = len(entries) > _SOURCE_ID
+        places = entries[_HOME] if settled else entries[_FINGERPRINT] // (2**64 // self.n_places)
+        targets = places // self.strides[hop]
+        order = np.argsort(targets, kind="stable")
+        heads = run_starts(targets[order])
+        parts = np.split(entries.take(order, axis=1), heads, axis=1)[1:]
+        labels = {"settled": np.full(len(heads), settled), "target": targets[order[heads]]}
+        sender = np.full(len(heads), entries[_FINGERPRINT].sum() ^ entries[_ID].sum())
+        return pa.table(labels | {"sender": sender, "entries": pa.array(map(_pack, parts), pa.binary())})
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """The parcels by place. On the way, those of a stride are dealt into as many groups as it has places."""
+        for hop, stride in enumerate(self.strides[:-1], 1):
+            lots = parcels.withColumn("sender", F.pmod(F.xxhash64("sender"), F.lit(stride)))
+            parcels = lots.groupBy("settled", "target", "sender").applyInArrow(self._forwarding(hop), _PARCELS)
+        return parcels.groupBy("settled", "target")
+
+    def _forwarding(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda parcels: self.wrap(_unwrap(parcels), hop)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,76 +120,58 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[encoded.indices.to_numpy()[real]], pc.list_parent_indices(split).to_numpy()[real]
 
 
-def _ask(batches, occurrences, chunk_bytes: int, range_width: int) -> Iterator[pa.RecordBatch]:
-    """Send each chunk's first occurrences to the ranges of their fingerprints. The others only pass through."""
+def _ask(occurrences, chunk_bytes: int, post: _Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ask about each chunk's first occurrences. Its other ones are repeats already, and only pass through."""
     for batch in batches:
         for rows in slices(batch["text"], chunk_bytes):
             ids = batch["doc_id"][rows].to_numpy()
             fingerprints, holders, pieces = occurrences(batch["text"][rows])
-            entries, first, _ = _settle(np.stack([fingerprints, ids[holders], pieces]))
-            chunk = int(ids[0])
-            targets, parcels = _parcels(entries[:3, first], entries[0, first] // range_width)
-            yield pa.record_batch(
-                {
-                    "settled": [True] + [False] * len(parcels),
-                    "target": [chunk, *targets],
-                    "chunk": [chunk] * (len(parcels) + 1),
-                    "entries": [_pack(entries[:, ~first]), *parcels],
-                }
-            )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
+            home = np.full(len(holders), xxhash.xxh3_64_intdigest(ids[:1].tobytes()) % post.n_places)
+            entries, first = _settle(np.stack([fingerprints, home, ids[holders], pieces]))
+            for part in (entries[:_SOURCE_ID].compress(first, axis=1), entries.compress(~first, axis=1)):
+                yield from post.wrap(part).to_batches()
+
+
+def _answer(parcels: pa.Table, post: _Post) -> pa.Table:
     """Tell the chunks which of their first occurrences have an earlier one elsewhere."""
-    if questions["settled"][0].as_py():
-        return questions.select(["chunk", "entries"])
-    asked = [_unpack(parcel, 3) for parcel in questions["entries"].to_pylist()]
-    chunks = np.repeat(questions["chunk"].to_numpy(), [part.shape[1] for part in asked])
-    entries, first, order = _settle(np.hstack(asked))
-    repeats, chunks = entries[:, ~first], chunks[order[~first]]
-    by_chunk = np.argsort(chunks, kind="stable")
-    targets, parcels = _parcels(repeats[:, by_chunk], chunks[by_chunk])
-    return pa.table({"chunk": pa.array(targets, pa.int64()), "entries": pa.array(parcels, pa.binary())})
-
-
-def _tally(answers: pa.Table) -> pa.Table:
-    """Count one chunk's repeats by holder and source."""
-    entries, _, _ = _settle(np.hstack([_unpack(parcel, 5) for parcel in answers["entries"].to_pylist()]))
-    keys = list(_SHARES[:-1])
-    counts = pa.table(list(entries[1:]), names=keys).group_by(keys, use_threads=False).aggregate([([], "count_all")])
-    return counts.select([*keys, "count_all"]).rename_columns(list(_SHARES))
+    if parcels["settled"][0].as_py():
+        return post.wrap(_unwrap(parcels))
+    entries, first = _settle(_unwrap(parcels))
+    return post.wrap(entries.compress(~first, axis=1))
 
 
-def _settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give every entry the earliest source that is known for its fingerprint.
+def _tally(parcels: pa.Table) -> pa.Table:
+    """Count the repeats that came home, by holder and source."""
+    (entries, _), keys = _settle(_unwrap(parcels)), list(_SHARES[:-1])
+    counts = pa.table(list(entries[_ID:]), names=keys).group_by(keys, use_threads=False).aggregate([([], "count_all")])
+    return counts.select([*keys, "count_all"]).rename_columns(list(_SHARES))
 
-    The rows of ``entries`` are fingerprint, id and piece, and then the source's id and piece if it is not the entry
-    itself. Returns all five rows sorted by fingerprint, which entries are their own source, and the sort order.
-    """
-    order = np.argsort(entries[0])
-    entries = entries.take(order, axis=1)
-    heads = run_starts(entries[0])
-    sizes = np.diff(heads, append=len(order))
-    source_id = np.repeat(np.minimum.reduceat(entries[-2], heads), sizes)
-    pieces = np.where(entries[-2] == source_id, entries[-1], np.iinfo(np.int64).max)
-    source_piece = np.repeat(np.minimum.reduceat(pieces, heads), sizes)
-    in_source = np.flatnonzero((entries[1] == source_id) & (entries[2] == source_piece))
-    first = np.zeros(len(order), bool)
-    first[in_source[run_starts(entries[0, in_source])]] = True
-    return np.vstack([entries[:3], source_id, source_piece]), first, order
 
+def _settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give every entry the earliest source that is known for its fingerprint. An open entry is its own source so far.
 
-def _parcels(entries: np.ndarray, targets: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """One parcel for each run of equal targets."""
-    heads = run_starts(targets)
-    return targets[heads].tolist(), [_pack(part) for part in np.split(entries, heads, axis=1)[1:]]
+    Returns the entries sorted by fingerprint, and which of them are first occurrences.
+    """
+    entries = entries.take(np.argsort(entries[_FINGERPRINT]), axis=1)
+    fingerprints, (known_id, known_piece) = entries[_FINGERPRINT], entries[-2:]
+    heads = run_starts(fingerprints)
+    sizes = np.diff(heads, append=len(fingerprints))
+    source_id = np.minimum.reduceat(known_id, heads).repeat(sizes)
+    pieces = np.where(known_id == source_id, known_piece, np.iinfo(np.int64).max)
+    source_piece = np.minimum.reduceat(pieces, heads).repeat(sizes)
+    in_source = np.flatnonzero((entries[_ID] == source_id) & (entries[_PIECE] == source_piece))
+    first = np.zeros(len(fingerprints), bool)
+    first[in_source[run_starts(fingerprints[in_source])]] = True
+    return np.vstack([entries[:_SOURCE_ID], source_id, source_piece]), first
 
 
 def _pack(entries: np.ndarray) -> bytes:
     # Bytes of equal significance are put side by side, where the mostly constant high ones compress to nothing.
-    return zstandard.compress(entries.ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(entries.ravel().view(np.uint8).reshape(-1, 8).T.copy(), 1)
 
 
-def _unpack(parcel: bytes, n_fields: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), np.int64).reshape(n_fields, -1)
+def _unwrap(parcels: pa.Table) -> np.ndarray:
+    n_rows = _SOURCE_PIECE + 1 if parcels["settled"][0].as_py() else _SOURCE_ID
+    contents = map(zstandard.decompress, parcels["entries"].to_pylist())
+    planes = np.concatenate([np.frombuffer(each, np.uint8).reshape(8, n_rows, -1) for each in contents], axis=2)
+    return np.stack(planes, axis=2).view(np.int64)[:, :, 0]

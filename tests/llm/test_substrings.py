@@ -46,6 +46,7 @@ def test_tiny_pieces_shards_and_chunks_give_the_same_result(documents, monkeypat
     sizes = {"PIECE_WINDOWS": 7, "SHARD_PIECES": 5, "READERS_PER_TASK": 6, "BROADCAST_PIECES": broadcast_pieces}
     for name, size in sizes.items():
         monkeypatch.setattr(substrings, name, size)
+    monkeypatch.setattr(fingerprints, "MAX_FAN_OUT", 4)
     monkeypatch.setattr(fingerprints, "CHUNK_BYTES", 500)
     draw = random.Random(1)
     passage = " one passage that a third of the documents share"
