@@ -32,12 +32,15 @@ from lotlens.session import materialize
 _POINTS = "doc_id bigint, family bigint, size bigint, n_copies bigint, counts array<bigint>, shingles binary"
 
 
-def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, n_groups: int = 64) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, n_groups: int = 64, use_families: bool = True
+) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
     A shingle is ``width`` consecutive words with A-Z in lower case, compared by a 64-bit hash; a shorter text is one
     shingle. Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by
-    links, its own included) and ``n_links`` (the other documents it is linked with, copies included).
+    links, its own included) and ``n_links`` (the other documents it is linked with, copies included). Without
+    ``use_families`` the tree has only the counts to go by; the result is the same, and the work grows faster.
 
     A null or wordless text has no shingles and no links. Other columns are ignored, and no rows give no rows. Rows
     without an id are left out, and rows that share one count as one document, with the greatest of their texts.
@@ -50,7 +53,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     equals = digests.where("size > 0").groupBy("digest", "size")
     sets = materialize(equals.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")))
 
-    members = sets.drop("digest").join(_families(texts, sets, width, least), "doc_id")
+    families = _families(texts, sets, width, least) if use_families else sets.selectExpr("doc_id", "0L AS family")
+    members = sets.drop("digest").join(families, "doc_id")
     points = conclude(texts.join(members, "doc_id").mapInArrow(partial(_points, width, n_groups), _POINTS))
     facing = leaf_pairs(points.drop("shingles", "n_copies"), n_groups, least).join(points, "doc_id")
     pairs = facing.groupBy("left", "right")

@@ -29,9 +29,11 @@ def test_the_job_matches_brute_force(spark, small, sample_texts):
     assert by_id(jobs.near_duplicates(spark, small), *RESULT) == classes(sample_texts, 4, 85)
 
 
-def test_a_deep_tree_with_chains_and_a_large_group_matches_brute_force(documents, monkeypatch, as_if_large):
+@pytest.mark.parametrize("use_families", [True, False])
+def test_a_deep_tree_with_chains_and_a_large_group_is_exact(documents, monkeypatch, as_if_large, use_families):
     for name, size in {"LEAF_POINTS": 8, "LEAF_TOKENS": 256, "FANOUT": 4}.items():
         monkeypatch.setattr(rtree, name, size)
+    monkeypatch.setattr(fingerprints, "MAX_FAN_OUT", 4)
     monkeypatch.setattr(fingerprints, "CHUNK_BYTES", 1000)
     draw, texts = random.Random(2), []
     for n in range(240):
@@ -39,7 +41,7 @@ def test_a_deep_tree_with_chains_and_a_large_group_matches_brute_force(documents
         words = fresh if n % 6 == 0 else (texts[0] if n % 3 == 1 else draw.choice(texts[-3:])).split()
         at = draw.randrange(len(words))
         texts.append(" ".join(words[:at] + fresh[: draw.randrange(3)] + words[at + (at > 0) :]))
-    found = similarity_classes(documents(texts), width=2, threshold=0.75, n_groups=8)
+    found = similarity_classes(documents(texts), width=2, threshold=0.75, n_groups=8, use_families=use_families)
     assert by_id(found, *RESULT) == classes(dict(enumerate(texts)), 2, 75)
 
 
