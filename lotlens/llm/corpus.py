@@ -52,6 +52,15 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     )
 
 
+def bounded_sample(rows: DataFrame, n: int) -> DataFrame:
+    """At most ``n`` of the rows, which have distinct ``doc_id``s, chosen by a hash of that id.
+
+    Each task first thins its rows to their share of about ``2 * n``, so the final cut does not grow with the table.
+    """
+    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return rows.where(ticket <= 2 * n / max(rows.count(), 1)).orderBy(ticket, "doc_id").limit(n)
+
+
 def conclude(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared folder and let Spark free the shuffles behind it now, not at some later collection.
 

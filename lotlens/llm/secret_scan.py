@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.arrays import bind, running_sums
+from lotlens.llm.corpus import bounded_sample
 from lotlens.llm.text import or_empty
 
 # The characters that the models tell apart. All others share one further state, number 0.
@@ -74,7 +75,7 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 5_000) -> DataFrame:
     Identifiers are runs of the corpus's own words, joined in the usual styles, so that the model knows its languages.
     Random strings are digests of them, in the encodings that keys are issued in.
     """
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    chosen = bounded_sample(docs.select("doc_id").distinct(), max_documents)
     names = F.regexp_extract_all("text", F.lit(r"(?<![^\s(])[A-Za-z][a-z]++(?![^\s.,;:!?)])"), 0)
 
     def runs(words: Column) -> Column:

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.llm.corpus import bounded_sample
 from lotlens.llm.text import SPACE, TEXT_BREAK, as_string, fold_texts, or_empty, run_starts, slices
 from lotlens.session import materialize_with
 
@@ -187,7 +188,7 @@ def _skeletons(phrases: Sequence[str]) -> list[str]:
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, int, int]:
     """The labelled texts to learn from, and how many are toxic and clean. Only ids move; the texts stay in place."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = bounded_sample(known, max_examples)
     texts = docs.select("doc_id", or_empty("text").alias("text"), F.xxhash64("text").alias("digest"))
     copies = texts.join(F.broadcast(sample), "doc_id").groupBy("digest", "toxic", "doc_id").count()
     distinct = copies.groupBy("digest", "toxic").agg(F.min(F.struct("doc_id", "count")).alias("first"))
