@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.llm.corpus import without_estimate
 from lotlens.operators.joins import lookup
 from lotlens.session import materialize, materialize_with
 
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = materialize(tasks.mapInArrow(partial(_stars, most=EDGES_PER_TASK), "node bigint, root bigint"))
         if seen["n"] <= EDGES_PER_TASK or _are_disjoint(stars):
             return stars
-        edges = _hook_and_skip(stars)
+        edges = _hook_and_skip(without_estimate(stars))
 
 
 def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -69,3 +69,13 @@ def conclude(df: DataFrame) -> DataFrame:
     with preferring(df.sparkSession, _FREE_SHUFFLES):
         # A DataFrame reads the setting when it is made, hence the new one.
         return materialize(df.select("*"))
+
+
+def without_estimate(stored: DataFrame) -> DataFrame:
+    """A stored table without the size that Spark guessed for the plan behind it, for loops of self-joins.
+
+    Spark takes a join to be as large as the product of its sides, and a checkpoint inherits that guess. In a loop, the
+    number would double its digits at every step.
+    """
+    spark = stored.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)

@@ -6,6 +6,7 @@ A table of messages has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.llm.corpus import without_estimate
 from lotlens.llm.text import or_empty
 from lotlens.operators.joins import lookup, stack
 from lotlens.operators.ranking import first_per_group
@@ -68,6 +69,7 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     finished, jumps, n_climbing = [], [], None
     while True:
         paths, seen = materialize_with(paths, climbing=F.count("ancestor"))
+        paths = without_estimate(paths)
         finished.append(paths.where("ancestor IS NULL"))
         # While any path can still reach a root, each join completes at least one. The rest is caught in cycles.
         if seen["climbing"] in (0, n_climbing):

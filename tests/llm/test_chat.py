@@ -35,7 +35,7 @@ def test_sample_and_odd_conversations_survive_the_round_trip(spark, sample):
         text = "".join(draw.choices(parts, k=draw.randrange(9)))
         rows.append((-1 - n % 20, n // 20, draw.choice(["assistant", *parts[:4]]), text))
     rows += [(-50, None, None, None), *((-50, 7, "assistant", text) for text in "baa")]
-    rows += [(-51, 0, "assistant", "long " * 100_000)]
+    rows += [(-51, 0, "assistant", "long " * 100_000), *((-52, turn, "user", str(turn)) for turn in range(600))]
     conversations = with_clashes(spark.createDataFrame(rows, SCHEMAS["conversations"]), "message_id", "score")
     found = jobs.chat_round_trip(conversations)
     assert by_id(found, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", key="conv_id") == digests(rows)
