@@ -1,5 +1,6 @@
 """The results of the data-quality jobs, stated in DuckDB SQL."""
 
+from lotlens.operators.star import DIMENSIONS
 from lotlens.plans.ingestion_sql import CLEAN_TRADE_RECORDS
 from lotlens.sources.tables import SCHEMAS
 
@@ -123,3 +124,28 @@ TABLE_SHAPES = " UNION ALL ".join(
         FROM {name}"""
     for name in SCHEMAS
 )
+
+_SOLD = "(store IS NOT NULL OR sale_date IS NOT NULL OR price IS NOT NULL)"
+_DIMENSIONS = {each.column: each.table for each in DIMENSIONS}
+_FAULTS = {
+    **{name: f"{name} NOT IN (SELECT name FROM {table}) THEN 'unknown_name'" for name, table in _DIMENSIONS.items()},
+    **{name: f"{name} <= 0 THEN 'non_positive'" for name in ("weight", "cost", "price")},
+    "sale_date": "sale_date < purchase_date THEN 'before_purchase'",
+    "purchase_date": "false THEN NULL",
+}
+
+
+def _findings(name: str) -> str:
+    needed = _SOLD if name in ("store", "sale_date", "price") else "true"
+    like = f"SELECT min(name) FROM {_DIMENSIONS.get(name)} WHERE lower(name) = lower({name})"
+    return f"""
+        SELECT item_id, '{name}' AS field, record_id,
+            CASE WHEN {name} IS NULL THEN if({needed}, 'missing', NULL) WHEN {_FAULTS[name]} END AS problem,
+            ({like if name in _DIMENSIONS else "NULL"})::VARCHAR AS suggestion
+        FROM items
+    """
+
+
+AUDIT_TRADE_RECORDS = f"""
+    WITH items AS ({CLEAN_TRADE_RECORDS}) FROM ({" UNION ALL ".join(map(_findings, _FAULTS))}) WHERE problem IS NOT NULL
+"""

@@ -137,3 +137,25 @@ BEST_THRESHOLD_REPORT = f"""
     FROM ({TUNE_AND_ROUTE}) LEFT JOIN (SELECT score_id, correct FROM ({USABLE_SCORES})) USING (score_id)
     GROUP BY model_tag, threshold
 """
+
+CROSS_VALIDATE_THRESHOLD = f"""
+    WITH judged AS (SELECT *, ((dense_rank() OVER (ORDER BY path) - 1) % 3)::INT AS fold FROM ({_JUDGED})),
+    curves AS (
+        SELECT model_tag, other::INT AS fold, step, count(*) AS n_tuning,
+            count(*) FILTER (correct) AS hits, count(*) FILTER (NOT correct) AS errors,
+            count(*) FILTER (correct AND confidence >= step / 499) * errors
+                - count(*) FILTER (NOT correct AND confidence >= step / 499) * hits AS lead
+        FROM judged, range(3) AS folds(other), range(500) AS steps(step) WHERE judged.fold <> other GROUP BY 1, 2, 3
+    ),
+    tuned AS (
+        SELECT model_tag, fold, n_tuning, if(hits * errors > 0, step / 499, NULL) AS best FROM curves
+        QUALIFY row_number() OVER (PARTITION BY model_tag, fold ORDER BY lead DESC, step) = 1
+    )
+    SELECT model_tag, fold, coalesce(n_tuning, 0) AS n_tuning, threshold, count(*) AS n,
+        count(*) FILTER (confidence >= threshold) AS n_automatic,
+        count(*) FILTER (confidence >= threshold AND NOT correct) AS n_automatic_errors,
+        100 * n_automatic_errors / nullif(n_automatic, 0) AS error_percent,
+        100 * (n - n_automatic) / n AS review_percent
+    FROM (SELECT *, coalesce(best, 0.998) AS threshold FROM judged LEFT JOIN tuned USING (model_tag, fold))
+    GROUP BY 1, 2, 3, 4
+"""
