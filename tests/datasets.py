@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from lotlens.sources.tables import SCHEMAS, table_path
 
@@ -53,3 +54,7 @@ def append_rows(spark, folder, name: str, rows: list[dict]) -> str:
 def stored(spark, folder, name: str):
     """A Parquet table that a job wrote."""
     return spark.read.parquet(table_path(str(folder), name))
+
+
+# Runs a test on the rough and the empty source too, even when the long checks are left out.
+on_every_source = pytest.mark.parametrize("source", ["small", "rough", "empty"], indirect=True)

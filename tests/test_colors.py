@@ -11,7 +11,7 @@ from lotlens.operators import palettes
 from lotlens.plans import colors
 from tests import photos
 from tests.comparing import assert_same_rows
-from tests.datasets import append_rows, stored
+from tests.datasets import append_rows, on_every_source, stored
 from tests.photos import class_of, exemplars_of, packed, photos_of, quantised_counts, readable_of
 
 
@@ -72,6 +72,7 @@ def test_intersection_trace(spark, source):
     assert_same_rows(colors.intersection_trace(spark, source).collect(), expected)
 
 
+@on_every_source
 def test_palette_coverage(spark, source):
     palette, expected = background(source), []
     for path, image in readable_of(source).items():

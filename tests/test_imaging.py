@@ -9,7 +9,7 @@ from lotlens.operators import images
 from lotlens.plans import classifiers, imaging
 from tests import photos
 from tests.comparing import assert_same_rows
-from tests.datasets import stored
+from tests.datasets import on_every_source, stored
 from tests.photos import class_of, mean_colors_of, photos_of, readable_of
 
 
@@ -60,6 +60,7 @@ def test_shrinking_and_enlarging(spark, method):
     assert abs(np.frombuffer(row.rgb, np.uint8).reshape(8, 8, 3) - 1.0 * getattr(photos, method)(image, 8)).max() <= 1
 
 
+@on_every_source
 def test_corrected_color_features(spark, source, output):
     rows = imaging.corrected_color_features(spark, source, output, cap=20).collect()
     colors = {path: color for path, color in mean_colors_of(source).items() if class_of(path)}

@@ -8,6 +8,7 @@ import pytest
 from lotlens.operators import sampling
 from lotlens.plans import catalog
 from tests.comparing import assert_same_rows
+from tests.datasets import on_every_source
 from tests.photos import class_of, photos_of
 
 
@@ -15,6 +16,7 @@ def filed(source) -> dict[str, str]:
     return {path: class_of(path) for path in photos_of(source) if class_of(path)}
 
 
+@on_every_source
 def test_stratified_split(spark, source):
     result = catalog.stratified_split(spark, source)
     rows, sizes = result.collect(), Counter(filed(source).values())
