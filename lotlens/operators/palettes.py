@@ -61,14 +61,14 @@ def coverage(photos: DataFrame, palette: DataFrame, by: Sequence[str] = ()) -> D
     )
 
 
-def coverage_summary(covered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of photos, and the mean and exact 95th percentile of their :func:`coverage`; zeros without photos.
+def coverage_summary(covered: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
+    """The mean and exact 95th percentile of :func:`coverage`, zeros without photos, and any ``extra`` aggregates.
 
     Photos of one size have at most one distinct coverage per pixel, which bounds the percentile's state.
     """
     figures = {"mean_coverage": F.avg("coverage"), "p95_coverage": F.percentile("coverage", 0.95)}
     zeroed = (F.coalesce(figure, F.lit(0.0)).alias(name) for name, figure in figures.items())
-    return covered.groupBy(*by).agg(F.count("*").alias("n_photos"), *zeroed)
+    return covered.groupBy(*by).agg(*zeroed, *extra)
 
 
 def shrinking_palette(photos: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def background_palette(
     tables = _palette_tables(palettes.common_palette(exemplars), levels)
     stored = Output(spark, output).tables(tables | {"unreadable_exemplars": images.unreadable(exemplars)})
     palette = stored["background_palette"]
-    covered = palettes.coverage_summary(palettes.coverage(exemplars, palette)).drop("n_photos").select(F.struct("*"))
+    covered = palettes.coverage_summary(palettes.coverage(exemplars, palette)).select(F.struct("*"))
     summary = palettes.palette_summary(palette, exemplars, levels)
     return summary.withColumn("covered", covered.scalar()).select(*summary.columns, "covered.*")
 
@@ -116,7 +116,8 @@ def compare_background_levels(
         Output(spark, out.path(f"levels-{count}")).tables(_palette_tables(colors, count))
     by = ["levels", "class_name"]
     covered = palettes.coverage(images.colors_at_levels(filed_photos(files), levels), palette, by)
-    sized = lookup(palettes.coverage_summary(covered, by), palette.groupBy("levels").count(), ["levels"], "left")
+    summary = palettes.coverage_summary(covered, by, F.count("*").alias("n_photos"))
+    sized = lookup(summary, palette.groupBy("levels").count(), ["levels"], "left")
     n_colors = F.coalesce("count", F.lit(0)).cast("int")
     percent = (100.0 * n_colors / F.pow("levels", 3)).alias("percent_of_bins")
     return sized.select(*by, "n_photos", n_colors.alias("n_colors"), percent, "mean_coverage", "p95_coverage")
