@@ -58,7 +58,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     windows = partial(_windows, width=min_words, piece_windows=PIECE_WINDOWS)
     visits = conclude(first_holders(texts, windows).drop("n_shared"))
     pieces = conclude(_cut_pieces(texts, visits, min_words))
-    matches = conclude(_match(pieces, visits, partial(_stream, min_words=min_words, piece_windows=PIECE_WINDOWS)))
+    matches = _match(pieces, visits, partial(_stream, min_words=min_words, piece_windows=PIECE_WINDOWS))
     spans = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     return texts.join(spans, "doc_id", "left").mapInArrow(_remove, _CUT)
 
@@ -92,7 +92,8 @@ def _match(pieces: DataFrame, visits: DataFrame, stream) -> DataFrame:
         sources = F.broadcast(popular.toDF(*_SOURCE))
         return reference.join(F.broadcast(popular), _PIECE, how), visits.join(sources, _SOURCE, how)
 
-    return _match_broadcast(pieces, *part("semi"), stream).union(_match_shuffled(pieces, *part("anti"), stream))
+    in_broadcast = conclude(_match_broadcast(pieces, *part("semi"), stream))
+    return in_broadcast.union(conclude(_match_shuffled(pieces, *part("anti"), stream)))
 
 
 def _match_broadcast(pieces: DataFrame, reference: DataFrame, visits: DataFrame, stream) -> DataFrame:
