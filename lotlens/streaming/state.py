@@ -17,15 +17,15 @@ def replacements(stream: DataFrame, keys: Sequence[str], time: str, serial: str)
     """A row for each key whose latest row a micro-batch changes: the ``new`` one, and the ``old`` one if there was any.
 
     Latest means by ``time`` and then by ``serial``, however late a row arrives. A batch reads and writes only the state
-    of its own keys. Keys that differ only in their last two digits, about a hundred at most, share an entry of the
-    store, because serial numbers arrive together and each entry costs a call into Python.
+    of its own keys. Keys that differ only in their last three digits, about a thousand at most, share an entry of
+    the store, because serial numbers arrive together and each entry costs a call into Python.
     """
     unsigned = F.col(serial).cast("long").bitwiseXOR(F.lit(-(2**63)))
     rank = F.concat(F.date_format(time, "yyyyMMddHHmmssSSSSSS"), F.lpad(F.hex(unsigned), 16, "0"))
     key, version = F.to_json(F.struct(*keys)), F.concat(rank, F.to_json(F.struct("*")))
     versions = stream.select(key.alias("key"), version.alias("version"))
     reduced = versions.mapInArrow(_newest_in_batch, versions.schema)
-    entries = reduced.withColumn("entry", F.regexp_replace("key", r"\d\d?(?=\D*+$)", "0")).groupBy("entry")
+    entries = reduced.withColumn("entry", F.regexp_replace("key", r"\d{1,3}(?=\D*+$)", "0")).groupBy("entry")
     changed = entries.applyInPandasWithState(
         _replace, "old string, new string", "versions string", "append", GroupStateTimeout.NoTimeout
     )
