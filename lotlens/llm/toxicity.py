@@ -38,7 +38,7 @@ EXCEPTIONS = (
 # Lengths count as this many words more, so that a single doubtful word does not condemn a very short text.
 LENGTH_PRIOR = 50
 # The lengths of the stems that are learned beside whole words, so that unseen inflections are found too.
-STEM_LENGTHS = (5, 6, 7)
+STEM_LENGTHS = (4, 5, 6, 7)
 _SIGNS = [ord(sign) for sign in SUBSTITUTES if not sign.isalnum()]
 _SLICE_BYTES = 1 << 20
 
@@ -82,30 +82,27 @@ def learn_lexicon(
     labels: DataFrame,
     max_examples: int = 200_000,
     max_terms: int = 50_000,
-    min_log_odds: float = 3.0,
+    min_log_ratio: float = 1.5,
     min_significance: float = 15.0,
     exceptions: Sequence[str] = EXCEPTIONS,
 ) -> Lexicon:
     """Learn the terms, their weights and the score curve from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of the id, and equal texts count once. The
-    weight of a word or stem is the log odds ratio of toxic to clean texts having it. It is a term if that reaches
-    ``min_log_odds`` and its G statistic ``min_significance``; the ``max_terms`` most significant make up the model.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of the id. Equal texts count once, and so
+    does a word that a text repeats. The weight of a word or stem is the log of how much larger its share is of the
+    words of toxic texts than of clean ones, so a long clean text that happens to have it once says little against it.
+    It is a term if that reaches ``min_log_ratio`` and its G statistic ``min_significance``; the ``max_terms`` most
+    significant make up the model.
 
     Null labels and labels without a document are ignored, and an id that is labelled both ways counts as toxic.
-    Without examples of both classes the lexicon is empty and finds nothing toxic.
+    Without words of both classes the lexicon is empty and finds nothing toxic.
     """
     examples, n_toxic, n_clean = _examples(docs, labels, max_examples)
     if not n_toxic or not n_clean:
         return Lexicon({}, exceptions)
-    counts = examples.mapInArrow(_word_counts, "word string, toxic bigint, clean bigint")
-    counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    weight = F.log((toxic + 0.5) / (n_toxic - toxic + 0.5)) - F.log((clean + 0.5) / (n_clean - clean + 0.5))
-    apart = _log_likelihood(toxic, n_toxic) + _log_likelihood(clean, n_clean)
-    significance = 2 * (apart - _log_likelihood(toxic + clean, n_toxic + n_clean))
-    terms = counts.where((weight >= min_log_odds) & (significance >= min_significance))
-    best = terms.orderBy(significance.desc(), "word").limit(max_terms).select("word", weight)
+    terms = _weighted_terms(examples).where(F.col("weight") >= min_log_ratio)
+    significant = terms.where(F.col("significance") >= min_significance)
+    best = significant.orderBy(F.desc("significance"), "term").limit(max_terms).select("term", "weight")
     lexicon = Lexicon(dict(best.collect()), exceptions)
     return _calibrate(lexicon, examples, n_toxic, n_clean) if lexicon.weights else lexicon
 
@@ -200,35 +197,40 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[Da
     return texts.join(F.broadcast(chosen), ["doc_id", "digest"]).select("text", "toxic"), seen["toxic"], seen["clean"]
 
 
+def _weighted_terms(examples: DataFrame) -> DataFrame:
+    """``term``, ``weight`` and ``significance`` of each word and stem. Weights are null if a class has no words."""
+    toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
+    sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
+    counts = examples.mapInArrow(_word_counts, "word string, toxic bigint, clean bigint").groupBy("word").agg(*sums)
+    counts, totals = materialize_with(counts, toxic=F.sum(toxic), clean=F.sum(clean))
+    n_toxic, n_clean = (F.lit(totals[side] or None).cast("double") for side in ("toxic", "clean"))
+    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in STEM_LENGTHS)
+    terms = counts.withColumn("term", F.explode(F.array_compact(F.array(word, *stems)))).groupBy("term").agg(*sums)
+    # One more sighting, shared evenly by all words, draws the weights of rare terms towards 0.
+    prior = 1 / (n_toxic + n_clean)
+    weight = F.log((toxic / n_toxic + prior) / (clean / n_clean + prior))
+    apart = _log_likelihood(toxic, n_toxic) + _log_likelihood(clean, n_clean)
+    significance = 2 * (apart - _log_likelihood(toxic + clean, n_toxic + n_clean))
+    return terms.select("term", weight.alias("weight"), significance.alias("significance"))
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of a slice each folded word and each stem occurs."""
+    """In how many toxic and clean texts of a slice each folded word occurs."""
     for batch in batches:
-        for rows in slices(batch["text"], 4 * _SLICE_BYTES):
+        for rows in slices(batch["text"], _SLICE_BYTES):
             codes = fold_texts(batch["text"][rows].to_pylist(), _fold)
             codes[np.isin(codes, _SIGNS)] = SPACE
             split = pc.split_pattern(pa.array(as_string(_substitute(codes)).split("\n")[1:-1]), " ")
             words, texts = split.flatten().dictionary_encode(), pc.list_parent_indices(split).to_numpy()
-            toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)
-            for terms in (words.dictionary, *(_stems(words.dictionary, length) for length in STEM_LENGTHS)):
-                yield _holders(terms.dictionary_encode().take(words.indices), texts, toxic)
-
-
-def _stems(words: pa.Array, length: int) -> pa.Array:
-    """Each word's stem, or an empty string if the word is too short to have one."""
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-    return pc.if_else(pc.less(pc.utf8_length(words), length), "", stems)
-
-
-def _holders(terms: pa.DictionaryArray, texts: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
-    n_terms = len(terms.dictionary)
-    pairs = np.sort(texts * n_terms + terms.indices.to_numpy())
-    holders, held = np.divmod(pairs[run_starts(pairs)], n_terms)
-    counts = [np.bincount(held[side[holders]], minlength=n_terms) for side in (toxic, ~toxic)]
-    found = pa.record_batch([terms.dictionary, *counts], ["word", "toxic", "clean"])
-    return found.filter(pc.not_equal(terms.dictionary, ""))
+            pairs = np.sort(texts * len(words.dictionary) + words.indices.to_numpy())
+            holders, held = np.divmod(pairs[run_starts(pairs)], len(words.dictionary))
+            toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[holders]
+            counts = [np.bincount(held[side], minlength=len(words.dictionary)) for side in (toxic, ~toxic)]
+            found = pa.record_batch([words.dictionary, *counts], ["word", "toxic", "clean"])
+            yield found.filter(pc.not_equal(words.dictionary, ""))
 
 
-def _log_likelihood(hits: Column, n: int) -> Column:
+def _log_likelihood(hits: Column, n: Column) -> Column:
     """Of ``hits`` among ``n`` trials, at their own rate."""
     return sum(F.when(k > 0, k * F.log(k / n)).otherwise(0.0) for k in (hits, n - hits))
 

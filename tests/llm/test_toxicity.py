@@ -1,4 +1,5 @@
 import zlib
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,22 @@ def test_learning_counts_copies_once_and_ignores_odd_labels(spark, documents):
     assert by_id(drop_toxic(documents(["a Z0RGL3!", "the bystander"]), lexicon), "text") == {1: "the bystander"}
 
 
+def test_a_word_family_is_learned_although_long_clean_texts_have_it_too(spark, documents):
+    fillers = ["".join(letters) for letters in product("bcdfgh", repeat=3)]
+    texts = [" ".join([*fillers[n : n + 6], *(f"zorg{end}" for end in fillers[3 * n : 3 * n + 3])]) for n in range(15)]
+    texts += [" ".join([*fillers, f"zorg{fillers[-n]}"]) for n in range(1, 31)]
+    texts += ["quibble " * 500]
+    labels = spark.createDataFrame([(n, int(not 15 <= n < 45)) for n in range(len(texts))], "doc_id long, toxic int")
+    lexicon = learn_lexicon(documents(texts), labels)
+    unseen = documents(["zorgish zorgy zorgers, zorged bcd", " ".join([*fillers, "zorgish"]), "quibble"])
+    assert sorted(by_id(drop_toxic(unseen, lexicon), "text")) == [1, 2]
+
+
+def test_a_class_without_words_teaches_nothing(spark, documents):
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    assert learn_lexicon(documents(["zorgle", None]), labels, min_significance=0).weights == {}
+
+
 def test_odd_rows(documents):
     rows = [None, "", "fine " * 200_000 + "idiot", (None, "idiot", None), (None, "idiot", None)]
     docs = with_clashes(documents(rows), "score", "density")
