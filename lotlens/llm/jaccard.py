@@ -7,7 +7,8 @@
 
 Unrelated texts of similar length have similar counts, and boxes around many of them separate poorly. So the points
 get one more coordinate, their family, which similar sets provably share. Links never become rows: a task reports how
-many each set has and a spanning forest of them.
+many each set has and a spanning forest of them. The links within the core of a crowded family are known beforehand
+(:mod:`lotlens.llm.cliques`), so the tree skips those pairs and a great many close copies cost linear time.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.llm.cliques import core_links, core_members
 from lotlens.llm.components import connected_components, smallest_reachable
 from lotlens.llm.corpus import conclude, identified, texts_by_id
 from lotlens.llm.fingerprints import CHUNK_BYTES, Occurrences, first_holders, window_fingerprints
@@ -56,9 +58,7 @@ def similarity_classes(
     families = _families(texts, sets, width, least) if use_families else sets.selectExpr("doc_id", "0L AS family")
     members = sets.drop("digest").join(families, "doc_id")
     points = conclude(texts.join(members, "doc_id").mapInArrow(partial(_points, width, n_groups), _POINTS))
-    facing = leaf_pairs(points.drop("shingles", "n_copies"), n_groups, least).join(points, "doc_id")
-    pairs = facing.groupBy("left", "right")
-    found = conclude(pairs.applyInArrow(lambda pair: _verify(pair, least), "doc_id bigint, root bigint, n bigint"))
+    found = _join(points, n_groups, least)
 
     roots = connected_components(found.select("doc_id", "root")).toDF("doc_id", "root")
     links = found.groupBy("doc_id").agg(F.sum("n").alias("n"))
@@ -79,6 +79,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return docs.join(surplus.select("doc_id"), "doc_id", "anti")
 
 
+def _join(points: DataFrame, n_groups: int, least: Fraction) -> DataFrame:
+    """Rows that tie ``doc_id`` to a ``root`` that it can reach, and whose ``n`` add up to its links with other sets."""
+    core = core_members(points, least)
+    marked = lookup(points, core.selectExpr("doc_id", "true AS core"), ["doc_id"], "left").fillna({"core": False})
+    facing = leaf_pairs(marked.drop("shingles", "n_copies"), n_groups, least).join(marked, "doc_id")
+    pairs = facing.groupBy("left", "right")
+    verified = pairs.applyInArrow(lambda pair: _verify(pair, least), "doc_id bigint, root bigint, n bigint")
+    return conclude(verified).union(materialize(core_links(core)))
+
+
 def _families(texts: DataFrame, sets: DataFrame, width: int, least: Fraction) -> DataFrame:
     """``doc_id`` and ``family`` of the sets that may be similar to another. Similar sets are in one family.
 
@@ -138,13 +148,14 @@ def _verify(pair: pa.Table, least: Fraction) -> pa.Table:
 
 
 def _links(pair: pa.Table, least: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the similar sets in a pair of leaves."""
-    leaf, family, sizes = (pair[name].to_numpy() for name in ("leaf", "family", "size"))
+    """The row numbers of the similar sets in a pair of leaves, unless both are in a core."""
+    leaf, family, core, sizes = (pair[name].to_numpy() for name in ("leaf", "family", "core", "size"))
     counts = pc.list_flatten(pair["counts"]).to_numpy().reshape(len(pair), -1)
     shingles = pa.array(np.frombuffer(b"".join(pair["shingles"].to_pylist()), np.int64)).dictionary_encode()
     sets = np.split(shingles.indices.to_numpy(), np.cumsum(sizes)[:-1])
     held = np.zeros(len(shingles.dictionary), bool)
     facing = np.triu(family[:, None] == family, 1) & ((leaf[:, None] != leaf) | (pair["left"][0] == pair["right"][0]))
+    facing &= ~(core[:, None] & core)
     linked = np.zeros_like(facing)
 
     def reaching(row: int, others: np.ndarray, overlap: np.ndarray) -> np.ndarray:

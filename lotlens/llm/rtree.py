@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.llm.corpus import without_estimate
 from lotlens.operators.ranking import running_total
 from lotlens.session import materialize, materialize_with
 
@@ -21,9 +22,10 @@ FANOUT = 32
 def leaf_pairs(points: DataFrame, n_groups: int, threshold: Fraction) -> DataFrame:
     """The pairs of leaves that may hold similar sets, as one row for each point that may have a partner in the pair.
 
-    ``points`` has ``doc_id``, ``size``, ``counts`` and ``family``, a coordinate on which similar sets agree.
-    Returns ``left`` and ``right``, the two leaves, with ``doc_id`` and its own ``leaf``. Two points meet in at most one
-    pair, and they do meet if their similarity can reach the threshold.
+    ``points`` has ``doc_id``, ``size``, ``counts``, ``family``, a coordinate on which similar sets agree, and ``core``,
+    which marks points that need not meet each other. Returns ``left`` and ``right``, the two leaves, with ``doc_id``
+    and its own ``leaf``. Two points meet in at most one pair. Unless both are marked, they do meet if their similarity
+    can reach the threshold.
     """
     entries, seen = materialize_with(_pack(points), last=F.max("node"))
     levels = [materialize(_enclose(entries, n_groups))]
@@ -31,7 +33,7 @@ def leaf_pairs(points: DataFrame, n_groups: int, threshold: Fraction) -> DataFra
         levels.append(materialize(_enclose(levels[-1].withColumn("node", _parent()), n_groups)))
     pairs = points.sparkSession.range(1).select(F.col("id").alias("left"), F.col("id").alias("right"))
     for nodes in reversed(levels):
-        pairs = materialize(_descend(pairs, nodes, threshold))
+        pairs = without_estimate(materialize(_descend(pairs, nodes, threshold)))
     from_left = pairs.select("left", "right", F.col("left").alias("node"), F.col("right_box").alias("other"))
     from_right = pairs.where("left != right").select("left", "right", F.col("right").alias("node"), "left_box")
     facing = entries.join(from_left.union(from_right), "node").where(_may_link(F.col("box"), F.col("other"), threshold))
@@ -41,20 +43,21 @@ def leaf_pairs(points: DataFrame, n_groups: int, threshold: Fraction) -> DataFra
 def _pack(points: DataFrame) -> DataFrame:
     """Sort the points into slabs of similar size and along their coordinates, and cut that order into leaves."""
     weight = F.greatest("size", F.lit(LEAF_TOKENS // LEAF_POINTS))
-    placed = running_total(points, weight, ["family", F.floor(F.log(1.1, "size")), "counts", "doc_id"])
-    box = _box(F.col("family"), F.col("family"), F.col("size"), F.col("size"), F.col("counts"))
+    placed = running_total(points, weight, ["family", "core", F.floor(F.log(1.1, "size")), "counts", "doc_id"])
+    box = _box(F.col("family"), F.col("family"), F.col("size"), F.col("size"), F.col("counts"), F.col("core"))
     return placed.select("doc_id", F.floor((F.col("running") - weight) / LEAF_TOKENS).alias("node"), box)
 
 
 def _box(*sides: Column) -> Column:
-    names = ("first_family", "last_family", "min_size", "max_size", "corner")
+    names = ("first_family", "last_family", "min_size", "max_size", "corner", "core")
     return F.struct(*(side.alias(name) for side, name in zip(sides, names))).alias("box")
 
 
 def _enclose(children: DataFrame, n_groups: int) -> DataFrame:
     corner = F.array(*(F.max(F.col("box.corner")[group]) for group in range(n_groups)))
     families = F.min("box.first_family"), F.max("box.last_family")
-    return children.groupBy("node").agg(_box(*families, F.min("box.min_size"), F.max("box.max_size"), corner))
+    sizes = F.min("box.min_size"), F.max("box.max_size")
+    return children.groupBy("node").agg(_box(*families, *sizes, corner, F.bool_and("box.core")))
 
 
 def _parent() -> Column:
@@ -76,4 +79,4 @@ def _may_link(a: Column, b: Column, threshold: Fraction) -> Column:
     overlap = F.least(F.aggregate(minima, F.lit(0).cast("long"), lambda n, m: n + m), a["max_size"], b["max_size"])
     union = a["min_size"] + b["min_size"] - overlap
     related = (a["first_family"] <= b["last_family"]) & (b["first_family"] <= a["last_family"])
-    return related & (overlap * threshold.denominator >= union * threshold.numerator)
+    return related & ~(a["core"] & b["core"]) & (overlap * threshold.denominator >= union * threshold.numerator)

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from lotlens.llm import components, fingerprints, jobs, rtree
+from lotlens.llm import cliques, components, fingerprints, jaccard, jobs, rtree
 from lotlens.llm.jaccard import drop_near_duplicates, similarity_classes
 from tests.llm.plain import by_id, smallest_reachable, with_clashes, words_of
 
@@ -33,6 +33,7 @@ def test_the_job_matches_brute_force(spark, small, sample_texts):
 def test_a_deep_tree_with_chains_and_a_large_group_is_exact(documents, monkeypatch, as_if_large, use_families):
     for name, size in {"LEAF_POINTS": 8, "LEAF_TOKENS": 256, "FANOUT": 4}.items():
         monkeypatch.setattr(rtree, name, size)
+    monkeypatch.setattr(cliques, "CROWD", 5)
     monkeypatch.setattr(fingerprints, "MAX_FAN_OUT", 4)
     monkeypatch.setattr(fingerprints, "CHUNK_BYTES", 1000)
     draw, texts = random.Random(2), []
@@ -45,11 +46,22 @@ def test_a_deep_tree_with_chains_and_a_large_group_is_exact(documents, monkeypat
     assert by_id(found, *RESULT) == classes(dict(enumerate(texts)), 2, 75)
 
 
+def test_close_copies_are_linked_without_being_compared(documents, monkeypatch):
+    def refuse(pair, least):
+        raise AssertionError("a pair of leaves was verified")
+
+    monkeypatch.setattr(jaccard, "_verify", refuse)
+    stories = [" ".join(f"{name}{n}" for n in range(60)) for name in ("pear", "fig")]
+    texts = [f"{story} visitor{n % 70}" for story in stories for n in range(80)]
+    found = by_id(similarity_classes(documents(texts)), "component_id", "n_links")
+    assert found == {doc_id: (doc_id // 80 * 80, 79) for doc_id in range(160)}
+
+
 def test_the_tree_parts_leaves_by_their_counts_alone(spark, monkeypatch):
     monkeypatch.setattr(rtree, "LEAF_POINTS", 2)
     counts = [[0, 20], [1, 19], [2, 18], [10, 10], [19, 1], [20, 0]]
-    rows = [(doc_id, 0, 20, point) for doc_id, point in enumerate(counts)]
-    points = spark.createDataFrame(rows, "doc_id long, family long, size long, counts array<long>")
+    rows = [(doc_id, 0, 20, point, False) for doc_id, point in enumerate(counts)]
+    points = spark.createDataFrame(rows, "doc_id long, family long, size long, counts array<long>, core boolean")
     found = rtree.leaf_pairs(points, 2, Fraction(9, 10)).where("left != right")
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 0), (0, 1, 2, 1)]
 
