@@ -54,18 +54,19 @@ def window_fingerprints(texts: pa.Array, width: int, short_texts: bool = False)
     return mixed[slots[wanted]].view(np.int64), rows[wanted], starts[wanted]
 
 
-def first_holders(texts: DataFrame, occurrences: Callable[[pa.Array], Occurrences]) -> DataFrame:
+def first_holders(texts: DataFrame, occurrences: Callable[[pa.Array], Occurrences], share: float = 1.0) -> DataFrame:
     """For every piece of a document, where its fingerprints first occur in the corpus.
 
     ``texts`` has unique ``doc_id`` and non-null ``text``. ``occurrences`` gives the fingerprint, row and piece number
     of everything to look up in an array of texts. A result row says that ``n_shared`` occurrences in ``piece`` of
-    ``doc_id`` repeat one that is first in ``source_piece`` of ``source_id``, by id and then by piece.
+    ``doc_id`` repeat one that is first in ``source_piece`` of ``source_id``, by id and then by piece. ``share`` is
+    the part of all windows that ``occurrences`` gives; it only sizes the tasks.
 
     A chunk of documents asks about each of its fingerprints once, however often it holds it, and applies the answer
     to all its occurrences. A passage that a third of the corpus shares therefore makes no hot key.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    post = _Post.between(max(n_bytes // CHUNK_BYTES + 1, 4 * core_count(texts)))
+    post = _Post.between(max(int(n_bytes * share) // CHUNK_BYTES + 1, 4 * core_count(texts)))
     # Sorting makes a repeated task cut the same chunks as its first attempt.
     questions = texts.sortWithinPartitions("doc_id").mapInArrow(partial(_ask, occurrences, CHUNK_BYTES, post), _PARCELS)
     answers = post.deliver(questions).applyInArrow(lambda parcels: _answer(parcels, post), _PARCELS)

@@ -11,6 +11,7 @@ many each set has and a spanning forest of them. The links within the core of a
 (:mod:`lotlens.llm.cliques`), so the tree skips those pairs and a great many close copies cost linear time.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -19,18 +20,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.functions.values import total
 from lotlens.llm.cliques import core_links, core_members
 from lotlens.llm.components import connected_components, smallest_reachable
 from lotlens.llm.corpus import conclude, identified, texts_by_id
 from lotlens.llm.fingerprints import CHUNK_BYTES, Occurrences, first_holders, window_fingerprints
 from lotlens.llm.rtree import leaf_pairs
 from lotlens.llm.text import run_starts, slices
-from lotlens.operators.joins import lookup
+from lotlens.operators.joins import lookup, stack
 from lotlens.session import materialize
 
+# The shingles are looked up in this many parts, so that the disk only ever holds the shuffles of one.
+SWEEPS = 2
+# Likewise, pairs of leaves are verified in waves that shuffle this many shingles, or as many as all points have.
+WAVE_SHINGLES = 1 << 26
 _POINTS = "doc_id bigint, family bigint, size bigint, n_copies bigint, counts array<bigint>, shingles binary"
 
 
@@ -83,25 +89,64 @@ def _join(points: DataFrame, n_groups: int, least: Fraction) -> DataFrame:
     """Rows that tie ``doc_id`` to a ``root`` that it can reach, and whose ``n`` add up to its links with other sets."""
     core = core_members(points, least)
     marked = lookup(points, core.selectExpr("doc_id", "true AS core"), ["doc_id"], "left").fillna({"core": False})
-    facing = leaf_pairs(marked.drop("shingles", "n_copies"), n_groups, least).join(marked, "doc_id")
-    pairs = facing.groupBy("left", "right")
-    verified = pairs.applyInArrow(lambda pair: _verify(pair, least), "doc_id bigint, root bigint, n bigint")
-    return conclude(verified).union(materialize(core_links(core)))
+    facing = conclude(leaf_pairs(marked.drop("shingles", "n_copies"), n_groups, least))
+    loads = facing.groupBy("doc_id").count().join(points.select("doc_id", "size"), "doc_id")
+    held, sent = loads.agg(total("size"), total(F.col("size") * F.col("count"))).first()
+    n_waves = max(math.ceil(sent / max(held, WAVE_SHINGLES)), 1)
+
+    def verified(wave: int) -> DataFrame:
+        due = facing.where(F.pmod(F.xxhash64("left", "right"), F.lit(n_waves)) == wave)
+        pairs = due.join(marked, "doc_id").groupBy("left", "right")
+        return conclude(pairs.applyInArrow(lambda pair: _verify(pair, least), "doc_id bigint, root bigint, n bigint"))
+
+    return stack([*map(verified, range(n_waves)), materialize(core_links(core))])
 
 
 def _families(texts: DataFrame, sets: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """``doc_id`` and ``family`` of the sets that may be similar to another. Similar sets are in one family.
+    """``doc_id`` and ``family`` of the sets that may be similar to another. Similar sets are in one family."""
+    ties = conclude(_ties(_shares(texts, width), sets, least))
+    knots = ties.groupBy("knot").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    edges = lookup(ties, knots.where("first != last"), ["knot"], spread_by=["doc_id"])
+    stars = connected_components(edges.select("doc_id", "first"))
+    return stars.union(stars.select("root", F.col("root").alias("own")).distinct()).toDF("doc_id", "family")
+
+
+def _shares(texts: DataFrame, width: int) -> DataFrame:
+    """Rows whose ``n_shared`` add up to the shingles of ``doc_id`` that the earlier ``source_id`` holds first."""
+    sweeps = (partial(_occurrences, width=width, sweep=sweep, n_sweeps=SWEEPS) for sweep in range(SWEEPS))
+    return stack(conclude(first_holders(texts, sweep, 1 / SWEEPS).drop("piece", "source_piece")) for sweep in sweeps)
+
+
+def _ties(shares: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """Rows of ``doc_id`` and ``knot``, such that any two similar sets have a knot in common.
 
     Call the first document that holds a shingle its source. Take two similar sets, and the latest source among their
-    common shingles. Each set has at least the threshold's share of its shingles from that source or earlier ones. So
-    tying each set to all of its sources for which this holds connects the two. Stock phrases have early sources and
-    tie a set to them only if it consists of little else.
+    common shingles. Each set has at least the threshold's share of its shingles from that source or earlier ones. Its
+    own counts also bound, from both sides, how many shingles the two share in all and how many from that source. A knot
+    is a source with the rough values of those two numbers, and a set is tied to all knots within its bounds.
+
+    The source alone would not do. In a large corpus, the edited places of a near copy match unrelated texts by chance,
+    and such matches would chain the families into one, whose sets all have to be compared.
     """
-    shares = first_holders(texts, partial(_occurrences, width=width)).join(sets.select("doc_id", "size"), "doc_id")
-    so_far = F.sum("n_shared").over(Window.partitionBy("doc_id").orderBy("source_id"))
-    ties = shares.withColumn("tied", so_far * least.denominator >= F.col("size") * least.numerator).where("tied")
-    stars = connected_components(conclude(ties.select("doc_id", "source_id")))
-    return stars.union(stars.select("root", F.col("root").alias("own")).distinct()).toDF("doc_id", "family")
+    own = sets.select("doc_id", F.col("doc_id").alias("source_id"), "size")
+    by_source = stack([shares, own]).repartition("doc_id").groupBy("doc_id", "source_id")
+    sums = by_source.agg(F.sum("n_shared").alias("n_shared"), F.max("size").alias("size"))
+    in_set = Window.partitionBy("doc_id").orderBy("source_id")
+    size = F.max("size").over(in_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    earlier = F.coalesce(F.sum("n_shared").over(in_set.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counted = sums.withColumns({"size": size, "earlier": earlier})
+    needed = F.expr(f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}")
+    earlier, here = F.col("earlier"), F.coalesce("n_shared", F.col("size") - F.col("earlier"))
+
+    def grades(base: float, low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(F.floor(F.log(base, low)), F.floor(F.log(base, high))))
+
+    return (
+        counted.where((here > 0) & (earlier + here >= needed))
+        .withColumn("in_all", grades(max(least**-0.5, 1.05), needed, earlier + here))
+        .withColumn("from_source", grades(4.0, F.greatest(needed - earlier, F.lit(1)), here))
+        .select("doc_id", F.xxhash64("source_id", "in_all", "from_source").alias("knot"))
+    )
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -111,8 +156,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [shingles[run_starts(shingles)] for shingles in each]
 
 
-def _occurrences(texts: pa.Array, width: int) -> Occurrences:
-    sets = _shingle_sets(texts, width)
+def _occurrences(texts: pa.Array, width: int, sweep: int, n_sweeps: int) -> Occurrences:
+    sets = [shingles.compress(shingles % n_sweeps == sweep) for shingles in _shingle_sets(texts, width)]
     rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
     return np.concatenate(sets), rows, np.zeros_like(rows)
 

@@ -95,3 +95,22 @@ def test_components_of_a_chain_a_star_and_a_clique(spark, monkeypatch, edges_per
     roots = smallest_reachable({node for edge in edges for node in edge}, edges)
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert by_id(found, "root", key="node") == {node: root for node, root in roots.items() if node != root}
+
+
+def test_chance_matches_do_not_chain_unrelated_families(documents):
+    stories = [" ".join(f"s{story}w{n}" for n in range(100)) for story in range(12)]
+    edited = [f"{story} s{n + 1}w7" for n, story in enumerate(stories)]
+    texts = documents(stories + edited).select("doc_id", "text")
+    sets = texts.selectExpr("doc_id", "bigint(size(split(text, ' '))) AS size")
+    families = jaccard._families(texts, sets, 1, Fraction(85, 100))
+    assert by_id(families, "family") == {doc_id: doc_id % 12 for doc_id in range(24)}
+
+
+def test_more_sweeps_and_waves_give_the_same_result(documents, monkeypatch):
+    monkeypatch.setattr(rtree, "LEAF_POINTS", 8)
+    monkeypatch.setattr(jaccard, "SWEEPS", 3)
+    monkeypatch.setattr(jaccard, "WAVE_SHINGLES", 1)
+    draw = random.Random(5)
+    texts = [" ".join(f"w{n}" for n in range(40) if draw.random() < 0.87) for _ in range(30)]
+    found = similarity_classes(documents(texts), width=1, threshold=0.85)
+    assert by_id(found, *RESULT) == classes(dict(enumerate(texts)), 1, 85)
