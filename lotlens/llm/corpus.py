@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlens.llm.text import or_empty
 from lotlens.operators.ranking import first_per_group
-from lotlens.session import core_count, estimated_bytes, materialize, preferring
+from lotlens.session import core_count, estimated_bytes, freeing_shuffles, materialize
 from lotlens.sources.tables import table_path
 
 SCHEMAS = {
@@ -14,7 +14,6 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # By default, Spark cuts a scan into splits of no less than this.
 _SMALLEST_SPLIT = 4 << 20
 
@@ -66,9 +65,7 @@ def conclude(df: DataFrame) -> DataFrame:
 
     An operator's peak disk use is then that of its largest step rather than the sum of its steps.
     """
-    with preferring(df.sparkSession, _FREE_SHUFFLES):
-        # A DataFrame reads the setting when it is made, hence the new one.
-        return materialize(df.select("*"))
+    return materialize(freeing_shuffles(df))
 
 
 def without_estimate(stored: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 
@@ -70,3 +71,23 @@ def source(request):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Run an action, and tell how many bytes the stages that it started wrote to shuffles."""
+    context = spark.sparkContext
+
+    def measure(action) -> int:
+        group, tracker, core = uuid.uuid4().hex, context.statusTracker(), context._jsc.sc()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        core.listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        known = filter(tracker.getStageInfo, stages)
+        return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+    return measure
