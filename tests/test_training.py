@@ -297,3 +297,13 @@ def test_a_third_of_the_photos_may_be_copies_of_one(spark, rough, as_if_large):
     contents, predicted = dict(stored(spark, rough, "photo_files").select("path", "content").collect()), {}
     assert {row.path for row in rows} == set(readable_of(rough, filed=True))
     assert all(predicted.setdefault(bytes(contents[row.path]), row.predicted) == row.predicted for row in rows)
+
+
+def test_a_search_bins_its_rows_once_for_all_families(spark, tiny, monkeypatch):
+    def stop_at_the_features(rows, features, *others):
+        raise LookupError(features.binned, dict(rows.dtypes)["scores"])
+
+    monkeypatch.setattr(search, "cross_validate", stop_at_the_features)
+    with pytest.raises(LookupError) as stopped:
+        classifiers.pca_forest_search(spark, tiny, grid=SMALL_GRID, size=8)
+    assert stopped.value.args == (True, "binary")
