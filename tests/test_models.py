@@ -209,3 +209,19 @@ def test_gradients_match_finite_differences(dense):
         up, down = (-np.log(layers.head(w, layers.embed(w, photos))[range(3), labels]).sum() for w in moved)
         assert up != down and (up - down) / 2 == pytest.approx(np.sum(gradient * nudge), rel=1e-4)
     assert "conv1_kernel" not in layers.gradients(weights, photos, labels, frozen=["conv1"])
+
+
+def test_a_level_of_wide_nodes_is_split_in_bounded_waves(spark, monkeypatch):
+    x = np.random.default_rng(11).integers(trees.BINS, size=(200, 1600), dtype=np.int8)
+    rows, setting = frame(spark, x, np.arange(200) % 3), ForestSetting(trees=12)
+    whole, loads, split = fit_forest(rows, binned(1600), 3, "key", setting), [], forests._split_across_tasks
+
+    def recording(rows, bins, crown, large, *others):
+        loads.append(40 * crown.nodes["rows"][large].sum())
+        return split(rows, bins, crown, large, *others)
+
+    for name, value in {"WAVE_BYTES": 20_000, "WAVE_COPIES": 0, "_HELD_VALUES": 2000}.items():
+        monkeypatch.setattr(forests, name, value)
+    monkeypatch.setattr(forests, "_split_across_tasks", recording)
+    assert np.array_equal(all_nodes(fit_forest(rows, binned(1600), 3, "key", setting)), all_nodes(whole))
+    assert sum(loads) > 55_000 and max(loads) < 28_000
