@@ -17,6 +17,7 @@ from lotlens.session import materialize, materialize_with, spread
 
 _LEAF_SIZE = 48
 _FAN_OUT = 128
+_RUN_SEARCHES = 4096
 
 
 def nearest_neighbors(
@@ -49,8 +50,7 @@ def nearest_neighbors(
     )
 
     def open_leaves(searches: DataFrame) -> DataFrame:
-        members = leaves.select("node", "members")
-        return lookup(searches, members, ["node"], spread_by=["search"])
+        return _open(searches, leaves.select("node", "members"))
 
     def distance_to(site: Column) -> Column:
         return _length([F.col("point")[name] - site[name] for name in coordinates])
@@ -81,7 +81,7 @@ def _leaves_in_reach(searches: DataFrame, boxes: DataFrame, n_boxes: int, coordi
     )
     parents = parents.withColumnRenamed("parent", "node")
     above = _leaves_in_reach(searches.withColumn("node", parent), parents, -(-n_boxes // _FAN_OUT), coordinates)
-    opened = lookup(above, parents.select("node", "children"), ["node"], spread_by=["search"])
+    opened = _open(above, parents.select("node", "children"))
     point, low, high = F.col("point"), F.col("low"), F.col("high")
     nearest = _length(
         [F.greatest(low[name] - point[name], point[name] - high[name], F.lit(0.0)) for name in coordinates]
@@ -93,6 +93,16 @@ def _leaves_in_reach(searches: DataFrame, boxes: DataFrame, n_boxes: int, coordi
     return in_reach.withColumn("radius", radius).where(nearest <= F.col("radius")).drop("low", "high")
 
 
+def _open(searches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each search the content of its ``node``, which is far larger than the search itself.
+
+    Searches are numbered along the curve, so a run of them visits the same few nodes and shares one copy of each. A
+    node that very many searches visit is still spread over their runs.
+    """
+    in_runs = searches.withColumn("run", _divide(F.col("search"), _RUN_SEARCHES))
+    return lookup(in_runs, nodes, ["node"], spread_by=["run"]).drop("run")
+
+
 def _divide(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
