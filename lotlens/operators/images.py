@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StringType, StructField, StructType
 
 from lotlens.functions import pixels, png
 
@@ -24,7 +24,10 @@ PALETTE_LEVELS = 32
 DECODED = ("height", "width", "rgb")
 CHANNELS = ("red", "green", "blue")
 _DECODED_SCHEMA = "height int, width int, rgb binary"
-_VECTOR_SCHEMA = "vector array<float>, total double, sum_squares double, weighted_total double"
+_VECTOR_FIELDS = [
+    StructField("vector", ArrayType(FloatType(), containsNull=False)),
+    *(StructField(name, DoubleType()) for name in ("total", "sum_squares", "weighted_total")),
+]
 _BATCH_BYTES = 8 << 20
 
 
@@ -46,7 +49,10 @@ def batch_images(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray | Valu
 
 
 def map_images(
-    photos: DataFrame, measure: Callable[[np.ndarray], Sequence], schema: str, keep_unreadable: bool = False
+    photos: DataFrame,
+    measure: Callable[[np.ndarray], Sequence],
+    schema: str | list[StructField],
+    keep_unreadable: bool = False,
 ) -> DataFrame:
     """Replace each photo by the values that ``measure`` takes from its image, as the columns of ``schema``.
 
@@ -55,7 +61,7 @@ def map_images(
     """
     consumed = ["content"] if "content" in photos.columns else DECODED
     carried = [field for field in photos.schema if field.name not in consumed]
-    added = StructType.fromDDL(f"{schema}, error string").fields
+    added = [*(StructType.fromDDL(schema) if isinstance(schema, str) else schema), StructField("error", StringType())]
     names, types = [field.name for field in carried + added], [to_arrow_type(field.dataType) for field in added]
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +149,7 @@ def flatten_images(photos: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
 
     ``total``, ``sum_squares`` and ``weighted_total``, by one-based position, are checksums of the ``vector``.
     """
-    return map_images(photos, lambda image: _as_vector(pixels.resize_bilinear(image, size)), _VECTOR_SCHEMA)
+    return map_images(photos, lambda image: _as_vector(pixels.resize_bilinear(image, size)), _VECTOR_FIELDS)
 
 
 def mean_colors(photos: DataFrame, size: int = MODEL_SIZE, keep_unreadable: bool = False) -> DataFrame:
@@ -226,7 +232,7 @@ def palette_pixels(
         levels = chosen_values(image)
         return len(levels) // 3, *_as_vector(levels if len(levels) else np.zeros(3))
 
-    return map_images(photos, measure, f"n_kept int, {_VECTOR_SCHEMA}")
+    return map_images(photos, measure, [StructField("n_kept", IntegerType()), *_VECTOR_FIELDS])
 
 
 def longest_palette_vector(

@@ -43,7 +43,7 @@ def photo_vectors(
     Stores the full vectors as ``photo_vectors``, and returns their lengths and checksums.
     """
     vectors = images.flatten_images(all_photos(read_photo_files(spark, source)), size)
-    stored = Output(spark, output).bulky_table("photo_vectors", vectors.withColumn("n_values", F.size("vector")))
+    stored = Output(spark, output).vector_table("photo_vectors", vectors.withColumn("n_values", F.size("vector")))
     return stored.select("path", "n_values", "total", "sum_squares", "weighted_total")
 
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.session import fresh_folder, run_together
+from lotlens.session import fresh_folder, preferring, run_together
 from lotlens.sources.csv_files import read_csv, write_csv
 from lotlens.sources.storage import is_complete, qualified
 from lotlens.sources.tables import MONTHLY, table_path
@@ -19,6 +19,7 @@ _BULKY_ROWS = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
 }
+_PLAIN_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true"}
 
 
 class Output:
@@ -60,6 +61,16 @@ class Output:
         """Store a Parquet table whose rows hold whole images or long vectors."""
         return self.table(name, df, by, **_BULKY_ROWS)
 
+    def vector_table(self, name: str, df: DataFrame, column: str = "vector") -> DataFrame:
+        """Store a bulky table with a ``column`` of long arrays whose type allows no null elements.
+
+        The writer's work for each element is the whole cost of such a table. So the arrays become Parquet's two-level
+        lists, which do not wrap every element in a group, and no statistics are kept of the elements.
+        """
+        elements = {f"parquet.{kind}.statistics.enabled#{column}.array": "false" for kind in ("column", "size")}
+        with preferring(self.spark, _PLAIN_LISTS):
+            return self.table(name, df, **_BULKY_ROWS, **elements)
+
     def tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several Parquet tables side by side."""
         return self._each(self.table, tables)

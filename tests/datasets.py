@@ -56,5 +56,13 @@ def stored(spark, folder, name: str):
     return spark.read.parquet(table_path(str(folder), name))
 
 
+def stored_elements(folder, name: str, column: str):
+    """How a Parquet table holds the elements of an array column: their schema, and one chunk's metadata."""
+    files = map(pq.read_metadata, pq.ParquetDataset(table_path(str(folder), name)).files)
+    file = next(file for file in files if file.num_rows)
+    at = next(at for at in range(file.num_columns) if file.schema.column(at).path.startswith(f"{column}."))
+    return file.schema.column(at), file.row_group(0).column(at)
+
+
 # Runs a test on the rough and the empty source too, even when the long checks are left out.
 on_every_source = pytest.mark.parametrize("source", ["small", "rough", "empty"], indirect=True)

@@ -3,13 +3,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from lotlens.operators import images
 from lotlens.plans import classifiers, imaging
 from tests import photos
 from tests.comparing import assert_same_rows
-from tests.datasets import on_every_source, stored
+from tests.datasets import append_rows, on_every_source, stored, stored_elements
 from tests.photos import class_of, mean_colors_of, photos_of, readable_of
 
 
@@ -114,3 +115,13 @@ def test_photo_neighbors(spark, source):
         )
     ]
     assert_same_rows(imaging.approx_photo_neighbors(spark, source).collect(), expected)
+
+
+def test_vectors_are_stored_without_bookkeeping_for_each_element(spark, tmp_path, output):
+    image = np.random.default_rng(0).integers(256, size=(5, 4, 3))
+    source = append_rows(spark, tmp_path, "photo_files", [{"path": "a.png", "content": photos.encode_png(image)}])
+    imaging.photo_vectors(spark, source, output)
+    column, chunk = stored_elements(output, "photo_vectors", "vector")
+    assert column.path == "vector.array" and not chunk.is_stats_set
+    (vector,) = pq.read_table(f"{output}/photo_vectors.parquet")["vector"].to_pylist()
+    assert np.allclose(vector, photos.bilinear(image).ravel() / 255, rtol=0, atol=1e-7)
