@@ -172,7 +172,8 @@ def palette_pixel_vectors(
     photos, (colors, levels) = filed_photos(files), background_colors(files, rules, palette)
     length = images.longest_palette_vector(photos, colors, keep, levels)
     vectors = images.pad_vectors(images.palette_pixels(photos, colors, keep, levels), length)
-    stored = Output(spark, output).bulky_table("palette_vectors", vectors.withColumn("n_values", F.size("vector")))
+    measured = vectors.withColumn("n_values", F.size("vector"))
+    stored = Output(spark, output).vector_table("palette_vectors", measured, few_values=True)
     return stored.select("path", "class_name", "n_kept", "n_values", "total", "weighted_total")
 
 

@@ -61,13 +61,15 @@ class Output:
         """Store a Parquet table whose rows hold whole images or long vectors."""
         return self.table(name, df, by, **_BULKY_ROWS)
 
-    def vector_table(self, name: str, df: DataFrame, column: str = "vector") -> DataFrame:
+    def vector_table(self, name: str, df: DataFrame, column: str = "vector", few_values: bool = False) -> DataFrame:
         """Store a bulky table with a ``column`` of long arrays whose type allows no null elements.
 
         The writer's work for each element is the whole cost of such a table. So the arrays become Parquet's two-level
-        lists, which do not wrap every element in a group, and no statistics are kept of the elements.
+        lists, which do not wrap every element in a group, and no statistics are kept of the elements. Elements that
+        take only a ``few_values`` are stored as their numbers in a dictionary.
         """
         elements = {f"parquet.{kind}.statistics.enabled#{column}.array": "false" for kind in ("column", "size")}
+        elements[f"parquet.enable.dictionary#{column}.array"] = str(few_values).lower()
         with preferring(self.spark, _PLAIN_LISTS):
             return self.table(name, df, **_BULKY_ROWS, **elements)
 

@@ -11,7 +11,7 @@ from lotlens.operators import palettes
 from lotlens.plans import colors
 from tests import photos
 from tests.comparing import assert_same_rows
-from tests.datasets import append_rows, on_every_source, stored
+from tests.datasets import append_rows, on_every_source, stored, stored_elements
 from tests.photos import class_of, exemplars_of, packed, photos_of, quantised_counts, readable_of
 
 
@@ -232,3 +232,9 @@ def test_compare_background_levels(spark, tiny, output):
     assert_same_rows(colors.compare_background_levels(spark, tiny, output).collect(), expected)
     masked = colors.mask_background(spark, tiny, palette=f"{output}/levels-16")
     assert {row.path: row.n_masked / 65536 for row in masked.collect()} == shares[16]
+
+
+def test_palette_vectors_are_stored_as_dictionary_numbers(spark, tiny, output):
+    colors.palette_pixel_vectors(spark, tiny, output)
+    column, chunk = stored_elements(output, "palette_vectors", "vector")
+    assert column.path == "vector.array" and chunk.has_dictionary_page and "PLAIN" not in chunk.encodings
