@@ -120,10 +120,11 @@ def model_inputs(photos: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
     return map_images(photos, smaller, _DECODED_SCHEMA, keep_unreadable=True)
 
 
-def resize_images(photos: DataFrame, size: int, method: str) -> DataFrame:
+def resize_images(photos: DataFrame, size: int, method: str, as_png: bool = False) -> DataFrame:
     """Square images by ``nearest``, ``bilinear`` or ``bicubic`` resampling, with the size they had before.
 
-    ``diagonal``, the channel values along the main diagonal, is a fingerprint that is cheap to read back.
+    ``diagonal``, the channel values along the main diagonal, is a fingerprint that is cheap to read back. With
+    ``as_png``, an image is the ``content`` of a lossless file in place of ``height``, ``width`` and ``rgb``.
     """
     resize = {
         "nearest": pixels.resize_nearest,
@@ -133,9 +134,11 @@ def resize_images(photos: DataFrame, size: int, method: str) -> DataFrame:
 
     def measure(image: np.ndarray) -> tuple:
         resized = resize(image, size)
-        return *image.shape[:2], resized.diagonal().T.astype(np.int32).ravel(), *_as_row(resized)
+        stored = [png.encode_png(resized)] if as_png else _as_row(resized)
+        return *image.shape[:2], resized.diagonal().T.astype(np.int32).ravel(), *stored
 
-    return map_images(photos, measure, f"source_height int, source_width int, diagonal array<int>, {_DECODED_SCHEMA}")
+    columns = "content binary" if as_png else _DECODED_SCHEMA
+    return map_images(photos, measure, f"source_height int, source_width int, diagonal array<int>, {columns}")
 
 
 def _as_vector(levels: np.ndarray) -> tuple[np.ndarray, float, float, float]:

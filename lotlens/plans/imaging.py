@@ -52,10 +52,11 @@ def resize_photos_bicubic(
 ) -> DataFrame:
     """Bring every readable photo to one size with smooth bicubic resampling.
 
-    Stores the images as ``resized_photos``, and returns each one's main diagonal as a fingerprint.
+    Stores the images as ``resized_photos``, and returns each one's main diagonal as a fingerprint. An image is stored
+    as the ``content`` of a lossless PNG file, which every image operator reads.
     """
-    resized = images.resize_images(all_photos(read_photo_files(spark, source)), size, "bicubic")
-    stored = Output(spark, output).bulky_table("resized_photos", resized)
+    resized = images.resize_images(all_photos(read_photo_files(spark, source)), size, "bicubic", as_png=True)
+    stored = Output(spark, output).png_table("resized_photos", resized)
     return stored.select("path", "source_height", "source_width", "diagonal")
 
 

@@ -61,6 +61,10 @@ class Output:
         """Store a Parquet table whose rows hold whole images or long vectors."""
         return self.table(name, df, by, **_BULKY_ROWS)
 
+    def png_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a bulky table of PNG files that are not yet compressed. Their row differences repay a longer search."""
+        return self.table(name, df, **_BULKY_ROWS | {"parquet.compression.codec.zstd.level": "6"})
+
     def vector_table(self, name: str, df: DataFrame, column: str = "vector", few_values: bool = False) -> DataFrame:
         """Store a bulky table with a ``column`` of long arrays whose type allows no null elements.
 

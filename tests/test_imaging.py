@@ -1,6 +1,7 @@
 """Decoding, vector and mean-colour jobs against literal NumPy versions."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 
 from lotlens.operators import images
 from lotlens.plans import classifiers, imaging
+from lotlens.sources.output import Output
 from tests import photos
 from tests.comparing import assert_same_rows
 from tests.datasets import append_rows, on_every_source, stored, stored_elements
@@ -44,7 +46,7 @@ def test_photo_vectors(spark, source, output):
 def test_resize_photos_bicubic(spark, source, output):
     originals = readable_of(source)
     rows = imaging.resize_photos_bicubic(spark, source, output).collect()
-    full = dict(stored(spark, output, "resized_photos").select("path", "rgb").collect())
+    full = dict(images.decode_images(stored(spark, output, "resized_photos")).select("path", "rgb").collect())
     assert sorted(row.path for row in rows) == sorted(originals)
     for row in rows:
         resized = np.frombuffer(full[row.path], np.uint8).reshape(256, 256, 3)
@@ -53,6 +55,23 @@ def test_resize_photos_bicubic(spark, source, output):
         assert row.diagonal == [value for i in range(256) for value in resized[i, i]]
 
 
+def test_resized_photos_take_less_room_than_their_pixels_and_lose_none(spark, tmp_path, output):
+    random, shapes = np.random.default_rng(1), [(1, 1), (300, 2), *[(24, 30)] * 10]
+    originals = [100 + random.integers(-4, 5, (*shape, 3)).cumsum(axis=1) for shape in shapes]
+    files = [{"path": f"{n}.png", "content": photos.encode_png(image)} for n, image in enumerate(originals)]
+    source = append_rows(spark, tmp_path, "photo_files", files)
+    imaging.resize_photos_bicubic(spark, source, output)
+    resized = images.resize_images(stored(spark, source, "photo_files"), 256, "bicubic")
+    plain = Output(spark, output).bulky_table("plain", resized.select("path", *images.DECODED))
+    decoded = images.decode_images(stored(spark, output, "resized_photos")).select(plain.columns)
+    assert plain.count() == len(files) and sorted(decoded.collect()) == sorted(plain.collect())
+    packed, unpacked = (
+        sum(file.stat().st_size for file in Path(output, f"{name}.parquet").glob("*.parquet"))
+        for name in ("resized_photos", "plain")
+    )
+    assert 0 < packed < 0.8 * unpacked
+
+
 @pytest.mark.parametrize("method", ["nearest", "bilinear", "bicubic"])
 def test_shrinking_and_enlarging(spark, method):
     image = np.random.default_rng(0).integers(0, 256, (23, 3, 3), np.uint8)
